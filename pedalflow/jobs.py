@@ -334,3 +334,118 @@ def member_duration_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dormant_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.dormant_stations(trips(spark, data_dir), _dimension(spark, data_dir), 30)
+
+
+# --- landing folders --------------------------------------------------------------------
+
+def _drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "drop_files")
+
+
+def discover_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.sources.landing import discover_sources as f
+    return f(_drop(spark, data_dir))
+
+
+def read_csv_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.sources.landing import read_csv_sources as f
+    return f(_drop(spark, data_dir))
+
+
+def read_zip_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.sources.landing import read_zip_sources as f
+    return f(_drop(spark, data_dir))
+
+
+def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.sources.landing import expand_archives as f
+    return f(_drop(spark, data_dir))
+
+
+def read_drop_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.sources.landing import read_drop_sources as f
+    return f(_drop(spark, data_dir))
+
+
+def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.sources.landing import drop_file_audit as f
+    return f(_drop(spark, data_dir))
+
+
+def ingest_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.plans.ingest import ingest_drop_files as f
+    return f(fresh_warehouse(spark, "ingest_drop_files"), _drop(spark, data_dir), RULE_YEAR)
+
+
+# --- sketches, graphs, models, bikes and places ------------------------------------------
+
+def approx_distinct_bikes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.operators.sketches import approx_distinct_bikes_by_month as f
+    return f(trips(spark, data_dir))
+
+
+def approx_duration_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.operators.sketches import approx_duration_quantiles_by_hour as f
+    return f(trips(spark, data_dir))
+
+
+def heavy_hitter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.operators.sketches import heavy_hitter_pairs as f
+    return f(trips(spark, data_dir))
+
+
+def station_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.operators.graph import station_networks as f
+    return f(trips(spark, data_dir))
+
+
+def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.operators.graph import station_flow_rank as f
+    return f(trips(spark, data_dir))
+
+
+def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.operators.forecast import forecast_station_demand as f
+    return f(trips(spark, data_dir))
+
+
+def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.operators.forecast import predict_trip_duration as f
+    return f(trips(spark, data_dir))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.operators.bikes import bike_relocations as f
+    return f(trips(spark, data_dir))
+
+
+def nearby_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.operators.spatial import nearby_stations as f
+    return f(_dimension(spark, data_dir), 250.0)
+
+
+# --- streams ------------------------------------------------------------------------------
+
+def _stream_of(data_dir: str, name: str) -> tuple[str, str]:
+    return data_dir.rstrip("/"), f"{name}.parquet"
+
+
+def stream_raw_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.streaming.jobs import stream_raw_records_load as f
+    wh = fresh_warehouse(spark, "stream_raw_records_load")
+    return f(wh, read_input(spark, data_dir, "raw_sources"), *_stream_of(data_dir, "raw_records"), RULE_YEAR)
+
+
+def stream_daily_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.streaming.jobs import stream_daily_station_counts as f
+    return f(fresh_warehouse(spark, "stream_daily_station_counts"), *_stream_of(data_dir, "trip_history"))
+
+
+def stream_hourly_activity_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.streaming.jobs import stream_hourly_activity_watermarked as f
+    return f(fresh_warehouse(spark, "stream_hourly_activity_watermarked"), *_stream_of(data_dir, "trip_history"))
+
+
+def stream_drop_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pedalflow.streaming.jobs import stream_drop_files_ingest as f
+    return f(fresh_warehouse(spark, "stream_drop_files_ingest"), *_stream_of(data_dir, "drop_files"), RULE_YEAR)

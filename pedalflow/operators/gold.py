@@ -172,3 +172,98 @@ def key_problems(dimension: DataFrame, fact: DataFrame) -> DataFrame:
     return (problems(dimension, "dim_station", ["station_id"])
             .unionByName(problems(fact, "fact_daily_station_trips", ["trip_date", "station_id"]))
             .unionByName(missing))
+
+
+# Reference SQL (DuckDB dialect) stating what each gold query returns, over
+# views named after the input tables; the tests compare the queries with it.
+
+ROUNDED_MEAN_SQL = ("CAST(CASE WHEN count({d}) > 0 THEN sign(sum({d})) * ((2 * abs(sum({d})) + count({d})) "
+                 "// (2 * count({d}))) END AS BIGINT)")
+
+DERIVED_DURATION_SQL = ("coalesce(tripduration, CASE WHEN stoptime > starttime "
+                        "THEN date_diff('second', starttime, stoptime) END)")
+
+STATION_OBSERVATIONS_SQL = """
+SELECT 'start' AS role, start_station_id AS station_id, start_station_name AS station_name,
+       start_station_latitude AS lat, start_station_longitude AS lon FROM trip_history
+UNION ALL
+SELECT 'end', end_station_id, end_station_name, end_station_latitude, end_station_longitude FROM trip_history
+"""
+
+STATION_ATTRIBUTES_SQL = f"""
+SELECT station_id, max(station_name) AS station_name, max(lat) AS lat, max(lon) AS lon
+FROM ({STATION_OBSERVATIONS_SQL}) o
+WHERE station_id IS NOT NULL
+GROUP BY station_id
+"""
+
+UPSERT_STATIONS_SQL = f"""
+SELECT coalesce(n.station_id, o.station_id) AS station_id,
+       coalesce(n.station_name, o.station_name) AS station_name,
+       coalesce(n.lat, o.lat) AS lat, coalesce(n.lon, o.lon) AS lon
+FROM station_snapshot o FULL OUTER JOIN ({STATION_ATTRIBUTES_SQL}) n ON o.station_id = n.station_id
+"""
+
+YEAR_SLICE_SQL = """
+SELECT * FROM trip_history
+WHERE starttime >= TIMESTAMP '2025-01-01 00:00:00' AND starttime < TIMESTAMP '2026-01-01 00:00:00'
+"""
+
+DAILY_DEPARTURES_SQL = f"""
+SELECT CAST(starttime AS DATE) AS trip_date, start_station_id AS station_id, count(*) AS trips_started,
+       {ROUNDED_MEAN_SQL.format(d='tripduration')} AS avg_trip_duration_sec
+FROM trip_history
+WHERE starttime IS NOT NULL AND start_station_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DAILY_ARRIVALS_SQL = """
+SELECT CAST(starttime AS DATE) AS trip_date, end_station_id AS station_id, count(*) AS trips_ended
+FROM trip_history
+WHERE starttime IS NOT NULL AND end_station_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DAILY_STATION_TRIPS_SQL = f"""
+SELECT s.trip_date, s.station_id, s.trips_started, coalesce(e.trips_ended, 0) AS trips_ended,
+       s.avg_trip_duration_sec
+FROM ({DAILY_DEPARTURES_SQL}) s
+LEFT JOIN ({DAILY_ARRIVALS_SQL}) e ON e.trip_date = s.trip_date AND e.station_id = s.station_id
+"""
+
+DAILY_STATION_FLOWS_SQL = f"""
+WITH d AS (SELECT *, {DERIVED_DURATION_SQL} AS dur FROM trip_history),
+s AS (SELECT CAST(starttime AS DATE) AS trip_date, start_station_id AS station_id, count(*) AS trips_started,
+             {ROUNDED_MEAN_SQL.format(d='dur')} AS avg_trip_duration_sec
+      FROM d WHERE starttime IS NOT NULL AND start_station_id IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT CAST(stoptime AS DATE) AS trip_date, end_station_id AS station_id, count(*) AS trips_ended
+      FROM d WHERE stoptime IS NOT NULL AND end_station_id IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(s.trip_date, e.trip_date) AS trip_date, coalesce(s.station_id, e.station_id) AS station_id,
+       coalesce(s.trips_started, 0) AS trips_started, coalesce(e.trips_ended, 0) AS trips_ended,
+       s.avg_trip_duration_sec
+FROM s FULL OUTER JOIN e ON s.trip_date = e.trip_date AND s.station_id = e.station_id
+"""
+
+DERIVE_TRIP_DURATION_SQL = f"""
+SELECT source, starttime, stoptime, {DERIVED_DURATION_SQL} AS tripduration FROM trip_history
+"""
+
+STATION_NAME_HISTORY_SQL = """
+WITH o AS (
+  SELECT start_station_id AS station_id, start_station_name AS station_name, starttime FROM trip_history
+  UNION ALL
+  SELECT end_station_id, end_station_name, starttime FROM trip_history)
+SELECT station_id, station_name, min(starttime) AS first_start, max(starttime) AS last_start, count(*) AS trip_ends
+FROM o WHERE station_id IS NOT NULL AND station_name IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STATIONS_MISSING_FROM_SNAPSHOT_SQL = """
+WITH o AS (
+  SELECT start_station_id AS station_id, starttime FROM trip_history
+  UNION ALL
+  SELECT end_station_id, starttime FROM trip_history)
+SELECT station_id, count(*) AS trip_ends, min(starttime) AS first_start, max(starttime) AS last_start
+FROM o WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT station_id FROM station_snapshot)
+GROUP BY 1
+"""

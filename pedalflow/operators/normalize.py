@@ -155,3 +155,68 @@ def check_trip_rules(typed: DataFrame) -> DataFrame:
     # generator, which would make the optimizer copy the typing expressions.
     broken = F.filter("violations", lambda v: v.isin(*rules))
     return typed.select("source_id", "line_no", F.explode(broken).alias("rule"))
+
+
+# Reference SQL (DuckDB dialect) for the text and number cleaners, built on
+# the conforming SQL; the tests compare the cleaners with it.
+
+def _null_tokens_sql(c: str) -> str:
+    from pedalflow.schema import NULL_TOKENS
+    from pedalflow.sources.raw import strip_sql
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    s = strip_sql(c)
+    return f"CASE WHEN {s} NOT IN ({tokens}) THEN {s} END"
+
+
+_NUMBER_SQL = r"^[+-]?(\d+(_\d+)*(\.(\d+(_\d+)*)?)?|\.\d+(_\d+)*)([eE][+-]?\d+(_\d+)*)?$"
+_SPECIAL_SQL = r"^[+-]?(inf|infinity|nan)$"
+
+
+def _number_sql(text: str) -> str:
+    return (f"CASE WHEN regexp_matches({text}, '{_NUMBER_SQL}') OR regexp_matches(lower({text}), '{_SPECIAL_SQL}') "
+            f"THEN TRY_CAST(replace({text}, '_', '') AS DOUBLE) END")
+
+
+def _integer_sql(c: str, lo: int | None, hi: int | None) -> tuple[str, str]:
+    d = _number_sql(_null_tokens_sql(c))
+    t = f"TRY_CAST(trunc({d}) AS BIGINT)"
+    finite = f"(NOT isnan({d}) AND NOT isinf({d}))"
+    bad = f"(isinf({d}) OR ({finite} AND {t} IS NULL)"
+    if lo is not None:
+        bad += f" OR {t} < {lo} OR {t} > {hi}"
+    bad = f"coalesce({bad}), false)"
+    return f"CASE WHEN NOT {bad} AND {finite} THEN {t} END", bad
+
+
+def _cleaning_sql() -> dict[str, str]:
+    from pedalflow.schema import INT_MAX, INT_MIN
+    from pedalflow.sources.raw import CONFORM_RAW_RECORDS_SQL
+    base = f"WITH c AS ({CONFORM_RAW_RECORDS_SQL})\n"
+    text = ", ".join(f"{_null_tokens_sql(c)} AS {c}" for c in TEXT_ONLY_COLUMNS)
+    s, sf = _integer_sql("start_station_id", INT_MIN, INT_MAX)
+    e, ef = _integer_sql("end_station_id", INT_MIN, INT_MAX)
+    b, bf = _integer_sql("bikeid", None, None)
+    y, yf = _integer_sql("birth_year", INT_MIN, INT_MAX)
+    g, gf = _integer_sql("gender", INT_MIN, INT_MAX)
+
+    def as_text(c: str) -> str:
+        v = _null_tokens_sql(c)
+        return (f"CASE WHEN regexp_matches({v}, '^[0-9]+\\.0+$') THEN regexp_extract({v}, '^([0-9]+)\\.', 1) "
+                f"ELSE {v} END")
+
+    return {
+        "clean_null_tokens": base + f"SELECT source_id, line_no, {text} FROM c",
+        "clean_station_ids": base + f"SELECT source_id, line_no, {s} AS start_station_id, {e} AS end_station_id, "
+                                    f"({sf} OR {ef}) AS fatal FROM c",
+        "clean_integers": base + f"SELECT source_id, line_no, {b} AS bikeid, {y} AS birth_year, {g} AS gender, "
+                                 f"({bf} OR {yf} OR {gf}) AS fatal FROM c",
+        "station_ids_as_text": base + f"SELECT source_id, line_no, {as_text('start_station_id')} AS start_station_id, "
+                                      f"{as_text('end_station_id')} AS end_station_id FROM c",
+    }
+
+
+_CLEANING = _cleaning_sql()
+CLEAN_NULL_TOKENS_SQL = _CLEANING["clean_null_tokens"]
+CLEAN_STATION_IDS_SQL = _CLEANING["clean_station_ids"]
+CLEAN_INTEGERS_SQL = _CLEANING["clean_integers"]
+STATION_IDS_AS_TEXT_SQL = _CLEANING["station_ids_as_text"]

@@ -10,7 +10,7 @@ from pedalflow.functions.timestamps import iso_prepared, with_timestamp
 from pedalflow.functions.numbers import as_double, truncated
 from pedalflow.functions.text import null_tokens
 from pedalflow.schema import HEADER_ALIASES, LEGACY_HEADERS, MODERN_HEADERS, STAGED_COLUMNS, TRIP_COLUMNS
-from pedalflow.sources.raw import with_skip_flags
+from pedalflow.sources.raw import strip_sql, with_skip_flags
 
 
 def source_status(raw_sources: DataFrame, typed: DataFrame) -> DataFrame:
@@ -160,3 +160,60 @@ def undo_repeated_appends(trips: DataFrame) -> DataFrame:
     kept = kept.withColumn("keep", (F.col("copies") / F.col("g")).cast("bigint"))
     return kept.select(*STAGED_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("keep").cast("int"))).alias("_x")) \
         .drop("_x")
+
+
+# Reference SQL (DuckDB dialect) for the reports above, over views named
+# after the input tables; the tests compare the reports with it.
+
+_ALL_COLUMNS = ", ".join(STAGED_COLUMNS)
+
+COLUMN_NULL_RATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT source, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls "
+    f"FROM trip_history GROUP BY source" for c in TRIP_COLUMNS)
+
+REPEATED_ROWS_REPORT_SQL = f"""
+WITH g AS (SELECT source, count(*) AS copies FROM trip_history GROUP BY {_ALL_COLUMNS})
+SELECT source, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(copies) AS BIGINT) - count(*) AS surplus, max(copies) AS max_copies
+FROM g GROUP BY source HAVING max(copies) > 1
+"""
+
+UNDO_REPEATED_APPENDS_SQL = f"""
+WITH g AS (SELECT {_ALL_COLUMNS}, count(*) AS copies FROM trip_history GROUP BY ALL),
+d AS (SELECT source, list_reduce(list(DISTINCT copies), lambda a, b: gcd(a, b)) AS g FROM g GROUP BY source)
+SELECT {", ".join("g." + c for c in STAGED_COLUMNS)}
+FROM g JOIN d ON g.source IS NOT DISTINCT FROM d.source, range(CAST(g.copies / d.g AS BIGINT)) r
+"""
+
+_NORMALIZED_HEADER = "lower(" + strip_sql("regexp_replace(h, '^\ufeff', '')") + ")"
+
+_ALIAS_LIST = "[" + ", ".join(f"'{k}'" for k in HEADER_ALIASES) + "]"
+_LEGACY_LIST = "[" + ", ".join(f"'{k}'" for k in LEGACY_HEADERS) + "]"
+_MODERN_LIST = "[" + ", ".join(f"'{k}'" for k in MODERN_HEADERS) + "]"
+_ALIAS_MAP = "MAP {" + ", ".join(f"'{k}': '{v}'" for k, v in HEADER_ALIASES.items()) + "}"
+
+UNMAPPED_HEADERS_REPORT_SQL = f"""
+WITH n AS (SELECT DISTINCT source_id, {_NORMALIZED_HEADER} AS header_name
+           FROM (SELECT source_id, unnest(header) AS h FROM raw_sources) x),
+r AS (SELECT source_id, count(*) AS n FROM raw_records GROUP BY 1)
+SELECT header_name, count(*) AS sources, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS records
+FROM n LEFT JOIN r USING (source_id)
+WHERE NOT list_contains({_ALIAS_LIST}, header_name)
+GROUP BY 1
+"""
+
+LAYOUT_CENSUS_SQL = f"""
+WITH n AS (SELECT DISTINCT source_id, {_NORMALIZED_HEADER} AS header_name
+           FROM (SELECT source_id, unnest(header) AS h FROM raw_sources) x),
+c AS (SELECT source_id,
+             count(*) FILTER (WHERE list_contains({_LEGACY_LIST}, header_name)) AS leg,
+             count(*) FILTER (WHERE list_contains({_MODERN_LIST}, header_name)) AS mod,
+             count(DISTINCT {_ALIAS_MAP}[header_name]) AS mapped,
+             count(*) FILTER (WHERE NOT list_contains({_ALIAS_LIST}, header_name)) AS unmapped
+      FROM n GROUP BY 1)
+SELECT s.source_id,
+       CASE WHEN leg > 0 AND mod > 0 THEN 'mixed' WHEN leg > 0 THEN 'legacy' WHEN mod > 0 THEN 'modern'
+            ELSE 'unknown' END AS layout,
+       coalesce(mapped, 0) AS mapped, coalesce(unmapped, 0) AS unmapped
+FROM raw_sources s LEFT JOIN c USING (source_id)
+"""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.durations import derived_duration, mean_seconds
 from pedalflow.functions.geo import EARTH_RADIUS_KM, haversine
-from pedalflow.operators.gold import daily_departures, daily_station_flows, trip_day, year_slice
+from pedalflow.operators.gold import (ROUNDED_MEAN_SQL, DAILY_DEPARTURES_SQL, DAILY_STATION_FLOWS_SQL,
+                                      DERIVED_DURATION_SQL, UPSERT_STATIONS_SQL, YEAR_SLICE_SQL,
+                                      daily_departures, daily_station_flows, trip_day, year_slice)
 
 
 def _month_start(ts: str = "starttime"):
@@ -231,3 +233,172 @@ def dormant_stations(trips: DataFrame, dimension: DataFrame, days: int = 30) ->
             .join(recent.select("station_id"), "station_id", "left_anti")
             .join(known, "station_id", "left")
             .select(F.col("station_id").cast("int"), "station_name", "last_departure"))
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, over views
+# named after the input tables; the tests compare the reports with it.
+
+_MONTH = "CAST(date_trunc('month', starttime) AS DATE)"
+
+STATION_PAIR_POPULARITY_SQL = f"""
+WITH p AS (SELECT start_station_id, end_station_id, count(*) AS trips FROM ({YEAR_SLICE_SQL}) y
+           WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT CAST(row_number() OVER (ORDER BY trips DESC, start_station_id, end_station_id) AS INTEGER) AS rank, *
+      FROM p),
+d AS ({UPSERT_STATIONS_SQL})
+SELECT r.rank, r.start_station_id, s.station_name AS start_station_name, r.end_station_id,
+       e.station_name AS end_station_name, r.trips
+FROM r LEFT JOIN d s ON s.station_id = r.start_station_id LEFT JOIN d e ON e.station_id = r.end_station_id
+WHERE r.rank <= 10
+"""
+
+DURATION_BY_HOUR_SQL = f"""
+SELECT CAST(hour(starttime) AS INTEGER) AS start_hour, count(*) AS trips,
+       {ROUNDED_MEAN_SQL.format(d='dur')} AS avg_trip_duration_sec
+FROM (SELECT *, {DERIVED_DURATION_SQL} AS dur FROM ({YEAR_SLICE_SQL}) y) t
+GROUP BY 1
+"""
+
+USAGE_BY_USER_TYPE_SQL = f"""
+SELECT usertype, count(*) AS trips, count(*) / sum(count(*)) OVER () AS share
+FROM ({YEAR_SLICE_SQL}) y GROUP BY 1
+"""
+
+MONTHLY_TRIP_VOLUME_SQL = f"""
+SELECT CAST(month(starttime) AS INTEGER) AS month, count(*) AS trips FROM ({YEAR_SLICE_SQL}) y GROUP BY 1
+"""
+
+TOP_STATIONS_BY_MONTH_SQL = f"""
+SELECT * FROM (
+  SELECT month_start, station_id, departures,
+         CAST(rank() OVER (PARTITION BY month_start ORDER BY departures DESC) AS INTEGER) AS rank
+  FROM (SELECT {_MONTH} AS month_start, start_station_id AS station_id, count(*) AS departures
+        FROM trip_history WHERE starttime IS NOT NULL AND start_station_id IS NOT NULL GROUP BY 1, 2) m) r
+WHERE rank <= 10
+"""
+
+ROLLING_DEPARTURES_7D_SQL = f"""
+SELECT trip_date, station_id, trips_started,
+       CAST(sum(trips_started) OVER (PARTITION BY station_id ORDER BY trip_date
+            RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS trips_7d
+FROM ({DAILY_DEPARTURES_SQL}) d
+"""
+
+STATION_NET_FLOW_SQL = f"""
+SELECT trip_date, station_id, trips_started - trips_ended AS net_out,
+       CAST(sum(trips_started - trips_ended) OVER (PARTITION BY station_id, date_trunc('month', trip_date)
+            ORDER BY trip_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS month_net_out
+FROM ({DAILY_STATION_FLOWS_SQL}) f
+"""
+
+WEEKDAY_HOUR_PROFILE_SQL = """
+SELECT usertype, CAST(isodow(starttime) AS INTEGER) AS weekday, CAST(hour(starttime) AS INTEGER) AS start_hour,
+       count(*) AS trips
+FROM trip_history WHERE starttime IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+_HAVERSINE_KM = ("2 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(end_station_latitude - start_station_latitude) / 2), 2)"
+                 " + cos(radians(start_station_latitude)) * cos(radians(end_station_latitude))"
+                 " * pow(sin(radians(end_station_longitude - start_station_longitude) / 2), 2))))")
+
+TRIP_DISTANCE_BY_TYPE_SQL = f"""
+SELECT rideable_type, {_MONTH} AS month_start, count(*) AS trips, avg({_HAVERSINE_KM}) AS avg_km,
+       sum({_HAVERSINE_KM}) AS total_km
+FROM trip_history
+WHERE starttime IS NOT NULL
+  AND start_station_latitude IS NOT NULL AND start_station_latitude <> 0
+  AND start_station_longitude IS NOT NULL AND start_station_longitude <> 0
+  AND end_station_latitude IS NOT NULL AND end_station_latitude <> 0
+  AND end_station_longitude IS NOT NULL AND end_station_longitude <> 0
+GROUP BY 1, 2
+"""
+
+IMPLAUSIBLE_TRIPS_SQL = """
+SELECT * FROM (
+  SELECT source, starttime, stoptime, start_station_id, end_station_id, tripduration,
+         list_sort(list_filter([
+           CASE WHEN stoptime <= starttime THEN 'stop_not_after_start' END,
+           CASE WHEN coalesce(tripduration, date_diff('second', starttime, stoptime)) > 86400 THEN 'over_one_day' END,
+           CASE WHEN (start_station_latitude = 0 AND start_station_longitude = 0)
+                  OR (end_station_latitude = 0 AND end_station_longitude = 0) THEN 'zero_coordinates' END],
+           lambda x: x IS NOT NULL)) AS reasons
+  FROM trip_history) t
+WHERE len(reasons) > 0
+"""
+
+ROUND_TRIP_SHARE_SQL = f"""
+SELECT start_station_id AS station_id, {_MONTH} AS month_start, count(*) AS trips,
+       count(*) FILTER (WHERE end_station_id = start_station_id) AS round_trips,
+       count(*) FILTER (WHERE end_station_id = start_station_id) / count(*) AS share
+FROM trip_history WHERE starttime IS NOT NULL AND start_station_id IS NOT NULL GROUP BY 1, 2
+"""
+
+BIKE_DAILY_USAGE_SQL = """
+SELECT bikeid, CAST(starttime AS DATE) AS trip_date, count(*) AS trips,
+       CAST(coalesce(sum(tripduration), 0) AS BIGINT) AS ride_seconds
+FROM trip_history WHERE bikeid IS NOT NULL AND starttime IS NOT NULL GROUP BY 1, 2
+"""
+
+AGE_BAND_USAGE_SQL = """
+SELECT CAST(year(starttime) AS INTEGER) AS year, usertype,
+       CASE WHEN a < 25 THEN 'under 25' WHEN a < 35 THEN '25-34' WHEN a < 45 THEN '35-44'
+            WHEN a < 55 THEN '45-54' WHEN a < 65 THEN '55-64' ELSE '65 and over' END AS band,
+       count(*) AS trips
+FROM (SELECT *, year(starttime) - birth_year AS a FROM trip_history
+      WHERE birth_year IS NOT NULL AND starttime IS NOT NULL) t
+GROUP BY 1, 2, 3
+"""
+
+OVERNIGHT_TRIPS_BY_MONTH_SQL = f"""
+SELECT {_MONTH} AS month_start, count(*) AS trips,
+       count(*) FILTER (WHERE CAST(stoptime AS DATE) > CAST(starttime AS DATE)) AS overnight,
+       count(*) FILTER (WHERE CAST(stoptime AS DATE) > CAST(starttime AS DATE)) / count(*) AS share
+FROM trip_history WHERE starttime IS NOT NULL AND stoptime IS NOT NULL GROUP BY 1
+"""
+
+PAIR_FLOWS_MONTHLY_SQL = f"""
+SELECT {_MONTH} AS month_start, start_station_id, end_station_id, count(*) AS trips,
+       {ROUNDED_MEAN_SQL.format(d='dur')} AS avg_trip_duration_sec
+FROM (SELECT *, {DERIVED_DURATION_SQL} AS dur FROM trip_history) t
+WHERE starttime IS NOT NULL AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+TRIPS_ROLLUP_SQL = """
+SELECT CASE grouping(y, m, d) WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END AS level,
+       CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, CAST(d AS INTEGER) AS day, count(*) AS trips
+FROM (SELECT year(starttime) AS y, month(starttime) AS m, day(starttime) AS d FROM trip_history
+      WHERE starttime IS NOT NULL) t
+GROUP BY ROLLUP (y, m, d)
+"""
+
+YOY_MONTHLY_GROWTH_SQL = """
+WITH m AS (SELECT CAST(year(starttime) AS INTEGER) AS year, CAST(month(starttime) AS INTEGER) AS month,
+                  count(*) AS trips FROM trip_history WHERE starttime IS NOT NULL GROUP BY 1, 2)
+SELECT a.year, a.month, a.trips, b.trips AS prev_year_trips, a.trips / b.trips - 1 AS growth
+FROM m a LEFT JOIN m b ON b.year = a.year - 1 AND b.month = a.month
+"""
+
+PEAK_HOUR_BY_STATION_SQL = """
+WITH h AS (SELECT start_station_id AS station_id, CAST(hour(starttime) AS INTEGER) AS hour, count(*) AS n
+           FROM trip_history WHERE starttime IS NOT NULL AND start_station_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY n DESC, hour) AS rn,
+             sum(n) OVER (PARTITION BY station_id) AS total FROM h)
+SELECT station_id, hour AS peak_hour, n AS peak_trips, n / total AS share FROM r WHERE rn = 1
+"""
+
+MEMBER_DURATION_COMPARE_SQL = f"""
+SELECT {_MONTH} AS month_start, usertype, count(*) AS trips, count(dur) AS timed,
+       CAST(quantile_disc(dur, 0.5) AS BIGINT) AS median_sec
+FROM (SELECT *, {DERIVED_DURATION_SQL} AS dur FROM trip_history) t
+WHERE starttime IS NOT NULL GROUP BY 1, 2
+"""
+
+DORMANT_STATIONS_SQL = f"""
+WITH t AS (SELECT max(starttime) AS t FROM trip_history),
+last AS (SELECT start_station_id AS station_id, max(starttime) AS last_departure FROM trip_history
+         WHERE start_station_id IS NOT NULL AND starttime IS NOT NULL GROUP BY 1)
+SELECT d.station_id, d.station_name, l.last_departure
+FROM ({UPSERT_STATIONS_SQL}) d LEFT JOIN last l ON l.station_id = d.station_id
+WHERE l.last_departure IS NULL OR l.last_departure <= (SELECT t FROM t) - INTERVAL 30 DAY
+"""

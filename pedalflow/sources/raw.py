@@ -87,3 +87,30 @@ def conform_with_sources(raw_sources: DataFrame, raw_records: DataFrame) -> Data
     """Conformed records with their source's label and skip flags attached."""
     flags = with_skip_flags(raw_sources).select("source_id", "label", "skipped")
     return conform_raw_records(raw_sources, raw_records).join(flags, "source_id", "left")
+
+
+# Reference SQL (DuckDB dialect) for conforming raw records, over views
+# named after the input tables; the tests compare ``conform_raw_records``
+# with it.
+
+# White space stripped from the ends of a value, as Python's str.strip does.
+SPACE_CLASS_SQL = r"[\s\x0b\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{SPACE_CLASS_SQL}+|{SPACE_CLASS_SQL}+$', '', 'g')"
+
+
+def _conform_sql() -> str:
+    amap = "MAP {" + ", ".join(f"'{k}': '{v}'" for k, v in HEADER_ALIASES.items()) + "}"
+    norm = "lower(" + strip_sql("regexp_replace(h, '^﻿', '')") + ")"
+    cols = []
+    for c in TRIP_COLUMNS:
+        p = f"list_position(list_reverse(s.m), '{c}')"
+        cols.append(f"CASE WHEN {p} > 0 THEN r.fields[len(s.m) - {p} + 1] END AS {c}")
+    return (f"WITH s AS (SELECT source_id, list_transform(header, lambda h: {amap}[{norm}]) AS m FROM raw_sources)\n"
+            f"SELECT r.source_id, r.line_no,\n  " + ",\n  ".join(cols) +
+            "\nFROM raw_records r LEFT JOIN s ON s.source_id = r.source_id")
+
+
+CONFORM_RAW_RECORDS_SQL = _conform_sql()
