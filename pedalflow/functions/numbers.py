@@ -30,23 +30,41 @@ def truncated(d: Column) -> Column:
     return F.when(finite, d.try_cast("bigint"))
 
 
-def with_integer(df: DataFrame, raw: str, out: str, fatal: str,
-                 lo: int | None = INT_MIN, hi: int | None = INT_MAX) -> DataFrame:
-    """Add ``out`` (bigint) and ``fatal`` (boolean) for the raw integer text column ``raw``.
+def with_integers(df: DataFrame, specs: list[tuple[str, str, str, int | None, int | None]]) -> DataFrame:
+    """Add (value, fatal) columns for several raw integer texts at once.
 
-    Null tokens give NULL; the number rule applies and truncates toward
-    zero; NaN gives NULL; an infinite value or a result outside [lo, hi]
-    gives NULL and sets ``fatal``.
+    ``specs`` holds (raw, out, fatal, lo, hi). Null tokens give NULL; the
+    number rule applies and truncates toward zero; NaN gives NULL; an
+    infinite value or a result outside [lo, hi] gives NULL and sets the
+    fatal flag. All columns share three projections.
     """
-    d, t = f"_{out}_d", f"_{out}_t"
-    df = with_stages(df, {d: as_double(null_tokens(F.col(raw)))}, {t: truncated(F.col(d))})
-    dc, tc = F.col(d), F.col(t)
-    finite = ~F.isnan(dc) & (F.abs(dc) != F.lit(_INF))
-    bad = (F.abs(dc) == F.lit(_INF)) | (finite & tc.isNull())
-    if lo is not None:
-        bad = bad | (tc < F.lit(lo)) | (tc > F.lit(hi))
-    bad = F.coalesce(bad, F.lit(False))
-    return df.withColumns({fatal: bad, out: F.when(~bad, tc)}).drop(d, t)
+    df = with_stages(
+        df,
+        {f"_{o}_c": null_tokens(F.col(r)) for r, o, _, _, _ in specs},
+        {f"_{o}_d": as_double(F.col(f"_{o}_c")) for _, o, _, _, _ in specs},
+        {f"_{o}_t": truncated(F.col(f"_{o}_d")) for _, o, _, _, _ in specs},
+    )
+    out = {}
+    for _, o, fatal, lo, hi in specs:
+        dc, tc = F.col(f"_{o}_d"), F.col(f"_{o}_t")
+        finite = ~F.isnan(dc) & (F.abs(dc) != F.lit(_INF))
+        bad = (F.abs(dc) == F.lit(_INF)) | (finite & tc.isNull())
+        if lo is not None:
+            bad = bad | (tc < F.lit(lo)) | (tc > F.lit(hi))
+        out[f"_{o}_bad"] = F.coalesce(bad, F.lit(False))
+    df = df.withColumns(out)
+    final = {}
+    for _, o, fatal, _, _ in specs:
+        final[fatal] = F.col(f"_{o}_bad")
+        final[o] = F.when(~F.col(f"_{o}_bad"), F.col(f"_{o}_t"))
+    temps = [f"_{o}_{k}" for _, o, _, _, _ in specs for k in ("c", "d", "t", "bad")]
+    return df.withColumns(final).drop(*temps)
+
+
+def with_integer(df: DataFrame, raw: str, out: str, fatal: str,
+                 lo: int | None = INT_MIN, hi: int | None = INT_MAX) -> DataFrame:
+    """Add ``out`` (bigint) and ``fatal`` (boolean) for the raw integer text column ``raw``."""
+    return with_integers(df, [(raw, out, fatal, lo, hi)])
 
 
 def strict_bigint(clean: Column) -> Column:

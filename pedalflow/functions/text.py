@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from pedalflow.schema import CUSTOMER_SPELLINGS, NULL_TOKENS, SUBSCRIBER_SPELLINGS
 
-# Leading or trailing white space as Python's str.strip sees it: Unicode
-# white space plus the information separators U+001C to U+001F.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The characters Python's str.strip removes: ASCII and Unicode white space
+# plus the information separators U+001C to U+001F.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip(c: Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space, Unicode spaces included (a linear scan)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def null_tokens(c: Column) -> Column:
@@ -23,6 +25,11 @@ def null_tokens(c: Column) -> Column:
     return F.when(~s.isin(*NULL_TOKENS), s)
 
 
+def null_tokens_of_stripped(s: Column) -> Column:
+    """``null_tokens`` of a text that is already trimmed."""
+    return F.when(~s.isin(*NULL_TOKENS), s)
+
+
 def title_case(c: Column) -> Column:
     """Upper-case a letter at the start or after a non-letter, lower-case the rest."""
     pieces = F.split(F.lower(c), r"(?<=\P{L})", -1)

@@ -30,52 +30,60 @@ def _digits(c: Column, start: int, n: int) -> Column:
     return F.when(F.length(part) == n, part.try_cast("int"))
 
 
-def with_timestamp(df: DataFrame, raw: str, out: str, us_dates: bool = False) -> DataFrame:
-    """Add ``out``: the raw text column ``raw`` parsed into a timestamp_ntz, or NULL.
+def with_timestamps(df: DataFrame, specs: list[tuple[str, str]], us_dates: bool = False) -> DataFrame:
+    """Add timestamp_ntz columns parsed from raw texts: ``specs`` holds (raw, out).
 
     ISO rule: a date YYYY-MM-DD or YYYYMMDD, optionally a separator, a time
     and an offset; fractions and offsets are dropped, never applied. With
     ``us_dates``, M/D/YYYY H:MM[:SS] texts are read as US dates as well.
+    All columns share four projections.
     """
-    p = f"_{out}"
-    df = with_stages(
-        df,
-        {f"{p}_s": iso_prepared(F.col(raw)), **({f"{p}_u": strip(F.col(raw))} if us_dates else {})},
-        {
-            f"{p}_ok": F.col(f"{p}_s").rlike(ISO_PATTERN),
-            f"{p}_date": F.regexp_replace(F.regexp_extract(f"{p}_s", ISO_PATTERN, 1), "-", ""),
-            f"{p}_time": F.regexp_replace(F.regexp_replace(F.regexp_extract(f"{p}_s", ISO_PATTERN, 2),
-                                                           r"[.,]\d+$", ""), ":", ""),
-            f"{p}_off": F.regexp_replace(F.regexp_extract(f"{p}_s", ISO_PATTERN, 3), "[ :+-]", ""),
-        },
-        {
-            f"{p}_y": _digits(F.col(f"{p}_date"), 1, 4),
-            f"{p}_mo": _digits(F.col(f"{p}_date"), 5, 2),
-            f"{p}_d": _digits(F.col(f"{p}_date"), 7, 2),
-            f"{p}_h": F.coalesce(_digits(F.col(f"{p}_time"), 1, 2), F.lit(0)),
-            f"{p}_mi": F.coalesce(_digits(F.col(f"{p}_time"), 3, 2), F.lit(0)),
-            f"{p}_sec": F.coalesce(_digits(F.col(f"{p}_time"), 5, 2), F.lit(0)),
-            f"{p}_om": F.coalesce(_digits(F.col(f"{p}_off"), 1, 2), F.lit(0)) * 60
-            + F.coalesce(_digits(F.col(f"{p}_off"), 3, 2), F.lit(0)),
-        },
-    )
-
-    def c(n: str) -> Column:
-        return F.col(f"{p}_{n}")
-
-    valid = c("ok") & (c("y") >= 1) & (c("h") <= 23) & (c("mi") <= 59) & (c("sec") <= 59) & (c("om") < 1440)
-    iso = F.when(valid, F.try_make_timestamp_ntz(c("y"), c("mo"), c("d"), c("h"), c("mi"), c("sec")))
-    temps = [f"{p}_{n}" for n in ("s", "ok", "date", "time", "off", "y", "mo", "d", "h", "mi", "sec", "om")]
-    if us_dates:
-        df = with_stages(df, {f"{p}_uok": c("u").rlike(US_PATTERN)},
-                         {f"{p}_u{i}": F.regexp_extract(f"{p}_u", US_PATTERN, i) for i in range(1, 7)})
-        u = [F.col(f"{p}_u{i}").try_cast("int") for i in range(1, 6)]
-        usec = F.coalesce(F.when(F.col(f"{p}_u6") != "", F.col(f"{p}_u6").try_cast("int")), F.lit(0))
-        uvalid = (u[2] >= 1) & (u[3] <= 23) & (u[4] <= 59) & (usec <= 59)
-        us = F.when(uvalid, F.try_make_timestamp_ntz(u[2], u[0], u[1], u[3], u[4], usec))
-        iso = F.when(c("uok"), us).otherwise(iso)
-        temps += [f"{p}_u", f"{p}_uok"] + [f"{p}_u{i}" for i in range(1, 7)]
-    return df.withColumn(out, iso).drop(*temps)
+    s1, s2, s3, s4 = {}, {}, {}, {}
+    temps = []
+    final = {}
+    for raw, out in specs:
+        p = f"_{out}"
+
+        def c(n: str, p=p) -> Column:
+            return F.col(f"{p}_{n}")
+
+        s1[f"{p}_s"] = iso_prepared(F.col(raw))
+        s2[f"{p}_ok"] = c("s").rlike(ISO_PATTERN)
+        s2[f"{p}_date"] = F.regexp_replace(F.regexp_extract(f"{p}_s", ISO_PATTERN, 1), "-", "")
+        s2[f"{p}_time"] = F.regexp_replace(F.regexp_replace(F.regexp_extract(f"{p}_s", ISO_PATTERN, 2),
+                                                            r"[.,]\d+$", ""), ":", "")
+        s2[f"{p}_off"] = F.regexp_replace(F.regexp_extract(f"{p}_s", ISO_PATTERN, 3), "[ :+-]", "")
+        s3[f"{p}_y"] = _digits(c("date"), 1, 4)
+        s3[f"{p}_mo"] = _digits(c("date"), 5, 2)
+        s3[f"{p}_d"] = _digits(c("date"), 7, 2)
+        s3[f"{p}_h"] = F.coalesce(_digits(c("time"), 1, 2), F.lit(0))
+        s3[f"{p}_mi"] = F.coalesce(_digits(c("time"), 3, 2), F.lit(0))
+        s3[f"{p}_sec"] = F.coalesce(_digits(c("time"), 5, 2), F.lit(0))
+        s3[f"{p}_om"] = (F.coalesce(_digits(c("off"), 1, 2), F.lit(0)) * 60
+                         + F.coalesce(_digits(c("off"), 3, 2), F.lit(0)))
+        valid = (c("ok") & (c("y") >= 1) & (c("h") <= 23) & (c("mi") <= 59) & (c("sec") <= 59)
+                 & (c("om") < 1440))
+        iso = F.when(valid, F.try_make_timestamp_ntz(c("y"), c("mo"), c("d"), c("h"), c("mi"), c("sec")))
+        temps += [f"{p}_{n}" for n in ("s", "ok", "date", "time", "off", "y", "mo", "d", "h", "mi", "sec", "om")]
+        if us_dates:
+            s1[f"{p}_u"] = strip(F.col(raw))
+            s2[f"{p}_uok"] = c("u").rlike(US_PATTERN)
+            for i in range(1, 7):
+                s2[f"{p}_u{i}"] = F.regexp_extract(f"{p}_u", US_PATTERN, i)
+            u = [c(f"u{i}").try_cast("int") for i in range(1, 6)]
+            usec = F.coalesce(F.when(c("u6") != "", c("u6").try_cast("int")), F.lit(0))
+            uvalid = (u[2] >= 1) & (u[3] <= 23) & (u[4] <= 59) & (usec <= 59)
+            us = F.when(uvalid, F.try_make_timestamp_ntz(u[2], u[0], u[1], u[3], u[4], usec))
+            iso = F.when(c("uok"), us).otherwise(iso)
+            temps += [f"{p}_u", f"{p}_uok"] + [f"{p}_u{i}" for i in range(1, 7)]
+        final[out] = iso
+    df = with_stages(df, s1, s2, s3, s4)
+    return df.withColumns(final).drop(*temps)
+
+
+def with_timestamp(df: DataFrame, raw: str, out: str, us_dates: bool = False) -> DataFrame:
+    """Add ``out``: the raw text column ``raw`` parsed into a timestamp_ntz, or NULL."""
+    return with_timestamps(df, [(raw, out)], us_dates)
 
 
 def parse_iso(raw: Column) -> Column:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.numbers import as_double, strict_bigint, with_integer
+from pedalflow.functions.numbers import as_double, strict_bigint, with_integers
 from pedalflow.functions.staging import with_stages
 from pedalflow.functions.text import null_tokens, user_type_of_clean
-from pedalflow.functions.timestamps import with_timestamp
-from pedalflow.schema import TRIP_COLUMNS, TRIP_TYPES
+from pedalflow.functions.timestamps import with_timestamps
+from pedalflow.schema import INT_MAX, INT_MIN, TRIP_COLUMNS, TRIP_TYPES
 
 TEXT_ONLY_COLUMNS = [
     "tripduration", "start_station_name", "start_station_latitude", "start_station_longitude",
@@ -32,9 +32,9 @@ def clean_null_tokens(conformed: DataFrame) -> DataFrame:
 
 def clean_station_ids(conformed: DataFrame) -> DataFrame:
     """Start and end station ids by the truncating number rule, with a fatal flag."""
-    df = with_integer(conformed.select(*_KEYS, "start_station_id", "end_station_id"),
-                      "start_station_id", "_s", "_sf")
-    df = with_integer(df, "end_station_id", "_e", "_ef")
+    df = with_integers(conformed.select(*_KEYS, "start_station_id", "end_station_id"),
+                       [("start_station_id", "_s", "_sf", INT_MIN, INT_MAX),
+                        ("end_station_id", "_e", "_ef", INT_MIN, INT_MAX)])
     return df.select(*_KEYS, F.col("_s").alias("start_station_id"), F.col("_e").alias("end_station_id"),
                      (F.col("_sf") | F.col("_ef")).alias("fatal"))
 
@@ -42,17 +42,16 @@ def clean_station_ids(conformed: DataFrame) -> DataFrame:
 def clean_integers(conformed: DataFrame) -> DataFrame:
     """Bike id, birth year and gender by the truncating number rule, with a fatal flag."""
     df = conformed.select(*_KEYS, "bikeid", "birth_year", "gender")
-    df = with_integer(df, "bikeid", "_b", "_bf", None, None)
-    df = with_integer(df, "birth_year", "_y", "_yf")
-    df = with_integer(df, "gender", "_g", "_gf")
+    df = with_integers(df, [("bikeid", "_b", "_bf", None, None), ("birth_year", "_y", "_yf", INT_MIN, INT_MAX),
+                            ("gender", "_g", "_gf", INT_MIN, INT_MAX)])
     return df.select(*_KEYS, F.col("_b").alias("bikeid"), F.col("_y").alias("birth_year"),
                      F.col("_g").alias("gender"), (F.col("_bf") | F.col("_yf") | F.col("_gf")).alias("fatal"))
 
 
 def clean_timestamps(conformed: DataFrame, us_dates: bool = False) -> DataFrame:
     """Start and stop parsed into zoneless timestamps (optionally reading US dates too)."""
-    df = with_timestamp(conformed.select(*_KEYS, "starttime", "stoptime"), "starttime", "_st", us_dates)
-    df = with_timestamp(df, "stoptime", "_sp", us_dates)
+    df = with_timestamps(conformed.select(*_KEYS, "starttime", "stoptime"),
+                         [("starttime", "_st"), ("stoptime", "_sp")], us_dates)
     return df.select(*_KEYS, F.col("_st").alias("starttime"), F.col("_sp").alias("stoptime"))
 
 
@@ -130,13 +129,13 @@ def normalize_trips(conformed: DataFrame, current_year: int | None = None,
     fails = {"tripduration": F.col("_t_tripduration").isNotNull() & F.col("_v_tripduration").isNull()}
     for c in _COORDS:
         fails[c] = F.col(f"_t_{c}").isNotNull() & F.col(f"_v_{c}").isNull()
-    for c in ("start_station_id", "end_station_id", "birth_year", "gender"):
-        df = with_integer(df, c, f"_v_{c}", f"_f_{c}")
-        fails[c] = F.col(f"_f_{c}")
-    df = with_integer(df, "bikeid", "_v_bikeid", "_f_bikeid", None, None)
-    fails["bikeid"] = F.col("_f_bikeid")
-    df = with_timestamp(df, "starttime", "_v_starttime", us_dates)
-    df = with_timestamp(df, "stoptime", "_v_stoptime", us_dates)
+    ints = [(c, f"_v_{c}", f"_f_{c}", INT_MIN, INT_MAX)
+            for c in ("start_station_id", "end_station_id", "birth_year", "gender")]
+    ints.append(("bikeid", "_v_bikeid", "_f_bikeid", None, None))
+    df = with_integers(df, ints)
+    for c, _, f, _, _ in ints:
+        fails[c] = F.col(f)
+    df = with_timestamps(df, [("starttime", "_v_starttime"), ("stoptime", "_v_stoptime")], us_dates)
     df = with_user_type(df, "usertype", "_v_usertype")
     value = {c: F.col(f"_v_{c}") for c in TRIP_COLUMNS if c not in _NAMES}
     value.update({c: F.col(f"_t_{c}") for c in _NAMES})

@@ -42,14 +42,15 @@ def read_fact(wh: Warehouse) -> DataFrame:
     return wh.read(FACT, FACT_SCHEMA)
 
 
-def build_gold(wh: Warehouse, staged: DataFrame, station_snapshot: DataFrame, year: int = 2025) -> DataFrame:
+def build_gold(wh: Warehouse, staged: DataFrame, station_snapshot: DataFrame | None, year: int = 2025) -> DataFrame:
     """Upsert the dimension, rebuild the slice and the fact, check keys, publish together.
 
-    The dimension starts from the warehouse's current dimension when it has
-    one, else from ``station_snapshot``. Returns the published fact.
+    The dimension starts from ``station_snapshot``, the dimension before
+    this run; when it is None, from the warehouse's current dimension.
+    Returns the published fact.
     """
     spark = staged.sparkSession
-    current_dim = wh.read(DIM, DIM_STATION_SCHEMA) if wh.exists(DIM) else station_snapshot
+    current_dim = station_snapshot if station_snapshot is not None else wh.read(DIM, DIM_STATION_SCHEMA)
     dim_path = wh.write_snapshot(DIM, upsert_stations(current_dim, staged))
     slice_path = wh.write_snapshot(SLICE, year_slice(staged.select(*STAGED_COLUMNS), year)
                                    .withColumn("start_month", F.trunc(F.to_date("starttime"), "MM")),

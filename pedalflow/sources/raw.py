@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.text import alias_map_column, normalize_header
 from pedalflow.schema import HEADER_ALIASES, TRIP_COLUMNS
+from pedalflow.storage import spread
 
 
 def source_label(path: Column, member: Column) -> Column:
@@ -63,23 +64,24 @@ def header_positions(df: DataFrame, header_col: str = "header", aliases: dict[st
     mapped = F.transform(F.col(header_col), lambda h: F.try_element_at(amap, normalize_header(h)))
     df = df.withColumn("_mapped", mapped)
     n = F.size(F.col("_mapped"))
+    positions = {}
     for c in TRIP_COLUMNS:
         p = F.array_position(F.reverse(F.col("_mapped")), F.lit(c))
-        df = df.withColumn(f"_pos_{c}", F.when(p > 0, (n - p + 1).cast("int")))
-    return df.drop("_mapped")
+        positions[f"_pos_{c}"] = F.when(p > 0, (n - p + 1).cast("int"))
+    return df.withColumns(positions).drop("_mapped")
 
 
 def pick_fields(df: DataFrame, fields_col: str = "fields") -> DataFrame:
     """Replace the ``_pos_*`` columns by the 17 field texts they point at."""
-    for c in TRIP_COLUMNS:
-        df = df.withColumn(c, F.try_element_at(F.col(fields_col), F.col(f"_pos_{c}")))
-    return df.drop(*[f"_pos_{c}" for c in TRIP_COLUMNS])
+    keep = [c for c in df.columns if not c.startswith("_pos_") and c not in TRIP_COLUMNS]
+    return df.select(*keep, *[F.try_element_at(F.col(fields_col), F.col(f"_pos_{c}")).alias(c)
+                              for c in TRIP_COLUMNS])
 
 
 def conform_raw_records(raw_sources: DataFrame, raw_records: DataFrame) -> DataFrame:
     """Each raw record as source_id, line_no and the 17 canonical columns as raw text."""
     pos = header_positions(raw_sources.select("source_id", "header")).drop("header")
-    joined = raw_records.join(pos, "source_id", "left")
+    joined = spread(raw_records).join(pos, "source_id", "left")
     return pick_fields(joined).select("source_id", "line_no", *TRIP_COLUMNS)
 
 

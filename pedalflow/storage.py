@@ -76,18 +76,26 @@ class Warehouse:
         table's content) or ``batch`` (the path is a batch id appended to the
         table's partitioned folder).
         """
+        if not entries:
+            return
         seq = time.time_ns()
         rows = [(seq, t, kind, path) for t, kind, path in entries]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{seq:020d}-{uuid.uuid4().hex[:8]}"))
+        self._cache = None
 
     def _commits(self) -> list[tuple]:
+        # One writer per warehouse is assumed, so the log read once stays
+        # valid until this object publishes again.
+        if getattr(self, "_cache", None) is not None:
+            return self._cache
         try:
             df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
             # Commit records are a handful of rows per run, so this stays small.
-            return [tuple(r) for r in df.orderBy("seq").collect()]
+            self._cache = [tuple(r) for r in df.orderBy("seq").collect()]
         except Exception:
-            return []
+            self._cache = []
+        return self._cache
 
     def layout(self, table: str) -> tuple[list[str], list[str]]:
         """(snapshot folders, appended batch ids) that make up ``table`` now."""
@@ -127,11 +135,11 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def ensure(self, table: str, schema: T.StructType) -> None:
-        """Create ``table`` as an empty snapshot of ``schema`` when it does not exist yet."""
-        if not self.exists(table):
-            path = self.write_snapshot(table, self.spark.createDataFrame([], schema))
-            self.publish((table, "snapshot", path))
+    def ensure(self, tables: dict[str, T.StructType]) -> None:
+        """Create each absent table as an empty snapshot of its schema, in one commit."""
+        missing = [(t, schema) for t, schema in tables.items() if not self.exists(t)]
+        self.publish(*[(t, "snapshot", self.write_snapshot(t, self.spark.createDataFrame([], schema)))
+                       for t, schema in missing])
 
     def write_snapshot(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new version of ``table`` into a fresh folder; publish it separately."""
@@ -161,3 +169,18 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions than cores.
+
+    Parquet files split only at row-group boundaries, so a small table can
+    arrive as one partition and leave CPU-heavy per-row work (parsing,
+    typing) to a single task. Large inputs already have more splits than
+    cores and are returned unchanged, without a shuffle. The partition count
+    comes from file metadata; no data is read.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
