@@ -18,10 +18,19 @@ _SPECIAL = r"(?i)^[+-]?(inf|infinity|nan)$"
 _INF = float("inf")
 
 
+def _plain_decimal(clean: Column) -> Column:
+    """Digits with at most a leading '-' and one '.', and at least one digit: checked without
+    regular expressions, since such texts are nearly all values and need no further rule."""
+    other = F.translate(clean, "0123456789", "")
+    return (other.isin("", ".", "-", "-.") & (F.length(clean) > F.length(other))
+            & (~other.startswith("-") | clean.startswith("-")))
+
+
 def as_double(clean: Column) -> Column:
     """A cleaned text read as a double by the number rule; NULL when it is not a number."""
     ok = clean.rlike(_NUMBER) | clean.rlike(_SPECIAL)
-    return F.when(ok, F.regexp_replace(clean, "_", "").try_cast("double"))
+    slow = F.when(ok, F.regexp_replace(clean, "_", "").try_cast("double"))
+    return F.when(_plain_decimal(clean), clean.try_cast("double")).otherwise(slow)
 
 
 def truncated(d: Column) -> Column:

@@ -16,6 +16,8 @@ _TIME = r"(\d{2}(?::\d{2}(?::\d{2}(?:[.,]\d+)?)?)?|\d{2}(?:\d{2}(?:\d{2}(?:[.,]\
 _OFFSET = r"( ?[+-]\d{2}(?::?\d{2})?)"
 ISO_PATTERN = "^" + _DATE + r"(?:[\s\S]" + _TIME + _OFFSET + "?)?$"
 
+_SEP = "\u0001"
+
 # Month/day/year with a 24-hour time, as some legacy files were written.
 US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?$"
 
@@ -47,24 +49,30 @@ def with_timestamps(df: DataFrame, specs: list[tuple[str, str]], us_dates: bool
         def c(n: str, p=p) -> Column:
             return F.col(f"{p}_{n}")
 
+        # One regular-expression pass rewrites a matching text into its three
+        # parts joined by U+0001; a text that does not match stays unchanged
+        # and, holding no U+0001 after the guard below, is rejected.
         s1[f"{p}_s"] = iso_prepared(F.col(raw))
-        s2[f"{p}_ok"] = c("s").rlike(ISO_PATTERN)
-        s2[f"{p}_date"] = F.regexp_replace(F.regexp_extract(f"{p}_s", ISO_PATTERN, 1), "-", "")
-        s2[f"{p}_time"] = F.regexp_replace(F.regexp_replace(F.regexp_extract(f"{p}_s", ISO_PATTERN, 2),
-                                                            r"[.,]\d+$", ""), ":", "")
-        s2[f"{p}_off"] = F.regexp_replace(F.regexp_extract(f"{p}_s", ISO_PATTERN, 3), "[ :+-]", "")
-        s3[f"{p}_y"] = _digits(c("date"), 1, 4)
-        s3[f"{p}_mo"] = _digits(c("date"), 5, 2)
-        s3[f"{p}_d"] = _digits(c("date"), 7, 2)
-        s3[f"{p}_h"] = F.coalesce(_digits(c("time"), 1, 2), F.lit(0))
-        s3[f"{p}_mi"] = F.coalesce(_digits(c("time"), 3, 2), F.lit(0))
-        s3[f"{p}_sec"] = F.coalesce(_digits(c("time"), 5, 2), F.lit(0))
-        s3[f"{p}_om"] = (F.coalesce(_digits(c("off"), 1, 2), F.lit(0)) * 60
+        parts = F.when(~c("s").contains(_SEP), F.regexp_replace(c("s"), ISO_PATTERN, f"$1{_SEP}$2{_SEP}$3"))
+        s2[f"{p}_parts"] = F.split(parts, _SEP, -1)
+        s2[f"{p}_ok"] = F.size(F.split(parts, _SEP, -1)) == 3
+        s3[f"{p}_date"] = F.translate(F.try_element_at(c("parts"), F.lit(1)), "-", "")
+        whole_seconds = F.substring_index(F.substring_index(F.try_element_at(c("parts"), F.lit(2)), ".", 1), ",", 1)
+        s3[f"{p}_time"] = F.translate(whole_seconds, ":", "")
+        s3[f"{p}_off"] = F.translate(F.try_element_at(c("parts"), F.lit(3)), " :+-", "")
+        s4[f"{p}_y"] = _digits(c("date"), 1, 4)
+        s4[f"{p}_mo"] = _digits(c("date"), 5, 2)
+        s4[f"{p}_d"] = _digits(c("date"), 7, 2)
+        s4[f"{p}_h"] = F.coalesce(_digits(c("time"), 1, 2), F.lit(0))
+        s4[f"{p}_mi"] = F.coalesce(_digits(c("time"), 3, 2), F.lit(0))
+        s4[f"{p}_sec"] = F.coalesce(_digits(c("time"), 5, 2), F.lit(0))
+        s4[f"{p}_om"] = (F.coalesce(_digits(c("off"), 1, 2), F.lit(0)) * 60
                          + F.coalesce(_digits(c("off"), 3, 2), F.lit(0)))
         valid = (c("ok") & (c("y") >= 1) & (c("h") <= 23) & (c("mi") <= 59) & (c("sec") <= 59)
                  & (c("om") < 1440))
         iso = F.when(valid, F.try_make_timestamp_ntz(c("y"), c("mo"), c("d"), c("h"), c("mi"), c("sec")))
-        temps += [f"{p}_{n}" for n in ("s", "ok", "date", "time", "off", "y", "mo", "d", "h", "mi", "sec", "om")]
+        temps += [f"{p}_{n}" for n in ("s", "parts", "ok", "date", "time", "off", "y", "mo", "d", "h", "mi",
+                                        "sec", "om")]
         if us_dates:
             s1[f"{p}_u"] = strip(F.col(raw))
             s2[f"{p}_uok"] = c("u").rlike(US_PATTERN)

@@ -18,7 +18,7 @@ def _linked(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
 
 
-def station_networks(trips: DataFrame, rounds_per_checkpoint: int = 4, max_rounds: int = 400) -> DataFrame:
+def station_networks(trips: DataFrame, rounds_per_checkpoint: int = 8, max_rounds: int = 400) -> DataFrame:
     """Connected components of stations linked by trips, labelled by their smallest id.
 
     Min-label propagation: each round a station takes the smallest label
