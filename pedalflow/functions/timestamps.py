@@ -24,7 +24,7 @@ US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+
 
 def iso_prepared(raw: Column) -> Column:
     """The text the ISO rule looks at: trimmed, 'T' turned into a space, 'Z' deleted."""
-    return F.translate(F.regexp_replace(strip(raw), "T", " "), "Z", "")
+    return F.translate(strip(raw), "TZ", " ")
 
 
 def _digits(c: Column, start: int, n: int) -> Column:

@@ -73,8 +73,9 @@ class Warehouse:
         """Make written data visible together: entries of (table, kind, path).
 
         ``kind`` is ``snapshot`` (all snapshot paths of one commit replace the
-        table's content) or ``batch`` (the path is a batch id appended to the
-        table's partitioned folder).
+        table's content), ``batch`` (the path is a batch id appended to the
+        table's partitioned folder) or ``create`` (the table exists, empty;
+        the path holds its schema as JSON).
         """
         if not entries:
             return
@@ -105,6 +106,8 @@ class Warehouse:
         for seq, t, kind, path in self._commits():
             if t != table:
                 continue
+            if kind == "create":
+                continue
             if kind == "snapshot":
                 if seq != last_seq:
                     snaps, batches = [], []
@@ -115,8 +118,7 @@ class Warehouse:
         return snaps, batches
 
     def exists(self, table: str) -> bool:
-        snaps, batches = self.layout(table)
-        return bool(snaps or batches)
+        return any(t == table for _, t, _, _ in self._commits())
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """The current content of ``table`` with ``schema``; empty when it has none."""
@@ -136,10 +138,8 @@ class Warehouse:
         return out
 
     def ensure(self, tables: dict[str, T.StructType]) -> None:
-        """Create each absent table as an empty snapshot of its schema, in one commit."""
-        missing = [(t, schema) for t, schema in tables.items() if not self.exists(t)]
-        self.publish(*[(t, "snapshot", self.write_snapshot(t, self.spark.createDataFrame([], schema)))
-                       for t, schema in missing])
+        """Create each absent table, empty, with its schema recorded in one commit record."""
+        self.publish(*[(t, "create", schema.json()) for t, schema in tables.items() if not self.exists(t)])
 
     def write_snapshot(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new version of ``table`` into a fresh folder; publish it separately."""
