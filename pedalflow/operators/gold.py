@@ -104,7 +104,9 @@ def _role_totals(trips: DataFrame, start_day, end_day, duration) -> DataFrame:
 def daily_station_trips(trips: DataFrame) -> DataFrame:
     """The daily station fact: departures, arrivals (on the start day) and mean duration
     per station and day with at least one departure."""
-    t = _role_totals(trips, trip_day("starttime"), trip_day("starttime"), F.col("tripduration"))
+    # Both roles are dated by the start, so trips without one are dropped at the scan.
+    dated = trips.where(F.col("starttime").isNotNull())
+    t = _role_totals(dated, trip_day("starttime"), trip_day("starttime"), F.col("tripduration"))
     return (t.where(F.col("trips_started") > 0)
             .select("trip_date", F.col("station_id").cast("int"), "trips_started", "trips_ended",
                     rounded_mean(F.col("dur_sum"), F.col("dur_n")).alias("avg_trip_duration_sec")))
