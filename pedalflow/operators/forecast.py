@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.durations import derived_duration
+from pedalflow.functions.wallclock import ntz
 from pedalflow.operators.gold import daily_departures
 
 
@@ -75,7 +76,7 @@ def predict_trip_duration(trips: DataFrame, test_start: dt.datetime = dt.datetim
     d = derived_duration(F.col("tripduration"), F.col("starttime"), F.col("stoptime"))
     base = trips.withColumn("_d", d).withColumn("start_hour", F.hour("starttime")) \
         .withColumn("weekday", F.weekday("starttime"))
-    train = base.where((F.col("starttime") < F.lit(test_start).cast("timestamp_ntz"))
+    train = base.where((F.col("starttime") < ntz(test_start))
                        & F.col("_d").between(60, 86400))
     levels = [
         ["start_station_id", "end_station_id", "usertype"],
@@ -83,8 +84,8 @@ def predict_trip_duration(trips: DataFrame, test_start: dt.datetime = dt.datetim
         ["start_station_id", "start_hour"],
         ["usertype", "rideable_type"],
     ]
-    test = (base.where((F.col("starttime") >= F.lit(test_start).cast("timestamp_ntz"))
-                       & (F.col("starttime") < F.lit(test_end).cast("timestamp_ntz"))
+    test = (base.where((F.col("starttime") >= ntz(test_start))
+                       & (F.col("starttime") < ntz(test_end))
                        & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
                        & F.col("ride_id").isNotNull())
             .groupBy("ride_id")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.durations import derived_duration, mean_seconds, rounded_mean
+from pedalflow.functions.wallclock import ntz
 
 FACT_COLUMNS = ["trip_date", "station_id", "trips_started", "trips_ended", "avg_trip_duration_sec"]
 
@@ -61,7 +62,7 @@ def year_slice(trips: DataFrame, year: int = 2025) -> DataFrame:
     lo = dt.datetime(year, 1, 1)
     hi = dt.datetime(year + 1, 1, 1)
     start = F.col("starttime")
-    return trips.where((start >= F.lit(lo).cast("timestamp_ntz")) & (start < F.lit(hi).cast("timestamp_ntz")))
+    return trips.where((start >= ntz(lo)) & (start < ntz(hi)))
 
 
 def trip_day(ts: str = "starttime"):

@@ -10,9 +10,12 @@ the other folders of the current version by reference.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.functions.wallclock import ntz
 from pedalflow.operators.gold import daily_station_trips, key_problems, trip_day, upsert_stations, year_slice
 from pedalflow.schema import DIM_STATION_SCHEMA, FACT_SCHEMA, STAGED_COLUMNS
 from pedalflow.storage import Warehouse
@@ -91,8 +94,8 @@ def merge_fact(wh: Warehouse, staged_before: DataFrame, new_trips: DataFrame) ->
     keep = [p for p in snaps if p.rsplit("/", 1)[-1] not in month_tags]
     rewrite = [p for p in snaps if p.rsplit("/", 1)[-1] in month_tags]
     day_set = F.lit(days)
-    lo = F.lit(min(days)).cast("timestamp_ntz")
-    hi = F.timestamp_add("DAY", F.lit(1), F.lit(max(days)).cast("timestamp_ntz"))
+    lo = ntz(min(days))
+    hi = ntz(max(days) + dt.timedelta(days=1))
     # The range lets the scan skip row groups and files; the day list is exact.
     affected_trips = (staged_before.select(*STAGED_COLUMNS).unionByName(new_trips.select(*STAGED_COLUMNS))
                       .where((F.col("starttime") >= lo) & (F.col("starttime") < hi))

@@ -12,6 +12,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from pedalflow.functions.wallclock import ntz
 from pedalflow.plans.gold import build_gold
 from pedalflow.plans.ingest import ingest_drop_files
 from pedalflow.schema import AUDIT_SCHEMA, DIM_STATION_SCHEMA
@@ -57,8 +58,8 @@ def test_golden_case(spark, warehouse):
     types = {r[0]: r[1] for r in rows.groupBy("usertype").count().collect()}
     assert types == {"Subscriber": 3, "Customer": 3, "Corporate-Plan": 1}
     assert rows.where(F.col("starttime").isNull()).count() == 1
-    assert rows.where(F.col("starttime") >= F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz"))\
-        .where(F.col("starttime") < F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz")).count() == 2
+    assert rows.where(F.col("starttime") >= ntz(dt.datetime(2025, 1, 1)))\
+        .where(F.col("starttime") < ntz(dt.datetime(2026, 1, 1))).count() == 2
 
     empty_dim = spark.createDataFrame([], DIM_STATION_SCHEMA)
     fact = build_gold(warehouse, rows, empty_dim, 2025)
