@@ -449,3 +449,9 @@ def stream_hourly_activity_watermarked(spark: SparkSession, data_dir: str) -> Da
 def stream_drop_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from pedalflow.streaming.jobs import stream_drop_files_ingest as f
     return f(fresh_warehouse(spark, "stream_drop_files_ingest"), *_stream_of(data_dir, "drop_files"), RULE_YEAR)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw source: span of parsed start times, landing time and lag in days."""
+    src, rec = _raw(spark, data_dir)
+    return Q.source_freshness(src, _conform(src, rec))

@@ -35,21 +35,28 @@ def station_observations(trips: DataFrame) -> DataFrame:
     return trips.select(F.inline(ends))
 
 
-def station_attributes(trips: DataFrame) -> DataFrame:
+def station_attributes(trips: DataFrame, collation: str | None = None) -> DataFrame:
     """Per station id, the greatest non-NULL name, latitude and longitude, chosen separately.
 
-    Strings compare in binary code-point order; NaN is above every number.
+    Names compare in binary code-point order unless ``collation`` names a
+    Spark collation (for example ``UNICODE`` for locale-style order); NaN is
+    above every number.
     """
+    name = F.col("station_name")
+    if collation is not None:
+        name = F.collate(name, collation)
+    best = F.max(name)
+    if collation is not None:
+        best = best.cast("string")
     return (station_observations(trips).where(F.col("station_id").isNotNull())
             .groupBy("station_id")
-            .agg(F.max("station_name").alias("station_name"), F.max("lat").alias("lat"),
-                 F.max("lon").alias("lon")))
+            .agg(best.alias("station_name"), F.max("lat").alias("lat"), F.max("lon").alias("lon")))
 
 
-def upsert_stations(dimension: DataFrame, trips: DataFrame) -> DataFrame:
+def upsert_stations(dimension: DataFrame, trips: DataFrame, collation: str | None = None) -> DataFrame:
     """Insert new stations and overwrite attributes with non-NULL new values; delete nothing."""
     old = dimension.select("station_id", "station_name", "lat", "lon").alias("o")
-    new = station_attributes(trips).alias("n")
+    new = station_attributes(trips, collation).alias("n")
     return (old.join(new, F.col("o.station_id") == F.col("n.station_id"), "full")
             .select(F.coalesce("n.station_id", "o.station_id").cast("int").alias("station_id"),
                     F.coalesce("n.station_name", "o.station_name").alias("station_name"),

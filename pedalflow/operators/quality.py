@@ -217,3 +217,16 @@ SELECT s.source_id,
        coalesce(mapped, 0) AS mapped, coalesce(unmapped, 0) AS unmapped
 FROM raw_sources s LEFT JOIN c USING (source_id)
 """
+
+
+def source_freshness(raw_sources: DataFrame, conformed: DataFrame) -> DataFrame:
+    """Per raw source: records, earliest and latest parsed start, landing time, and the
+    whole days from the latest start to the landing, to watch for late and re-sent files."""
+    parsed = with_timestamp(conformed.select("source_id", "starttime"), "starttime", "parsed")
+    per = parsed.groupBy("source_id").agg(F.count(F.lit(1)).alias("records"), F.min("parsed").alias("first_start"),
+                                          F.max("parsed").alias("last_start"))
+    src = with_skip_flags(raw_sources).select("source_id", "label", "landed_at")
+    return (src.join(per, "source_id", "left")
+            .select(F.col("label").alias("source"), F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                    "first_start", "last_start", "landed_at",
+                    F.datediff(F.to_date("landed_at"), F.to_date("last_start")).alias("lag_days")))

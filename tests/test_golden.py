@@ -89,3 +89,13 @@ def test_upsert_case(spark):
     assert got == {(1, "Old", 40.1, -74.5), (2, "Kept", 40.2, -74.2), (3, "New", None, None)}
     again = {tuple(r) for r in upsert_stations(spark.createDataFrame(list(got), DIM_STATION_SCHEMA), trips).collect()}
     assert again == got
+
+
+def test_name_order_binary_or_collated(spark):
+    from pedalflow.operators.gold import station_attributes
+    from pedalflow.schema import TRIPS_SCHEMA
+    base = {c: None for c in TRIPS_SCHEMA.names}
+    rows = [dict(base, source="s", start_station_id=1, start_station_name=n) for n in ("Zebra St", "avenue A")]
+    trips = spark.createDataFrame([tuple(r[c] for c in TRIPS_SCHEMA.names) for r in rows], TRIPS_SCHEMA)
+    assert station_attributes(trips).first()["station_name"] == "avenue A"
+    assert station_attributes(trips, "UNICODE").first()["station_name"] == "Zebra St"

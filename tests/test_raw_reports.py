@@ -70,3 +70,24 @@ def test_discover_sources(spark, data_root):
 
 def test_gold_key_check_is_empty(spark, data_root):
     assert jobs.gold_key_check(spark, f"{data_root}/odd").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_source_freshness(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    span: dict = {}
+    for sid, raw in _conformed(d):
+        n, lo, hi = span.get(sid, (0, None, None))
+        st = timestamp(raw.get("starttime"))
+        if st is not None:
+            lo = st if lo is None else min(lo, st)
+            hi = st if hi is None else max(hi, st)
+        span[sid] = (n + 1, lo, hi)
+    expected = {}
+    for s in pq.read_table(f"{d}/raw_sources.parquet").to_pylist():
+        label = s["path"] if s["member"] is None else f"{s['path']}::{s['member']}"
+        n, lo, hi = span.get(s["source_id"], (0, None, None))
+        lag = (s["landed_at"].date() - hi.date()).days if hi is not None else None
+        expected[label] = (n, lo, hi, s["landed_at"], lag)
+    got = {r[0]: tuple(r[1:]) for r in jobs.source_freshness(spark, d).collect()}
+    assert got == expected
