@@ -137,9 +137,13 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def creations(self, tables: dict[str, T.StructType]) -> list[tuple[str, str, str]]:
+        """Commit entries creating each absent table, empty, with its schema recorded."""
+        return [(t, "create", schema.json()) for t, schema in tables.items() if not self.exists(t)]
+
     def ensure(self, tables: dict[str, T.StructType]) -> None:
-        """Create each absent table, empty, with its schema recorded in one commit record."""
-        self.publish(*[(t, "create", schema.json()) for t, schema in tables.items() if not self.exists(t)])
+        """Create each absent table in one commit record."""
+        self.publish(*self.creations(tables))
 
     def write_snapshot(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new version of ``table`` into a fresh folder; publish it separately."""
