@@ -58,8 +58,8 @@ def station_networks(trips: DataFrame, rounds_per_checkpoint: int = 8, max_round
                     "component_size"))
 
 
-def station_flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                      rounds_per_checkpoint: int = 10, max_rounds: int = 400) -> DataFrame:
+def station_flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+                      rounds_per_checkpoint: int = 5, max_rounds: int = 400) -> DataFrame:
     """PageRank over stations with trip-count edge weights; dangling mass spread evenly.
 
     The rank table has one row per station, so the dangling mass and the
