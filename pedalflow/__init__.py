@@ -8,4 +8,3 @@ filters into the Parquet scans, prune columns and aggregate partially before
 each shuffle.
 """
 
-__all__ = ["schema"]

@@ -35,7 +35,6 @@ def forecast_station_demand(trips: DataFrame, horizon_start: dt.date = dt.date(2
     minimized by the median, the forecast is the median of a Poisson count
     with that rate. Only departures before the horizon are used.
     """
-    spark = trips.sparkSession
     daily = daily_departures(trips).where(F.col("trip_date") < F.lit(horizon_start))
     year_start = dt.date(horizon_start.year, 1, 1)
     top = (daily.where(F.col("trip_date") >= F.lit(year_start))
@@ -59,7 +58,6 @@ def forecast_station_demand(trips: DataFrame, horizon_start: dt.date = dt.date(2
     out = (top.select("station_id").join(recent, "station_id", "left")
            .withColumn("lam", F.coalesce("rate", F.lit(0.0)) * F.lit(season))
            .select("station_id", F.explode(days).alias("trip_date"), "lam"))
-    del spark
     return out.select(F.col("station_id").cast("int"), "trip_date", _poisson_median(F.col("lam")).alias("forecast"))
 
 

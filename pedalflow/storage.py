@@ -166,15 +166,6 @@ class Warehouse:
         return batch
 
 
-def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet into a fresh folder and return the folder."""
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores when the scan yields fewer partitions than cores.
 
