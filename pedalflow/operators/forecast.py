@@ -61,44 +61,72 @@ def forecast_station_demand(trips: DataFrame, horizon_start: dt.date = dt.date(2
     return out.select(F.col("station_id").cast("int"), "trip_date", _poisson_median(F.col("lam")).alias("forecast"))
 
 
+_LEVELS = [
+    ["start_station_id", "end_station_id", "usertype"],
+    ["start_station_id", "end_station_id"],
+    ["start_station_id", "start_hour"],
+    ["usertype", "rideable_type"],
+]
+
+# Candidate back-off chains, most specific level first; every chain ends in
+# the overall median.
+_CHAINS = [[], [0, 1, 2, 3], [1, 3], [0], [1], [2], [3]]
+
+
+def _features(trips: DataFrame) -> DataFrame:
+    d = derived_duration(F.col("tripduration"), F.col("starttime"), F.col("stoptime"))
+    return trips.withColumn("_d", d).withColumn("start_hour", F.hour("starttime"))
+
+
+def _score(rows: DataFrame, train: DataFrame, chain: list[int], min_support: int) -> DataFrame:
+    """``rows`` with ``_pred``: the median training duration of the first level of
+    ``chain`` with enough support, else the overall training median."""
+    pred = F.lit(None).cast("double")
+    for i in chain:
+        keys = _LEVELS[i]
+        med = (train.groupBy(*[F.col(k).alias(f"_k{i}_{k}") for k in keys])
+               .agg(F.percentile_approx("_d", 0.5, 1000).alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_c{i}"))
+               .where(F.col(f"_c{i}") >= min_support).drop(f"_c{i}"))
+        cond = [F.col(k).eqNullSafe(F.col(f"_k{i}_{k}")) for k in keys]
+        rows = rows.join(med, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
+        pred = F.coalesce(pred, F.col(f"_m{i}").cast("double"))
+    # One number: the overall median of the training durations.
+    overall = train.agg(F.percentile_approx("_d", 0.5, 10000)).first()[0]
+    return rows.withColumn("_pred", F.coalesce(pred, F.lit(float(overall or 600))))
+
+
 def predict_trip_duration(trips: DataFrame, test_start: dt.datetime = dt.datetime(2025, 12, 1),
-                          test_end: dt.datetime = dt.datetime(2026, 1, 1), min_support: int = 5) -> DataFrame:
-    """Predicted duration per test ride: the median training duration of the most specific
-    feature group with enough support.
+                          test_end: dt.datetime = dt.datetime(2026, 1, 1), min_support: int = 5,
+                          validation_days: int = 30) -> DataFrame:
+    """Predicted duration per test ride from route, station, hour and rider features.
 
-    Groups, from specific to general: route and rider type, route, start
-    station and start hour, rider and vehicle type, everything. Medians
-    minimize absolute error in log space. Training rows are trips before
+    Predictions are medians of training durations within feature groups,
+    backing off to coarser groups and finally to the overall median; medians
+    minimize absolute error in log space. Which back-off chain to use is
+    chosen on a validation window, the last ``validation_days`` before
+    ``test_start``, fitted on the trips before it; the chosen chain is then
+    refitted on all training trips. Training rows are trips before
     ``test_start`` with derived durations from 60 seconds to one day.
     """
-    d = derived_duration(F.col("tripduration"), F.col("starttime"), F.col("stoptime"))
-    base = trips.withColumn("_d", d).withColumn("start_hour", F.hour("starttime")) \
-        .withColumn("weekday", F.weekday("starttime"))
-    train = base.where((F.col("starttime") < ntz(test_start))
-                       & F.col("_d").between(60, 86400))
-    levels = [
-        ["start_station_id", "end_station_id", "usertype"],
-        ["start_station_id", "end_station_id"],
-        ["start_station_id", "start_hour"],
-        ["usertype", "rideable_type"],
-    ]
-    test = (base.where((F.col("starttime") >= ntz(test_start))
-                       & (F.col("starttime") < ntz(test_end))
+    base = _features(trips)
+    labelled = base.where(F.col("_d").between(60, 86400))
+    train = labelled.where(F.col("starttime") < ntz(test_start))
+    cut = test_start - dt.timedelta(days=validation_days)
+    fit = train.where(F.col("starttime") < ntz(cut))
+    valid = train.where(F.col("starttime") >= ntz(cut)) \
+        .where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+    errors = []
+    for chain in _CHAINS:
+        scored = _score(valid, fit, chain, min_support)
+        # One number per candidate chain.
+        err = scored.agg(F.avg(F.abs(F.log("_pred") - F.log("_d")))).first()[0]
+        errors.append((float("inf") if err is None else err, len(chain), chain))
+    best = min(errors, key=lambda e: (e[0], e[1]))[2]
+    test = (base.where((F.col("starttime") >= ntz(test_start)) & (F.col("starttime") < ntz(test_end))
                        & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
                        & F.col("ride_id").isNotNull())
             .groupBy("ride_id")
             .agg(F.min(F.struct("starttime", "start_station_id", "end_station_id", "usertype",
                                 "rideable_type", "start_hour")).alias("f"))
             .select("ride_id", "f.*"))
-    pred = F.lit(None).cast("double")
-    scored = test
-    for i, keys in enumerate(levels):
-        med = (train.groupBy(*[F.col(k).alias(f"_k{i}_{k}") for k in keys])
-               .agg(F.percentile_approx("_d", 0.5, 1000).alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_c{i}"))
-               .where(F.col(f"_c{i}") >= min_support).drop(f"_c{i}"))
-        cond = [F.col(k).eqNullSafe(F.col(f"_k{i}_{k}")) for k in keys]
-        scored = scored.join(med, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
-        pred = F.coalesce(pred, F.col(f"_m{i}").cast("double"))
-    overall = train.agg(F.percentile_approx("_d", 0.5, 10000)).first()[0]
-    pred = F.coalesce(pred, F.lit(float(overall or 600)))
-    return scored.select("ride_id", pred.alias("predicted_sec"))
+    return _score(test, train, best, min_support).select("ride_id", F.col("_pred").alias("predicted_sec"))
