@@ -36,16 +36,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; a private one if it names none.
+    """The shared checkpoint folder the session names (``spark.checkpoint.dir``).
 
-    On a cluster ``spark.checkpoint.dir`` points at shared storage. Only when
-    it is unset (a local session) is a temporary folder created and set.
+    On a cluster it must point at storage every executor can reach; a job
+    there fails rather than write to a machine-local folder. Only a local
+    session without the setting gets a private temporary folder.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
         if not d:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and tables")
             d = tempfile.mkdtemp(prefix="pedalflow-checkpoints-")
         sc.setCheckpointDir(d)
         d = sc.getCheckpointDir() or d
