@@ -12,14 +12,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalflow.operators import bikes as B
+from pedalflow.operators import forecast as FC
 from pedalflow.operators import gold as G
+from pedalflow.operators import graph as GR
 from pedalflow.operators import normalize as N
 from pedalflow.operators import quality as Q
 from pedalflow.operators import reports as R
+from pedalflow.operators import sketches as SK
+from pedalflow.operators import spatial as SP
 from pedalflow.plans import gold as PG
+from pedalflow.plans import ingest as PI
 from pedalflow.plans import load as PL
+from pedalflow.schema import DIM_STATION_SCHEMA, TRIPS_SCHEMA
+from pedalflow.sources import landing as LD
 from pedalflow.sources.raw import conform_raw_records as _conform
 from pedalflow.storage import fresh_warehouse, read_input
+from pedalflow.streaming import jobs as ST
 
 # The year whose trips the dashboards and the slice show.
 DASHBOARD_YEAR = 2025
@@ -172,7 +181,6 @@ def merge_fact_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undo_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite staging without whole-source re-appends and publish it as a new snapshot."""
-    from pedalflow.schema import TRIPS_SCHEMA
     wh = fresh_warehouse(spark, "undo_repeated_appends")
     cleaned = Q.undo_repeated_appends(trips(spark, data_dir))
     path = wh.write_snapshot(PL.TRIPS, PL.with_start_month(cleaned), ["start_month"])
@@ -197,7 +205,6 @@ def station_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the dimension and publish it as a new snapshot; returns the published table."""
-    from pedalflow.schema import DIM_STATION_SCHEMA
     wh = fresh_warehouse(spark, "upsert_stations")
     path = wh.write_snapshot(PG.DIM, G.upsert_stations(snapshot(spark, data_dir), trips(spark, data_dir)))
     wh.publish((PG.DIM, "snapshot", path))
@@ -206,7 +213,6 @@ def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 2025 slice as a new snapshot replacing any previous one; returns it."""
-    from pedalflow.schema import TRIPS_SCHEMA
     wh = fresh_warehouse(spark, "year_slice")
     s = G.year_slice(trips(spark, data_dir), DASHBOARD_YEAR)
     path = wh.write_snapshot(PG.SLICE, PL.with_start_month(s), ["start_month"])
@@ -343,85 +349,69 @@ def _drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.sources.landing import discover_sources as f
-    return f(_drop(spark, data_dir))
+    return LD.discover_sources(_drop(spark, data_dir))
 
 
 def read_csv_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.sources.landing import read_csv_sources as f
-    return f(_drop(spark, data_dir))
+    return LD.read_csv_sources(_drop(spark, data_dir))
 
 
 def read_zip_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.sources.landing import read_zip_sources as f
-    return f(_drop(spark, data_dir))
+    return LD.read_zip_sources(_drop(spark, data_dir))
 
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.sources.landing import expand_archives as f
-    return f(_drop(spark, data_dir))
+    return LD.expand_archives(_drop(spark, data_dir))
 
 
 def read_drop_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.sources.landing import read_drop_sources as f
-    return f(_drop(spark, data_dir))
+    return LD.read_drop_sources(_drop(spark, data_dir))
 
 
 def drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.sources.landing import drop_file_audit as f
-    return f(_drop(spark, data_dir))
+    return LD.drop_file_audit(_drop(spark, data_dir))
 
 
 def ingest_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.plans.ingest import ingest_drop_files as f
-    return f(fresh_warehouse(spark, "ingest_drop_files"), _drop(spark, data_dir), RULE_YEAR)
+    return PI.ingest_drop_files(fresh_warehouse(spark, "ingest_drop_files"), _drop(spark, data_dir), RULE_YEAR)
 
 
 # --- sketches, graphs, models, bikes and places ------------------------------------------
 
 def approx_distinct_bikes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.operators.sketches import approx_distinct_bikes_by_month as f
-    return f(trips(spark, data_dir))
+    return SK.approx_distinct_bikes_by_month(trips(spark, data_dir))
 
 
 def approx_duration_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.operators.sketches import approx_duration_quantiles_by_hour as f
-    return f(trips(spark, data_dir))
+    return SK.approx_duration_quantiles_by_hour(trips(spark, data_dir))
 
 
 def heavy_hitter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.operators.sketches import heavy_hitter_pairs as f
-    return f(trips(spark, data_dir))
+    return SK.heavy_hitter_pairs(trips(spark, data_dir))
 
 
 def station_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.operators.graph import station_networks as f
-    return f(trips(spark, data_dir))
+    return GR.station_networks(trips(spark, data_dir))
 
 
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.operators.graph import station_flow_rank as f
-    return f(trips(spark, data_dir))
+    return GR.station_flow_rank(trips(spark, data_dir))
 
 
 def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.operators.forecast import forecast_station_demand as f
-    return f(trips(spark, data_dir))
+    return FC.forecast_station_demand(trips(spark, data_dir))
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.operators.forecast import predict_trip_duration as f
-    return f(trips(spark, data_dir))
+    return FC.predict_trip_duration(trips(spark, data_dir))
 
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.operators.bikes import bike_relocations as f
-    return f(trips(spark, data_dir))
+    return B.bike_relocations(trips(spark, data_dir))
 
 
 def nearby_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.operators.spatial import nearby_stations as f
-    return f(_dimension(spark, data_dir), 250.0)
+    return SP.nearby_stations(_dimension(spark, data_dir), 250.0)
 
 
 # --- streams ------------------------------------------------------------------------------
@@ -431,24 +421,24 @@ def _stream_of(data_dir: str, name: str) -> tuple[str, str]:
 
 
 def stream_raw_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.streaming.jobs import stream_raw_records_load as f
     wh = fresh_warehouse(spark, "stream_raw_records_load")
-    return f(wh, read_input(spark, data_dir, "raw_sources"), *_stream_of(data_dir, "raw_records"), RULE_YEAR)
+    return ST.stream_raw_records_load(wh, read_input(spark, data_dir, "raw_sources"),
+                                      *_stream_of(data_dir, "raw_records"), RULE_YEAR)
 
 
 def stream_daily_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.streaming.jobs import stream_daily_station_counts as f
-    return f(fresh_warehouse(spark, "stream_daily_station_counts"), *_stream_of(data_dir, "trip_history"))
+    wh = fresh_warehouse(spark, "stream_daily_station_counts")
+    return ST.stream_daily_station_counts(wh, *_stream_of(data_dir, "trip_history"))
 
 
 def stream_hourly_activity_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.streaming.jobs import stream_hourly_activity_watermarked as f
-    return f(fresh_warehouse(spark, "stream_hourly_activity_watermarked"), *_stream_of(data_dir, "trip_history"))
+    wh = fresh_warehouse(spark, "stream_hourly_activity_watermarked")
+    return ST.stream_hourly_activity_watermarked(wh, *_stream_of(data_dir, "trip_history"))
 
 
 def stream_drop_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pedalflow.streaming.jobs import stream_drop_files_ingest as f
-    return f(fresh_warehouse(spark, "stream_drop_files_ingest"), *_stream_of(data_dir, "drop_files"), RULE_YEAR)
+    wh = fresh_warehouse(spark, "stream_drop_files_ingest")
+    return ST.stream_drop_files_ingest(wh, *_stream_of(data_dir, "drop_files"), RULE_YEAR)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
