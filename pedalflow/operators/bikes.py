@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """Consecutive trips of a bike where the next start differs from the previous end.
 
-    Trips are ordered per bike within monthly buckets, so a bike with a huge
+    Trips are ordered per bike within daily buckets, so a bike with a huge
     share of all trips is still sorted by many tasks. The first trip of a
     bucket is paired with the last trip of the bike's previous non-empty
-    bucket, found on the per-(bike, month) table of last trips.
+    bucket, found on the per-(bike, day) table of last trips.
     """
     keys = ["bikeid", "starttime", "stoptime", "start_station_id", "end_station_id"]
     cond = None
     for k in keys:
         cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
     t = (trips.where(cond).select(*keys).distinct()
-         .withColumn("bucket", F.trunc(F.to_date("starttime"), "MM")))
+         .withColumn("bucket", F.to_date("starttime")))
     order = ["starttime", "stoptime", "start_station_id", "end_station_id"]
     w = Window.partitionBy("bikeid", "bucket").orderBy(*order)
     prev = F.lag(F.struct(F.col("stoptime").alias("left_at"), F.col("end_station_id").alias("from_station_id"))).over(w)

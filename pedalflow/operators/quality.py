@@ -158,8 +158,24 @@ def undo_repeated_appends(trips: DataFrame) -> DataFrame:
     g = sizes.groupBy("source").agg(gcd_of(F.collect_list("copies")).alias("g"))
     kept = groups.join(g.withColumnRenamed("source", "_s"), groups["source"].eqNullSafe(F.col("_s"))).drop("_s")
     kept = kept.withColumn("keep", (F.col("copies") / F.col("g")).cast("bigint"))
-    return kept.select(*STAGED_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("keep").cast("int"))).alias("_x")) \
-        .drop("_x")
+    return expand_copies(kept, "keep", STAGED_COLUMNS)
+
+
+def expand_copies(df: DataFrame, count_col: str, columns: list[str], chunk: int = 100_000) -> DataFrame:
+    """Emit each row ``count_col`` times, generating large counts in chunks on many tasks.
+
+    A row kept a billion times would otherwise be generated by one task;
+    here it first becomes one row per chunk of at most ``chunk`` copies, the
+    chunk rows are spread over the cluster, and each is expanded there.
+    """
+    n = F.col(count_col)
+    chunks = (df.select(*columns, n.alias("_n"),
+                        F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                             F.floor((n - 1) / chunk).cast("bigint"))).alias("_chunk"))
+              .withColumn("_size", F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk)))
+    spread_chunks = chunks.repartition(F.xxhash64(*columns, "_chunk"))
+    return (spread_chunks.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_size").cast("int"))).alias("_x"))
+            .drop("_x"))
 
 
 # Reference SQL (DuckDB dialect) for the reports above, over views named

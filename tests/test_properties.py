@@ -31,3 +31,10 @@ def test_fact_counts_every_dated_departure(spark, data_root):
     fact = G.daily_station_trips(t)
     total = fact.agg(F.sum("trips_started")).first()[0]
     assert total == t.where(F.col("starttime").isNotNull() & F.col("start_station_id").isNotNull()).count()
+
+
+def test_expand_copies_in_chunks(spark):
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 250)], "k string, n bigint")
+    out = Q.expand_copies(df, "n", ["k"], chunk=3)
+    got = {r[0]: r[1] for r in out.groupBy("k").count().collect()}
+    assert got == {"a": 7, "b": 1, "c": 250}
