@@ -219,3 +219,117 @@ CLEAN_NULL_TOKENS_SQL = _CLEANING["clean_null_tokens"]
 CLEAN_STATION_IDS_SQL = _CLEANING["clean_station_ids"]
 CLEAN_INTEGERS_SQL = _CLEANING["clean_integers"]
 STATION_IDS_AS_TEXT_SQL = _CLEANING["station_ids_as_text"]
+
+
+def _timestamp_sql(c: str, us_dates: bool = False) -> str:
+    from pedalflow.functions.timestamps import ISO_PATTERN, US_PATTERN
+    from pedalflow.sources.raw import strip_sql
+    s = f"translate({strip_sql(c)}, 'TZ', ' ')"
+
+    def part(i: int) -> str:
+        return f"regexp_extract({s}, '{ISO_PATTERN}', {i})"
+
+    date = f"replace({part(1)}, '-', '')"
+    time = f"replace(regexp_replace({part(2)}, '[.,]\\d+$', ''), ':', '')"
+    off = f"translate({part(3)}, ' :+-', '')"
+
+    def digits(text: str, start: int, n: int, default: str = "NULL") -> str:
+        return (f"coalesce(CASE WHEN length(substr({text}, {start}, {n})) = {n} "
+                f"THEN TRY_CAST(substr({text}, {start}, {n}) AS INTEGER) END, {default})")
+
+    y, mo, d = digits(date, 1, 4), digits(date, 5, 2), digits(date, 7, 2)
+    h, mi, sec = digits(time, 1, 2, "0"), digits(time, 3, 2, "0"), digits(time, 5, 2, "0")
+    om = f"({digits(off, 1, 2, '0')} * 60 + {digits(off, 3, 2, '0')})"
+    iso = (f"CASE WHEN regexp_full_match({s}, '{ISO_PATTERN}') AND {y} >= 1 AND {h} <= 23 AND {mi} <= 59 "
+           f"AND {sec} <= 59 AND {om} < 1440 THEN try(make_timestamp({y}, {mo}, {d}, {h}, {mi}, {sec})) END")
+    if not us_dates:
+        return iso
+    u = strip_sql(c)
+
+    def g(i: int) -> str:
+        return f"regexp_extract({u}, '{US_PATTERN}', {i})"
+
+    uy, um, ud, uh, umi = (f"TRY_CAST({g(i)} AS INTEGER)" for i in (3, 1, 2, 4, 5))
+    usec = f"coalesce(TRY_CAST(nullif({g(6)}, '') AS INTEGER), 0)"
+    us = (f"CASE WHEN {uy} >= 1 AND {uh} <= 23 AND {umi} <= 59 AND {usec} <= 59 "
+          f"THEN try(make_timestamp({uy}, {um}, {ud}, {uh}, {umi}, {usec})) END")
+    return f"CASE WHEN regexp_full_match({u}, '{US_PATTERN}') THEN {us} ELSE {iso} END"
+
+
+def _user_type_sql(c: str) -> str:
+    from pedalflow.schema import CUSTOMER_SPELLINGS, SUBSCRIBER_SPELLINGS
+    s = _null_tokens_sql(c)
+    low = f"lower({s})"
+    title = (f"array_to_string(list_transform(range(1, length({low}) + 1), lambda i: CASE WHEN i = 1 "
+             f"OR NOT regexp_matches(substr({low}, i - 1, 1), '\\p{{L}}') THEN upper(substr({low}, i, 1)) "
+             f"ELSE substr({low}, i, 1) END), '')")
+    sub = ", ".join(f"'{x}'" for x in SUBSCRIBER_SPELLINGS)
+    cus = ", ".join(f"'{x}'" for x in CUSTOMER_SPELLINGS)
+    return (f"CASE WHEN {s} IS NULL THEN NULL WHEN {low} IN ({sub}) THEN 'Subscriber' "
+            f"WHEN {low} IN ({cus}) THEN 'Customer' ELSE {title} END")
+
+
+def _typed_sql() -> str:
+    """Typed records with violations, over the conforming SQL (year of today's date)."""
+    from pedalflow.schema import INT_MAX, INT_MIN
+    from pedalflow.sources.raw import CONFORM_RAW_RECORDS_SQL
+    cols, fails = [], []
+    dur = _null_tokens_sql("tripduration")
+    dur_v = f"CASE WHEN regexp_full_match({dur}, '[+-]?[0-9]+') THEN TRY_CAST({dur} AS BIGINT) END"
+    cols.append(f"{dur_v} AS tripduration")
+    fails.append(f"CASE WHEN {dur} IS NOT NULL AND {dur_v} IS NULL THEN 'tripduration:type' END")
+    cols += [f"{_timestamp_sql('starttime')} AS starttime", f"{_timestamp_sql('stoptime')} AS stoptime"]
+    for c, lo, hi, typ in (("start_station_id", INT_MIN, INT_MAX, "INTEGER"), ("end_station_id", INT_MIN, INT_MAX, "INTEGER"),
+                           ("bikeid", None, None, "BIGINT"), ("birth_year", INT_MIN, INT_MAX, "INTEGER"),
+                           ("gender", INT_MIN, INT_MAX, "INTEGER")):
+        v, bad = _integer_sql(c, lo, hi)
+        cols.append(f"CAST({v} AS {typ}) AS {c}")
+        fails.append(f"CASE WHEN {bad} THEN '{c}:type' END")
+    for c in _COORDS:
+        t = _null_tokens_sql(c)
+        v = _number_sql(t)
+        cols.append(f"{v} AS {c}")
+        fails.append(f"CASE WHEN {t} IS NOT NULL AND {v} IS NULL THEN '{c}:type' END")
+    for c in _NAMES:
+        cols.append(f"{_null_tokens_sql(c)} AS {c}")
+    cols.append(f"{_user_type_sql('usertype')} AS usertype")
+    rules = [
+        ("duration_nonneg", "tripduration < 0"),
+        ("start_station_positive", "start_station_id <= 0"), ("end_station_positive", "end_station_id <= 0"),
+        ("start_lat_range", "NOT (start_station_latitude BETWEEN -90 AND 90)"),
+        ("end_lat_range", "NOT (end_station_latitude BETWEEN -90 AND 90)"),
+        ("start_lon_range", "NOT (start_station_longitude BETWEEN -180 AND 180)"),
+        ("end_lon_range", "NOT (end_station_longitude BETWEEN -180 AND 180)"),
+        ("birth_year_range", "NOT (birth_year BETWEEN 1900 AND year(current_date))"),
+        ("gender_code", "gender NOT IN (0, 1, 2)"),
+    ]
+    rule_list = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN '{name}' END" for name, cond in rules)
+    order = ", ".join(TRIP_COLUMNS)
+    return (f"WITH c AS ({CONFORM_RAW_RECORDS_SQL}),\n"
+            f"t AS (SELECT source_id, line_no, {', '.join(cols)}, [{', '.join(fails)}] AS fails FROM c)\n"
+            f"SELECT source_id, line_no, {order}, list_sort(list_distinct(list_filter(fails || [{rule_list}], "
+            f"lambda x: x IS NOT NULL))) AS violations FROM t")
+
+
+def _more_cleaning_sql() -> dict[str, str]:
+    from pedalflow.sources.raw import CONFORM_RAW_RECORDS_SQL
+    base = f"WITH c AS ({CONFORM_RAW_RECORDS_SQL})\n"
+    return {
+        "clean_timestamps": base + f"SELECT source_id, line_no, {_timestamp_sql('starttime')} AS starttime, "
+                                   f"{_timestamp_sql('stoptime')} AS stoptime FROM c",
+        "clean_timestamps_us_dates": base + f"SELECT source_id, line_no, {_timestamp_sql('starttime', True)} AS "
+                                            f"starttime, {_timestamp_sql('stoptime', True)} AS stoptime FROM c",
+        "clean_user_types": base + f"SELECT source_id, line_no, {_user_type_sql('usertype')} AS usertype FROM c",
+    }
+
+
+_MORE = _more_cleaning_sql()
+CLEAN_TIMESTAMPS_SQL = _MORE["clean_timestamps"]
+CLEAN_TIMESTAMPS_US_DATES_SQL = _MORE["clean_timestamps_us_dates"]
+CLEAN_USER_TYPES_SQL = _MORE["clean_user_types"]
+NORMALIZE_TRIPS_SQL = _typed_sql()
+CHECK_TRIP_RULES_SQL = f"""
+SELECT source_id, line_no, rule FROM (
+  SELECT source_id, line_no, unnest(violations) AS rule FROM ({NORMALIZE_TRIPS_SQL}) n) r
+WHERE rule NOT LIKE '%:type'
+"""

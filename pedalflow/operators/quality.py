@@ -246,3 +246,53 @@ def source_freshness(raw_sources: DataFrame, conformed: DataFrame) -> DataFrame:
             .select(F.col("label").alias("source"), F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                     "first_start", "last_start", "landed_at",
                     F.datediff(F.to_date("landed_at"), F.to_date("last_start")).alias("lag_days")))
+
+
+def _raw_report_sql() -> dict[str, str]:
+    from pedalflow.operators.gold import DAILY_STATION_TRIPS_SQL, UPSERT_STATIONS_SQL
+    from pedalflow.operators.normalize import _null_tokens_sql, _number_sql, _timestamp_sql
+    from pedalflow.sources.raw import CONFORM_RAW_RECORDS_SQL
+    base = f"WITH c AS ({CONFORM_RAW_RECORDS_SQL})\n"
+    prepared = "translate(" + strip_sql("raw") + ", 'TZ', ' ')"
+    bad = (base + f"""SELECT source_id, column_name, count(*) AS bad_values, count(DISTINCT raw) AS distinct_bad
+FROM (SELECT source_id, 'starttime' AS column_name, starttime AS raw FROM c
+      UNION ALL SELECT source_id, 'stoptime', stoptime FROM c) v
+WHERE {prepared} <> '' AND ({_timestamp_sql('raw')}) IS NULL
+GROUP BY 1, 2""")
+    coverage = (base + f"""SELECT source_id, count(*) AS records,
+       count(*) FILTER (WHERE year({_timestamp_sql('starttime')}) = 2025) AS in_year
+FROM c GROUP BY 1""")
+    value = _number_sql(_null_tokens_sql("raw"))
+    merges = (base + f"""SELECT station_id, list_sort(list(v)) AS raw_values, CAST(sum(n) AS BIGINT) AS records FROM (
+  SELECT CAST(trunc(v) AS BIGINT) AS station_id, v + 0.0 AS v, count(*) AS n FROM (
+    SELECT {value} AS v FROM (SELECT start_station_id AS raw FROM c UNION ALL SELECT end_station_id FROM c) r) x
+  WHERE v IS NOT NULL AND NOT isnan(v) AND NOT isinf(v) AND TRY_CAST(trunc(v) AS BIGINT) IS NOT NULL
+  GROUP BY 1, 2) g
+GROUP BY 1 HAVING count(*) >= 2""")
+    freshness = (base + f"""SELECT CASE WHEN s.member IS NULL THEN s.path ELSE s.path || '::' || s.member END AS source,
+       coalesce(p.records, 0) AS records, p.first_start, p.last_start, s.landed_at,
+       CAST(date_diff('day', CAST(p.last_start AS DATE), CAST(s.landed_at AS DATE)) AS INTEGER) AS lag_days
+FROM raw_sources s LEFT JOIN (
+  SELECT source_id, count(*) AS records, min(ts) AS first_start, max(ts) AS last_start
+  FROM (SELECT source_id, {_timestamp_sql('starttime')} AS ts FROM c) t GROUP BY 1) p USING (source_id)""")
+    keys = f"""WITH d AS ({UPSERT_STATIONS_SQL}), f AS ({DAILY_STATION_TRIPS_SQL})
+SELECT 'dim_station' AS table_name, 'null_key' AS problem, '' AS key_text FROM d WHERE station_id IS NULL
+UNION ALL SELECT 'dim_station', 'duplicate_key', CAST(station_id AS VARCHAR) FROM d
+  WHERE station_id IS NOT NULL GROUP BY station_id HAVING count(*) > 1
+UNION ALL SELECT 'fact_daily_station_trips', 'null_key',
+  coalesce(CAST(trip_date AS VARCHAR), '') || '|' || coalesce(CAST(station_id AS VARCHAR), '')
+  FROM f WHERE trip_date IS NULL OR station_id IS NULL
+UNION ALL SELECT 'fact_daily_station_trips', 'duplicate_key', CAST(trip_date AS VARCHAR) || '|' || CAST(station_id AS VARCHAR)
+  FROM f WHERE trip_date IS NOT NULL AND station_id IS NOT NULL GROUP BY trip_date, station_id HAVING count(*) > 1
+UNION ALL SELECT DISTINCT 'fact_daily_station_trips', 'missing_station', CAST(station_id AS VARCHAR) FROM f
+  WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT station_id FROM d WHERE station_id IS NOT NULL)"""
+    return {"bad_timestamp_report": bad, "source_year_coverage": coverage, "station_id_merges": merges,
+            "source_freshness": freshness, "gold_key_check": keys}
+
+
+_RAW_REPORTS = _raw_report_sql()
+BAD_TIMESTAMP_REPORT_SQL = _RAW_REPORTS["bad_timestamp_report"]
+SOURCE_YEAR_COVERAGE_SQL = _RAW_REPORTS["source_year_coverage"]
+STATION_ID_MERGES_SQL = _RAW_REPORTS["station_id_merges"]
+SOURCE_FRESHNESS_SQL = _RAW_REPORTS["source_freshness"]
+GOLD_KEY_CHECK_SQL = _RAW_REPORTS["gold_key_check"]
