@@ -78,21 +78,32 @@ def _features(trips: DataFrame) -> DataFrame:
     return trips.withColumn("_d", d).withColumn("start_hour", F.hour("starttime"))
 
 
-def _score(rows: DataFrame, train: DataFrame, chain: list[int], min_support: int) -> DataFrame:
-    """``rows`` with ``_pred``: the median training duration of the first level of
-    ``chain`` with enough support, else the overall training median."""
-    pred = F.lit(None).cast("double")
-    for i in chain:
-        keys = _LEVELS[i]
-        med = (train.groupBy(*[F.col(k).alias(f"_k{i}_{k}") for k in keys])
-               .agg(F.percentile_approx("_d", 0.5, 1000).alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_c{i}"))
-               .where(F.col(f"_c{i}") >= min_support).drop(f"_c{i}"))
+def _level_medians(train: DataFrame, min_support: int) -> list[DataFrame]:
+    """One table per feature level: median training duration per group with enough support."""
+    out = []
+    for i, keys in enumerate(_LEVELS):
+        out.append(train.groupBy(*[F.col(k).alias(f"_k{i}_{k}") for k in keys])
+                   .agg(F.percentile_approx("_d", 0.5, 1000).alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_c{i}"))
+                   .where(F.col(f"_c{i}") >= min_support).drop(f"_c{i}"))
+    return out
+
+
+def _attach(rows: DataFrame, medians: list[DataFrame], levels: list[int] | None = None) -> DataFrame:
+    """``rows`` with one median column per level (NULL where its group is too small)."""
+    for i in range(len(medians)) if levels is None else levels:
+        med, keys = medians[i], _LEVELS[i]
         cond = [F.col(k).eqNullSafe(F.col(f"_k{i}_{k}")) for k in keys]
         rows = rows.join(med, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
-        pred = F.coalesce(pred, F.col(f"_m{i}").cast("double"))
+    return rows
+
+
+def _chain(chain: list[int], overall: float):
+    return F.coalesce(*[F.col(f"_m{i}").cast("double") for i in chain], F.lit(overall))
+
+
+def _overall(train: DataFrame) -> float:
     # One number: the overall median of the training durations.
-    overall = train.agg(F.percentile_approx("_d", 0.5, 10000)).first()[0]
-    return rows.withColumn("_pred", F.coalesce(pred, F.lit(float(overall or 600))))
+    return float(train.agg(F.percentile_approx("_d", 0.5, 10000)).first()[0] or 600)
 
 
 def predict_trip_duration(trips: DataFrame, test_start: dt.datetime = dt.datetime(2025, 12, 1),
@@ -104,9 +115,11 @@ def predict_trip_duration(trips: DataFrame, test_start: dt.datetime = dt.datetim
     backing off to coarser groups and finally to the overall median; medians
     minimize absolute error in log space. Which back-off chain to use is
     chosen on a validation window, the last ``validation_days`` before
-    ``test_start``, fitted on the trips before it; the chosen chain is then
-    refitted on all training trips. Training rows are trips before
-    ``test_start`` with derived durations from 60 seconds to one day.
+    ``test_start``, fitted on the trips before it: each level's medians are
+    computed once, and every candidate chain is scored in one aggregation.
+    The chosen chain is then applied with medians of all training trips.
+    Training rows are trips before ``test_start`` with derived durations from
+    60 seconds to one day.
     """
     base = _features(trips)
     labelled = base.where(F.col("_d").between(60, 86400))
@@ -115,13 +128,13 @@ def predict_trip_duration(trips: DataFrame, test_start: dt.datetime = dt.datetim
     fit = train.where(F.col("starttime") < ntz(cut))
     valid = train.where(F.col("starttime") >= ntz(cut)) \
         .where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
-    errors = []
-    for chain in _CHAINS:
-        scored = _score(valid, fit, chain, min_support)
-        # One number per candidate chain.
-        err = scored.agg(F.avg(F.abs(F.log("_pred") - F.log("_d")))).first()[0]
-        errors.append((float("inf") if err is None else err, len(chain), chain))
-    best = min(errors, key=lambda e: (e[0], e[1]))[2]
+    scored = _attach(valid, _level_medians(fit, min_support))
+    fit_overall = _overall(fit)
+    errs = scored.agg(*[F.avg(F.abs(F.log(_chain(c, fit_overall)) - F.log("_d"))).alias(f"e{j}")
+                        for j, c in enumerate(_CHAINS)]).first()
+    # One validation error per candidate chain; ties go to the simpler chain.
+    ranked = [(float("inf") if errs[j] is None else errs[j], len(c), j) for j, c in enumerate(_CHAINS)]
+    best = _CHAINS[min(ranked)[2]]
     test = (base.where((F.col("starttime") >= ntz(test_start)) & (F.col("starttime") < ntz(test_end))
                        & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
                        & F.col("ride_id").isNotNull())
@@ -129,4 +142,5 @@ def predict_trip_duration(trips: DataFrame, test_start: dt.datetime = dt.datetim
             .agg(F.min(F.struct("starttime", "start_station_id", "end_station_id", "usertype",
                                 "rideable_type", "start_hour")).alias("f"))
             .select("ride_id", "f.*"))
-    return _score(test, train, best, min_support).select("ride_id", F.col("_pred").alias("predicted_sec"))
+    out = _attach(test, _level_medians(train, min_support), sorted(set(best)))
+    return out.select("ride_id", _chain(best, _overall(train)).alias("predicted_sec"))
