@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions.durations import derived_duration
 from pedalflow.functions.wallclock import ntz
 from pedalflow.operators.gold import daily_departures
+from pedalflow.storage import checkpoint_root
 
 
 def _poisson_median(lam):
@@ -35,7 +36,10 @@ def forecast_station_demand(trips: DataFrame, horizon_start: dt.date = dt.date(2
     minimized by the median, the forecast is the median of a Poisson count
     with that rate. Only departures before the horizon are used.
     """
-    daily = daily_departures(trips).where(F.col("trip_date") < F.lit(horizon_start))
+    checkpoint_root(trips.sparkSession)
+    # One row per station and day, used three times below: written once to
+    # the checkpoint folder so trips are scanned once.
+    daily = daily_departures(trips).where(F.col("trip_date") < F.lit(horizon_start)).checkpoint()
     year_start = dt.date(horizon_start.year, 1, 1)
     top = (daily.where(F.col("trip_date") >= F.lit(year_start))
            .groupBy("station_id").agg(F.sum("trips_started").alias("total"))
