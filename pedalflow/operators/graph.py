@@ -68,7 +68,7 @@ def station_flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-1
     spark = trips.sparkSession
     checkpoint_root(spark)
     w = (_linked(trips).groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
-         .agg(F.count(F.lit(1)).alias("w")))
+         .agg(F.count(F.lit(1)).alias("w"))).checkpoint()
     out = w.groupBy("src").agg(F.sum("w").alias("w_out"))
     p = w.join(out, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
     nodes = (w.select(F.explode(F.array("src", "dst")).alias("id")).distinct()).checkpoint()

@@ -11,6 +11,7 @@ from pedalflow.functions.numbers import as_double, truncated
 from pedalflow.functions.text import null_tokens
 from pedalflow.schema import HEADER_ALIASES, LEGACY_HEADERS, MODERN_HEADERS, STAGED_COLUMNS, TRIP_COLUMNS
 from pedalflow.sources.raw import strip_sql, with_skip_flags
+from pedalflow.storage import checkpoint_root
 
 
 def source_status(raw_sources: DataFrame, typed: DataFrame) -> DataFrame:
@@ -153,7 +154,10 @@ def undo_repeated_appends(trips: DataFrame) -> DataFrame:
     over the distinct group sizes of a source, a list bounded by the number
     of distinct sizes, never by the number of rows.
     """
-    groups = trips.groupBy(*STAGED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    checkpoint_root(trips.sparkSession)
+    # The group counts are used twice; writing them once to the checkpoint
+    # folder costs one scan and one shuffle instead of two of each.
+    groups = trips.groupBy(*STAGED_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).checkpoint()
     sizes = groups.groupBy("source", "copies").agg(F.lit(1).alias("_one"))
     g = sizes.groupBy("source").agg(gcd_of(F.collect_list("copies")).alias("g"))
     kept = groups.join(g.withColumnRenamed("source", "_s"), groups["source"].eqNullSafe(F.col("_s"))).drop("_s")
