@@ -28,9 +28,12 @@ def station_networks(trips: DataFrame, rounds_per_checkpoint: int = 8, max_round
     """
     spark = trips.sparkSession
     checkpoint_root(spark)
+    # Trips are scanned once, down to their distinct (start, end) pairs, a
+    # table bounded by the square of the station count.
+    pairs = trips.select("start_station_id", "end_station_id").distinct().checkpoint()
     ends = F.array("start_station_id", "end_station_id")
-    nodes = (trips.select(F.explode(ends).alias("id")).where(F.col("id").isNotNull()).distinct())
-    e = _linked(trips).where(F.col("start_station_id") != F.col("end_station_id"))
+    nodes = (pairs.select(F.explode(ends).alias("id")).where(F.col("id").isNotNull()).distinct())
+    e = _linked(pairs).where(F.col("start_station_id") != F.col("end_station_id"))
     edges = e.select(F.least("start_station_id", "end_station_id").alias("a"),
                      F.greatest("start_station_id", "end_station_id").alias("b")).distinct()
     adj = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
