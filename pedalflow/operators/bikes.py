@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalflow.storage import checkpoint_root
+
 
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """Consecutive trips of a bike where the next start differs from the previous end.
@@ -18,8 +20,10 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     cond = None
     for k in keys:
         cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
+    checkpoint_root(trips.sparkSession)
+    # The distinct trips feed two branches below; they are written once.
     t = (trips.where(cond).select(*keys).distinct()
-         .withColumn("bucket", F.to_date("starttime")))
+         .withColumn("bucket", F.to_date("starttime"))).checkpoint()
     order = ["starttime", "stoptime", "start_station_id", "end_station_id"]
     w = Window.partitionBy("bikeid", "bucket").orderBy(*order)
     prev = F.lag(F.struct(F.col("stoptime").alias("left_at"), F.col("end_station_id").alias("from_station_id"))).over(w)
