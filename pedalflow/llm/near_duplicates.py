@@ -7,10 +7,11 @@
    first COORDINATES - MATCHES + 1, in any order fixed for all. Ordered from
    rare to common, these prefixes leave out what many texts share, and a class
    with fewer than MATCHES shared values has no partner at all.
-3. The classes of a posting list are compared with its hub, the class that
-   shares most values. This links a group of near copies without comparing all
-   its pairs. Only classes not linked to the hub's component are then compared
-   with the other classes of the list, in blocks of bounded size.
+3. Each posting list has a hub, the class that shares most values. Every class
+   is compared with the foremost hub of its lists. This links a group of near
+   copies without comparing all its pairs. Only classes outside a hub's
+   component are then compared with the other classes of its lists, in blocks
+   of bounded size.
 4. Every link is confirmed on the full shingle sets; connected classes make a
    component.
 
@@ -39,6 +40,9 @@ MATCHES = 36
 #: Shingles in one block of the block-by-block comparison.
 BLOCK_SHINGLES = 200_000
 
+#: Size of the bit map that tells tasks which classes need their sets; where it errs, a set is made in vain.
+MAP_BITS = 1 << 23
+
 _seeds = W.mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
 _FACTORS, _SHIFTS = _seeds[:COORDINATES] | np.uint64(1), _seeds[COORDINATES:]
 
@@ -72,16 +76,37 @@ def _signed(size: int):
     return run
 
 
-def _sets(size: int):
+def _places(classes: np.ndarray) -> np.ndarray:
+    return (W.mix(classes.view(np.uint64)) & np.uint64(MAP_BITS - 1)).astype(np.int64)
+
+
+def _sets(size: int, wanted: np.ndarray):
+    """Sets of the documents whose place in the bit map is set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = _places(batch.column("doc_id").cast(pa.int64()).to_numpy())
+            batch = batch.filter(pa.array(((wanted[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)))
             for part in W.slices(batch, "text"):
                 shingles, ends = shingle_sets(part.column("text"), size)
                 lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("class").cast(pa.int64()), lists], ["class", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), lists], ["class", "shingles"])
     return run
 
 
+def _class_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """The shingle sets of all classes in `pairs`: rows (class, shingles)."""
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_places(batch.column("class").to_numpy())))], ["place"])
+
+    classes = pairs.select("class").union(pairs.select("hub"))
+    places = classes.mapInArrow(mapped, "place long").distinct().toArrow()["place"].to_numpy()
+    bits = np.zeros(MAP_BITS, bool)
+    bits[places] = True
+    wanted = np.packbits(bits, bitorder="little")
+    return saved(docs.select("doc_id", "text").mapInArrow(_sets(size, wanted), "class long, shingles array<long>"), "shingle-sets")
+
+
 def _postings(classes: DataFrame) -> DataFrame:
     """Each class under the rare values of its signature: rows (value, class, shared)."""
     value = F.expr("shiftleft(cast(pos as bigint), 32) | (cast(col as bigint) & 4294967295)")
@@ -167,8 +192,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     kept (whether it is the document's own). Words are split at ASCII white
     space with A-Z in lower case. A text with fewer than `size` words is one
     shingle; one without words (null, empty, blank) has none and links with
-    nothing. Repeated rows are copies of each other; when a doc_id repeats, all
-    its rows are kept or not alike. An empty table gives no rows.
+    nothing. Rows that share a doc_id are one document, which links with all
+    that any of them does. An empty table gives no rows.
     """
     signed = saved(docs.select("doc_id", "text").mapInArrow(
         _signed(size), "doc_id long, n_shingles long, key1 long, key2 long, signature array<int>"), "signatures")
@@ -176,12 +201,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = saved(signed.where("n_shingles > 0").groupBy(*key)
                     .agg(F.min("doc_id").alias("class"), F.min_by("signature", "doc_id").alias("signature")), "classes")
     postings = saved(_postings(classes), "postings")
-    hubs = postings.groupBy("value").agg(F.max_by("class", F.struct("shared", -F.col("class"))).alias("hub"))
-    pairs = saved(postings.join(hubs, "value").where("class != hub").select("class", "hub").distinct(), "pairs")
-    wanted = pairs.select("class").union(pairs.select("hub")).distinct()
-    texts = docs.select(F.col("doc_id").alias("class"), "text").join(wanted, "class", "left_semi")
-    sets = saved(texts.mapInArrow(_sets(size), "class long, shingles array<long>").dropDuplicates(["class"]), "shingle-sets")
-    both = (pairs.join(sets, "class")
+    hubs = postings.groupBy("value").agg(F.max(F.struct("shared", -F.col("class"))).alias("top"))
+    pairs = saved(postings.join(hubs, "value").select("class", (-F.col("top.col2")).alias("hub"), F.col("top.shared").alias("hub_shared"))
+                  .where("class != hub").distinct(), "pairs")
+    sets = _class_sets(docs, pairs, size)
+    foremost = pairs.groupBy("class").agg(F.max_by("hub", F.struct("hub_shared", -F.col("hub"))).alias("hub"))
+    both = (foremost.join(sets, "class")
             .join(sets.select(F.col("class").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub"))
     links = saved(both.mapInArrow(_compared(percent), "class long, hub long, linked boolean")
                   .where("linked").select(F.col("class").alias("a"), F.col("hub").alias("b")), "links")
