@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 
 def seconds_between(start: Column, stop: Column) -> Column:
-    """Whole seconds from start to stop, wall-clock, as a bigint."""
-    return F.timestamp_diff("SECOND", start, stop)
+    """Whole seconds from start to stop, wall-clock, as a bigint.
+
+    Computed from the fields of both times, so no session time zone or
+    daylight-saving shift applies.
+    """
+    def of_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
+
+    return (F.date_diff(stop, start).cast("bigint") * 86400 + of_day(stop) - of_day(start)).cast("bigint")
 
 
 def derived_duration(duration: Column, start: Column, stop: Column) -> Column:

@@ -35,8 +35,8 @@ def as_double(clean: Column) -> Column:
 
 def truncated(d: Column) -> Column:
     """A finite double truncated toward zero as a bigint; NULL for NaN, infinities and overflow."""
-    finite = ~F.isnan(d) & (F.abs(d) != F.lit(_INF))
-    return F.when(finite, d.try_cast("bigint"))
+    fits = (d >= F.lit(-(2.0 ** 63))) & (d < F.lit(2.0 ** 63))
+    return F.when(fits, d.try_cast("bigint"))
 
 
 def with_integers(df: DataFrame, specs: list[tuple[str, str, str, int | None, int | None]]) -> DataFrame:
@@ -79,15 +79,3 @@ def with_integer(df: DataFrame, raw: str, out: str, fatal: str,
 def strict_bigint(clean: Column) -> Column:
     """A cleaned text as a bigint when it is an optional sign and ASCII digits."""
     return F.when(clean.rlike(r"^[+-]?[0-9]+$"), clean.try_cast("bigint"))
-
-
-def integer_field(raw: Column, lo: int | None = INT_MIN, hi: int | None = INT_MAX) -> tuple[Column, Column]:
-    """(value, fatal) as single expressions, for one-off use on small inputs."""
-    d = as_double(null_tokens(raw))
-    t = truncated(d)
-    finite = ~F.isnan(d) & (F.abs(d) != F.lit(_INF))
-    bad = (F.abs(d) == F.lit(_INF)) | (finite & t.isNull())
-    if lo is not None:
-        bad = bad | (t < F.lit(lo)) | (t > F.lit(hi))
-    bad = F.coalesce(bad, F.lit(False))
-    return F.when(~bad, t), bad

@@ -25,10 +25,6 @@ def null_tokens(c: Column) -> Column:
     return F.when(~s.isin(*NULL_TOKENS), s)
 
 
-def null_tokens_of_stripped(s: Column) -> Column:
-    """``null_tokens`` of a text that is already trimmed."""
-    return F.when(~s.isin(*NULL_TOKENS), s)
-
 
 def title_case(c: Column) -> Column:
     """Upper-case a letter at the start or after a non-letter, lower-case the rest."""

@@ -92,18 +92,3 @@ def with_timestamps(df: DataFrame, specs: list[tuple[str, str]], us_dates: bool
 def with_timestamp(df: DataFrame, raw: str, out: str, us_dates: bool = False) -> DataFrame:
     """Add ``out``: the raw text column ``raw`` parsed into a timestamp_ntz, or NULL."""
     return with_timestamps(df, [(raw, out)], us_dates)
-
-
-def parse_iso(raw: Column) -> Column:
-    """Single-expression form of the ISO rule, for small inputs and tests."""
-    s = iso_prepared(raw)
-    date = F.regexp_replace(F.regexp_extract(s, ISO_PATTERN, 1), "-", "")
-    time = F.regexp_replace(F.regexp_replace(F.regexp_extract(s, ISO_PATTERN, 2), r"[.,]\d+$", ""), ":", "")
-    off = F.regexp_replace(F.regexp_extract(s, ISO_PATTERN, 3), "[ :+-]", "")
-    y, mo, d = _digits(date, 1, 4), _digits(date, 5, 2), _digits(date, 7, 2)
-    h = F.coalesce(_digits(time, 1, 2), F.lit(0))
-    mi = F.coalesce(_digits(time, 3, 2), F.lit(0))
-    sec = F.coalesce(_digits(time, 5, 2), F.lit(0))
-    om = F.coalesce(_digits(off, 1, 2), F.lit(0)) * 60 + F.coalesce(_digits(off, 3, 2), F.lit(0))
-    valid = s.rlike(ISO_PATTERN) & (y >= 1) & (h <= 23) & (mi <= 59) & (sec <= 59) & (om < 1440)
-    return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, h, mi, sec))

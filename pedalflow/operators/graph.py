@@ -18,7 +18,7 @@ def _linked(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
 
 
-def station_networks(trips: DataFrame, rounds_per_checkpoint: int = 8, max_rounds: int = 400) -> DataFrame:
+def station_networks(trips: DataFrame, rounds_per_checkpoint: int = 8) -> DataFrame:
     """Connected components of stations linked by trips, labelled by their smallest id.
 
     Min-label propagation: each round a station takes the smallest label
@@ -40,8 +40,8 @@ def station_networks(trips: DataFrame, rounds_per_checkpoint: int = 8, max_round
            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
            .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst")))).checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    done = 0
-    while done < max_rounds:
+    changed = 1
+    while changed:
         prev = labels
         for _ in range(rounds_per_checkpoint):
             labels = (adj.join(labels.withColumnRenamed("id", "dst"), "dst")
@@ -50,11 +50,8 @@ def station_networks(trips: DataFrame, rounds_per_checkpoint: int = 8, max_round
         hop = labels.select(F.col("id").alias("l2"), F.col("label").alias("ll"))
         labels = (labels.join(hop, labels["label"] == hop["l2"], "left")
                   .select("id", F.least("label", F.coalesce("ll", "label")).alias("label"))).checkpoint()
-        done += rounds_per_checkpoint
         changed = (labels.join(prev.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(F.col("id").cast("int").alias("station_id"), F.col("label").cast("int").alias("component"),
@@ -94,4 +91,6 @@ def station_flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-1
                 .agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0])
         if diff is None or diff < tol:
             break
+    else:
+        raise RuntimeError(f"station ranks still change by {diff} after {done} rounds")
     return rank.select(F.col("id").cast("int").alias("station_id"), F.col("r").alias("rank"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.functions.durations import derived_duration, mean_seconds
+from pedalflow.functions.durations import derived_duration, mean_seconds, seconds_between
 from pedalflow.functions.geo import EARTH_RADIUS_KM, haversine
 from pedalflow.operators.gold import (ROUNDED_MEAN_SQL, DAILY_DEPARTURES_SQL, DAILY_STATION_FLOWS_SQL,
                                       DERIVED_DURATION_SQL, UPSERT_STATIONS_SQL, YEAR_SLICE_SQL,
@@ -119,7 +119,7 @@ def trip_distance_by_type(trips: DataFrame) -> DataFrame:
 def implausible_trips(trips: DataFrame) -> DataFrame:
     """Trips with impossible times, durations over a day or (0, 0) coordinates, with reasons."""
     start, stop = F.col("starttime"), F.col("stoptime")
-    span = F.coalesce(F.col("tripduration"), F.timestamp_diff("SECOND", start, stop))
+    span = F.coalesce(F.col("tripduration"), seconds_between(start, stop))
     zero = ((F.col("start_station_latitude") == 0) & (F.col("start_station_longitude") == 0)) | \
            ((F.col("end_station_latitude") == 0) & (F.col("end_station_longitude") == 0))
     reasons = F.array_compact(F.array(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.durations import derived_duration
@@ -37,12 +37,12 @@ def heavy_hitter_pairs(trips: DataFrame, support: float = 0.005) -> DataFrame:
     Trips are read once; partial aggregation reduces them to one row per
     station pair (bounded by the square of the station count) before the
     shuffle, so counts are exact and the estimate error is zero. The total
-    is a sum over that small pair table.
+    is one row, summed over the same shuffled pair counts.
     """
     pairs = (trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
              .groupBy("start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("trips_estimate")))
-    total = F.sum("trips_estimate").over(Window.partitionBy())
-    return (pairs.withColumn("_n", total).where(F.col("trips_estimate") >= F.lit(support) * F.col("_n"))
+    total = pairs.agg(F.sum("trips_estimate").alias("_n"))
+    return (pairs.crossJoin(total).where(F.col("trips_estimate") >= F.lit(support) * F.col("_n"))
             .select(F.col("start_station_id").cast("int"), F.col("end_station_id").cast("int"), "trips_estimate"))
 
 

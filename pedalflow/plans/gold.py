@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions.wallclock import ntz
 from pedalflow.operators.gold import daily_station_trips, key_problems, trip_day, upsert_stations, year_slice
 from pedalflow.schema import DIM_STATION_SCHEMA, FACT_SCHEMA, STAGED_COLUMNS
-from pedalflow.storage import Warehouse
+from pedalflow.storage import Warehouse, read_written
 
 DIM = "dim_station"
 SLICE = "trips_year_slice"
@@ -30,7 +30,7 @@ class KeyCheckFailed(RuntimeError):
 
 
 def _fact_month_folders(wh: Warehouse, version: str) -> list[str]:
-    months = wh.spark.read.parquet(version).select("trip_month").distinct().collect()
+    months = read_written(wh.spark, "trip_month string", version).select("trip_month").distinct().collect()
     return [f"{version}/trip_month={r['trip_month'].isoformat()}" for r in months]
 
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -55,6 +56,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d
 
 
+def read_written(spark: SparkSession, schema: T.StructType | str, *paths: str) -> DataFrame:
+    """Parquet folders that a job has written; empty when they are missing or hold no file.
+
+    A partitioned write without rows leaves no file to take a schema from.
+    Any other failure to read is raised.
+    """
+    try:
+        return spark.read.parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def fresh_warehouse(spark: SparkSession, job: str) -> "Warehouse":
     """A new, empty warehouse for one run of a job, under the checkpoint folder."""
     root = f"{checkpoint_root(spark).rstrip('/')}/warehouse/{job}-{uuid.uuid4().hex[:12]}"
@@ -95,10 +110,13 @@ class Warehouse:
             return self._cache
         try:
             df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
-            # Commit records are a handful of rows per run, so this stays small.
-            self._cache = [tuple(r) for r in df.orderBy("seq").collect()]
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             self._cache = []
+            return self._cache
+        # Commit records are a handful of rows per run, so this stays small.
+        self._cache = [tuple(r) for r in df.orderBy("seq").collect()]
         return self._cache
 
     def layout(self, table: str) -> tuple[list[str], list[str]]:
@@ -129,9 +147,10 @@ class Warehouse:
         cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
         parts = []
         if snaps:
-            parts.append(self.spark.read.parquet(*snaps).select(*cols))
+            parts.append(read_written(self.spark, schema, *snaps).select(*cols))
         if batches:
-            appended = self.spark.read.parquet(f"{self.root}/{table}/appended")
+            with_batch = T.StructType([*schema.fields, T.StructField("load_batch", T.StringType())])
+            appended = read_written(self.spark, with_batch, f"{self.root}/{table}/appended")
             parts.append(appended.where(F.col("load_batch").isin(*batches)).select(*cols))
         if not parts:
             return self.spark.createDataFrame([], schema)
