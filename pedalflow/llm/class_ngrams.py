@@ -118,7 +118,8 @@ def exchange_clusters(pairs: np.ndarray, free: int, classes: int = CLASSES, roun
     """
     size = len(pairs)
     classes = max(min(classes, free), 1)
-    of = np.concatenate([np.arange(free) % classes, classes + np.arange(size - free)])
+    # The first symbols begin alone and the rest together; an even spread could leave nothing to gain by any one move.
+    of = np.concatenate([np.minimum(np.arange(free), classes - 1), classes + np.arange(size - free)])
     total = classes + size - free
     member = np.eye(total)[of]
     after, before = pairs @ member, pairs.T @ member  # of each symbol: which classes follow and precede it
