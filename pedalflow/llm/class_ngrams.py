@@ -31,8 +31,8 @@ SHAPES = 16
 KNOWN_WORDS = 65536 - SHAPES - 1
 END = 65535
 
-#: Words that exchange clustering assigns, the classes they go to, and how often it goes through them at most.
-CLUSTERED_WORDS, CLASSES, ROUNDS = 1000, 48, 6
+#: Words that exchange clustering assigns, and how often it goes through them at most.
+CLUSTERED_WORDS, ROUNDS = 1000, 6
 
 #: Weight of a class's overall share in the chance that it follows another.
 SMOOTHING = 20.0
@@ -110,14 +110,14 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
 
-def exchange_clusters(pairs: np.ndarray, free: int, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
-    """Assign the first `free` symbols to `classes` classes; each other symbol keeps one of its own.
+def exchange_clusters(pairs: np.ndarray, free: int, classes: int | None = None, rounds: int = ROUNDS) -> np.ndarray:
+    """Assign the first `free` symbols to classes, by default as many as the square root of their number.
 
-    `pairs` counts how often one symbol follows another. Returns the class of
+    Each other symbol keeps a class of its own. `pairs` counts how often one symbol follows another. Returns the class of
     every symbol. Each move raises the likelihood of the class bigrams.
     """
     size = len(pairs)
-    classes = max(min(classes, free), 1)
+    classes = max(min(classes or round(free ** 0.5), free), 1)
     # The first symbols begin alone and the rest together; an even spread could leave nothing to gain by any one move.
     of = np.concatenate([np.minimum(np.arange(free), classes - 1), classes + np.arange(size - free)])
     total = classes + size - free
