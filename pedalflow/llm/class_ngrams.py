@@ -113,8 +113,9 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
 def exchange_clusters(pairs: np.ndarray, free: int, classes: int | None = None, rounds: int = ROUNDS) -> np.ndarray:
     """Assign the first `free` symbols to classes, by default as many as the square root of their number.
 
-    Each other symbol keeps a class of its own. `pairs` counts how often one symbol follows another. Returns the class of
-    every symbol. Each move raises the likelihood of the class bigrams.
+    Each other symbol keeps a class of its own. `pairs` counts how often one
+    symbol follows another. Returns the class of every symbol. Each move raises
+    the likelihood of the class bigrams.
     """
     size = len(pairs)
     classes = max(min(classes or round(free ** 0.5), free), 1)

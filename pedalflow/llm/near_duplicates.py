@@ -11,7 +11,8 @@
    is compared with the foremost hub of its lists. This links a group of near
    copies without comparing all its pairs. Only classes outside a hub's
    component are then compared with the other classes of its lists, in blocks
-   of bounded size.
+   of bounded size. Signatures come first, and what agrees in fewer than
+   MATCHES coordinates needs no sets.
 4. Every link is confirmed on the full shingle sets; connected classes make a
    component.
 
@@ -37,8 +38,8 @@ from pedalflow.storage import read_input
 COORDINATES = 64
 MATCHES = 36
 
-#: Shingles in one block of the block-by-block comparison.
-BLOCK_SHINGLES = 200_000
+#: Signatures and shingles in one block of the block-by-block comparisons.
+BLOCK_SIGNATURES, BLOCK_SHINGLES = 4_000, 200_000
 
 #: Size of the bit map that tells tasks which classes need their sets; where it errs, a set is made in vain.
 MAP_BITS = 1 << 23
@@ -93,13 +94,12 @@ def _sets(size: int, wanted: np.ndarray):
     return run
 
 
-def _class_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """The shingle sets of all classes in `pairs`: rows (class, shingles)."""
+def _class_sets(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """The shingle sets of some classes: rows (class, shingles)."""
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(_places(batch.column("class").to_numpy())))], ["place"])
 
-    classes = pairs.select("class").union(pairs.select("hub"))
     places = classes.mapInArrow(mapped, "place long").distinct().toArrow()["place"].to_numpy()
     bits = np.zeros(MAP_BITS, bool)
     bits[places] = True
@@ -162,25 +162,55 @@ def _block_links(percent: int):
     return run
 
 
-def _remaining_links(pairs: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between classes of one hub that the hub itself did not connect."""
-    labelled = (pairs.select("hub", "class").union(pairs.select("hub", F.col("hub")).distinct())
-                .join(labels.withColumnRenamed("node", "class"), "class", "left")
-                .withColumn("component", F.coalesce("component", "class")))
-    of_hub = labelled.where("class = hub").select("hub", F.col("component").alias("hub_component"))
-    labelled = (labelled.join(of_hub, "hub").withColumn("outside", F.expr("component != hub_component"))
-                .join(sets.select("class", F.size("shingles").alias("size")), "class"))
-    blocks = (labelled.groupBy("hub").agg(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("member_blocks"),
-        F.ceil(F.sum(F.when(F.col("outside"), F.col("size"))) / BLOCK_SHINGLES).cast("int").alias("outside_blocks"))
+def _signature_matches(table: pa.Table) -> pa.Table:
+    """The classes of two blocks that agree in MATCHES coordinates with one of another component."""
+    table = table.combine_chunks()
+    components = table["component"].to_numpy()
+    signatures = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    outside = table["outside"].to_numpy(zero_copy_only=False)
+    members, matched = np.flatnonzero(~outside), np.zeros(len(outside), bool)
+    for row in np.flatnonzero(outside):
+        found = (((signatures[members] == signatures[row]).sum(axis=1) >= MATCHES)
+                 & (components[members] != components[row]))
+        matched[members[found]] = True
+        matched[row] = found.any()
+    return table.select(["hub", "class"]).filter(pa.array(matched))
+
+
+def _in_blocks(members: DataFrame, most: int) -> DataFrame:
+    """Pair blocks of the classes outside a hub's component with blocks of all its classes.
+
+    `members` has hub, class, component and size; a block holds about `most` in
+    size. Returns rows (hub, x, y, class, component, outside).
+    """
+    of_hub = members.where("class = hub").select("hub", F.col("component").alias("hub_component")).distinct()
+    members = members.join(of_hub, "hub").withColumn("outside", F.expr("component != hub_component"))
+    blocks = (members.groupBy("hub").agg(
+        F.ceil(F.sum("size") / most).cast("int").alias("member_blocks"),
+        F.ceil(F.sum(F.when(F.col("outside"), F.col("size"))) / most).cast("int").alias("outside_blocks"))
         .where("outside_blocks > 0"))
-    open_hubs = labelled.join(blocks, "hub")
+    open_hubs = members.join(blocks, "hub")
     own = lambda n: F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    rows = (open_hubs.where("outside").withColumns({"x": own("outside_blocks")}).withColumn("y", every("member_blocks"))
+    rows = (open_hubs.where("outside").withColumn("x", own("outside_blocks")).withColumn("y", every("member_blocks"))
             .unionByName(open_hubs.withColumn("outside", F.lit(False))
                          .withColumn("y", own("member_blocks")).withColumn("x", every("outside_blocks"))))
-    return (rows.select("hub", "x", "y", "class", "component", "outside").join(sets, "class")
+    return rows.select("hub", "x", "y", "class", "component", "outside")
+
+
+def _remaining_links(docs: DataFrame, pairs: DataFrame, labels: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between classes of one hub that the hub itself did not connect."""
+    members = saved(pairs.select("hub", "class").union(pairs.select("hub", F.col("hub")).distinct())
+                    .join(labels.withColumnRenamed("node", "class"), "class", "left")
+                    .withColumn("component", F.coalesce("component", "class")), "hub-members")
+    signatures = classes.select("class", "signature")
+    found = saved(_in_blocks(members.withColumn("size", F.lit(1)), BLOCK_SIGNATURES).join(signatures, "class")
+                  .groupBy("hub", "x", "y").applyInArrow(_signature_matches, "hub long, class long"), "matched")
+    # The hub stays, as its component tells which classes are outside.
+    matched = found.union(found.select("hub", F.col("hub"))).distinct()
+    sets = _class_sets(docs, matched.select("class"), size)
+    sized = members.join(matched, ["hub", "class"]).join(sets.select("class", F.size("shingles").alias("size")), "class")
+    return (_in_blocks(sized, BLOCK_SHINGLES).join(sets, "class")
             .groupBy("hub", "x", "y").applyInArrow(_block_links(percent), "a long, b long"))
 
 
@@ -204,14 +234,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     hubs = postings.groupBy("value").agg(F.max(F.struct("shared", -F.col("class"))).alias("top"))
     pairs = saved(postings.join(hubs, "value").select("class", (-F.col("top.col2")).alias("hub"), F.col("top.shared").alias("hub_shared"))
                   .where("class != hub").distinct(), "pairs")
-    sets = _class_sets(docs, pairs, size)
-    foremost = pairs.groupBy("class").agg(F.max_by("hub", F.struct("hub_shared", -F.col("hub"))).alias("hub"))
+    alike = F.aggregate(F.zip_with("signature", "hub_signature", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
+    foremost = saved(
+        pairs.groupBy("class").agg(F.max_by("hub", F.struct("hub_shared", -F.col("hub"))).alias("hub"))
+        .join(classes.select("class", "signature"), "class")
+        .join(classes.select(F.col("class").alias("hub"), F.col("signature").alias("hub_signature")), "hub")
+        .where(alike >= MATCHES).select("class", "hub"), "candidates")
+    sets = _class_sets(docs, foremost.select("class").union(foremost.select("hub")), size)
     both = (foremost.join(sets, "class")
             .join(sets.select(F.col("class").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub"))
     links = saved(both.mapInArrow(_compared(percent), "class long, hub long, linked boolean")
                   .where("linked").select(F.col("class").alias("a"), F.col("hub").alias("b")), "links")
     first = saved(connected_components(links), "components")
-    more = saved(_remaining_links(pairs, first, sets, percent), "links")
+    more = saved(_remaining_links(docs, pairs, first, classes, size, percent), "links")
     labels = connected_components(links.union(more)).withColumnsRenamed({"node": "class", "component": "least"})
     named = saved(classes.drop("signature").join(labels, "class", "left")
                   .select(*key, F.coalesce("least", "class").alias("component_id")), "class-components")
