@@ -27,7 +27,7 @@ from pedalflow.plans import load as PL
 from pedalflow.schema import DIM_STATION_SCHEMA, TRIPS_SCHEMA
 from pedalflow.sources import landing as LD
 from pedalflow.sources.raw import conform_raw_records as _conform
-from pedalflow.storage import fresh_warehouse, read_input
+from pedalflow.storage import Warehouse, fresh_warehouse, read_input
 from pedalflow.streaming import jobs as ST
 
 # The year whose trips the dashboards and the slice show.
@@ -414,6 +414,11 @@ def nearby_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.nearby_stations(_dimension(spark, data_dir), 250.0)
 
 
+def load_landing_folder(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Load what is new in a landing folder into a lasting warehouse; returns the appended rows."""
+    return PI.ingest_drop_files(Warehouse(spark, warehouse), LD.read_landing_folder(spark, folder), RULE_YEAR)
+
+
 # --- streams ------------------------------------------------------------------------------
 
 def _stream_of(data_dir: str, name: str) -> tuple[str, str]:

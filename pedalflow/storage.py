@@ -176,6 +176,19 @@ class Warehouse:
         w.parquet(path)
         return path
 
+    def write_scratch(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write a private intermediate table that no reader sees; drop it with ``drop_scratch``."""
+        path = self.write_snapshot(name, df, partition_by)
+        self._scratch = [*getattr(self, "_scratch", []), path]
+        return path
+
+    def drop_scratch(self) -> None:
+        """Delete the intermediate tables that this object wrote, once nothing reads them any more."""
+        for path in getattr(self, "_scratch", []):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._scratch = []
+
     def write_batch(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Append ``df`` as a new batch of ``table``, invisible until published; returns its id.
 

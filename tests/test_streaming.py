@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pedalflow import jobs
@@ -72,3 +75,29 @@ def test_hourly_stream_counts_never_exceed_batch(spark, data_root):
                                                   "start_station_id").count().collect()}
     for r in out.collect():
         assert 0 < r["departures"] <= exact[(r["hour_start"], r["station_id"])]
+
+
+def test_hourly_stream_drops_a_late_row(spark, warehouse, tmp_path):
+    incoming = tmp_path / "trips"
+    incoming.mkdir()
+    at = lambda hour: dt.datetime(2025, 6, 1, hour, 10)
+    for i, hours in enumerate([[10], [12, 10], [13, 5], [20]]):
+        path = str(incoming / f"trips-{i}.parquet")
+        pq.write_table(pa.table({"starttime": pa.array([at(h) for h in hours], pa.timestamp("us")),
+                                 "start_station_id": pa.array([7] * len(hours), pa.int32())}), path)
+        os.utime(path, (1_750_000_000 + i, 1_750_000_000 + i))
+    out = S.stream_hourly_activity_watermarked(warehouse, str(incoming), "trips-*.parquet")
+    # The trip at 5 arrives when the watermark has passed 8; the hour of the last trip is still open.
+    assert {(r[0].hour, r[1], r[2]) for r in out.collect()} == {(10, 7, 2), (12, 7, 1), (13, 7, 1)}
+
+
+def test_second_run_writes_only_new_files(spark, warehouse, tmp_path):
+    incoming = tmp_path / "drop"
+    incoming.mkdir()
+    for i in range(2):
+        pq.write_table(pa.table({"path": [f"{i}.csv"], "body": pa.array([f"ride_id\nR{i}\n".encode()], pa.binary())}),
+                       str(incoming / f"drop-{i}.parquet"))
+        rows = S.stream_drop_files_ingest(warehouse, str(incoming), "drop-*.parquet", 2026)
+        assert {r["ride_id"] for r in rows.collect()} == {f"R{j}" for j in range(i + 1)}
+    written = spark.read.parquet(f"{warehouse.root}/drop_records/batch_id=1")
+    assert [r["ride_id"] for r in written.collect()] == ["R1"]
