@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.llm import words as W
-from pedalflow.llm.scratch import new_folder
+from pedalflow.llm.scratch import new_folder, saved
 from pedalflow.storage import read_input
 
 TOKEN_SCHEMA = "doc_id long, shard int, ids array<int>"
@@ -147,7 +147,7 @@ def token_file_contents(tokens: DataFrame) -> DataFrame:
     Totals of whole files give each file's start, so that only the documents
     of one file are summed in one task.
     """
-    rows = tokens.mapInArrow(_digests, "doc_id long, shard int, n_tokens long, ids_crc32 long")
+    rows = saved(tokens.mapInArrow(_digests, "doc_id long, shard int, n_tokens long, ids_crc32 long"), "token-digests")
     in_file = Window.partitionBy("shard").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
     files = (rows.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
              .select(F.col("shard").alias("of_shard"), F.coalesce(
