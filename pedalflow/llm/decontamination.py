@@ -4,14 +4,18 @@ Every benchmark item is fingerprinted from windows over its adjacent word
 pairs, and so is every window of the same sizes in every document. The 64 bits
 are cut into four blocks. Two fingerprints within RADIUS bits of each other
 differ by at most one bit in some block, so looking up each block, and its
-values one bit away, finds all of them. The candidates are then compared
-exactly: the five-word shingles of the item against those of the aligned
-stretch of the document, weighted by how often they occur.
+values one bit away, finds all of them.
+
+Edits can damage every such window of an item that is still similar enough, so
+items are also looked up by some of their five-word shingles. A stretch at
+similarity s holds at least the share s of the item's shingles, so it holds one
+of any selection larger than the rest. The candidates are then compared exactly:
+the shingles of the item against those of each stretch of its length around the
+place found, weighted by how often they occur.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,6 +97,33 @@ class _WindowIndex:
         return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
 
 
+class _ShingleIndex:
+    """The rarest shingles of each item, so many that no stretch of the least similarity lacks them all."""
+
+    #: Low bits of a shingle by which most others are ruled out.
+    BITS = np.uint64((1 << 22) - 1)
+
+    def __init__(self, shingles: np.ndarray, ends: np.ndarray, least_similarity: float):
+        _, kinds, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        items = W.row_numbers(ends)
+        order = np.lexsort((shingles, counts[kinds], items))
+        sizes = np.diff(ends)
+        lacking = sizes - np.ceil(least_similarity * sizes - 1e-9).astype(np.int64)
+        chosen = order[np.arange(len(order)) - ends[items] <= lacking[items]]
+        chosen = chosen[np.argsort(shingles[chosen], kind="stable")]
+        self.values, self.items = shingles[chosen], items[chosen]
+        self.filled = np.zeros(int(self.BITS) + 1, bool)
+        self.filled[self.values & self.BITS] = True
+
+    def find(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in `shingles` and the items that have the shingle there."""
+        at = np.flatnonzero(self.filled[shingles & self.BITS])
+        first = np.searchsorted(self.values, shingles[at])
+        counts = np.searchsorted(self.values, shingles[at], "right") - first
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        return np.repeat(at, counts), self.items[np.repeat(first - ends[:-1], counts) + np.arange(ends[-1])]
+
+
 class BenchmarkIndex:
     """Searches texts for the items of a benchmark."""
 
@@ -102,9 +133,12 @@ class BenchmarkIndex:
         column = items["text"].combine_chunks()
         words, ends = W.hash_words(column)
         self.lengths = np.diff(ends)
-        shingles, shingle_ends = W.hash_windows(words, ends, SHINGLE)
+        long_enough = np.repeat(self.lengths >= SHINGLE, self.lengths)
+        shingles, shingle_ends = W.hash_windows(
+            words[long_enough], np.concatenate([[0], np.cumsum(np.where(self.lengths >= SHINGLE, self.lengths, 0))]), SHINGLE)
         self.shingles = [shingles[a:b] for a, b in zip(shingle_ends[:-1], shingle_ends[1:], strict=True)]
-        self.counts = [Counter(s.tolist()) for s in self.shingles]
+        self.kinds = [np.unique(s, return_counts=True) for s in self.shingles]
+        self.selected = _ShingleIndex(shingles, shingle_ends, least_similarity)
         entries: dict[int, tuple[list, list, list]] = {}
         for item, (begin, end) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
             pairs = end - begin - 1
@@ -125,28 +159,69 @@ class BenchmarkIndex:
         # Adjacent pairs over all texts at once; windows that cross into the next text are left out below.
         prints = Fingerprints(W.hash_windows(words, np.array([0, len(words)]), 2)[0])
         shingles = W.hash_windows(words, np.array([0, len(words)]), SHINGLE)[0]
-        seen, best = set(), {}
+        places, items = self.selected.find(shingles)
+        inside = places + SHINGLE <= ends[np.searchsorted(ends, places, "right")]
+        found = [(places[inside], items[inside])]
         for size, index in self.indexes.items():
             at, entry = index.near(prints.windows(size))
-            rows = np.searchsorted(ends, at, "right") - 1
-            inside = at + size < ends[rows + 1]
-            starts = at - index.places[entry]
-            for row, item, start in zip(*(x[inside].tolist() for x in (rows, index.items[entry], starts)), strict=True):
-                if (row, item, start) not in seen:
-                    seen.add((row, item, start))
-                    begin = max(start, int(ends[row]))
-                    stop = min(start + int(self.lengths[item]), int(ends[row + 1])) - SHINGLE + 1
-                    alike = self._similarity(item, shingles[begin:max(stop, begin)])
-                    if alike >= self.least and alike > best.get((row, item), (0,))[0]:
-                        best[row, item] = (alike, begin - int(ends[row]))
-        for (row, item), (alike, begin) in best.items():
-            yield row, item, alike, begin
-
-    def _similarity(self, item: int, shingles: np.ndarray) -> float:
-        if np.array_equal(shingles, self.shingles[item]):
-            return 1.0
-        both = sum((self.counts[item] & Counter(shingles.tolist())).values())
-        return both / (len(shingles) + len(self.shingles[item]) - both)
+            inside = at + size < ends[np.searchsorted(ends, at, "right")]
+            found.append((at[inside], index.items[entry[inside]]))
+        places, items = (np.concatenate(x) for x in zip(*found, strict=True))
+        if not len(places):
+            return
+        rows = np.searchsorted(ends, places, "right") - 1
+        order = np.lexsort((places, items, rows))
+        places, items, rows = places[order], items[order], rows[order]
+        # Places of an item that no stretch of its length holds together are compared apart.
+        apart = (np.diff(rows) != 0) | (np.diff(items) != 0) | (np.diff(places) >= self.lengths[items[1:]])
+        firsts = np.flatnonzero(np.concatenate([[len(places) > 0], apart]))
+        lasts = np.append(firsts[1:], len(places)) - 1
+        best = {}
+        for row, item, first, last in zip(*(x.tolist() for x in (rows[firsts], items[firsts], places[firsts], places[lasts])), strict=True):
+            begin = int(ends[row])
+            alike, start = self._best_stretch(item, shingles[begin:int(ends[row + 1]) - SHINGLE + 1], first - begin, last - begin)
+            if alike > best.get((row, item), (0,))[0]:
+                best[row, item] = (alike, start)
+        for (row, item), (alike, start) in best.items():
+            yield row, item, alike, start
+
+    def _best_stretch(self, item: int, text: np.ndarray, first: int, last: int) -> tuple[float, int]:
+        """Similarity and first word of the likest stretch of the item's length that holds a place from `first` to `last`.
+
+        The ends of the text may cut a stretch short where it is aligned with
+        the item. The similarity is 0 if no stretch is similar enough.
+        """
+        own, (values, counts) = self.shingles[item], self.kinds[item]
+        size = len(own)
+        low = max(first - size + 1, 0)
+        part = text[low:last + size]
+        kinds = np.minimum(np.searchsorted(values, part), len(values) - 1)
+        at = np.flatnonzero(values[kinds] == part)
+        if len(at) < self.least * size - 1e-9:
+            return 0.0, 0
+        kinds = kinds[at]
+        order = np.argsort(kinds, kind="stable")
+        at, kinds = at[order], kinds[order]
+        # A shingle counts in the stretches that hold it, but not as many earlier ones of its kind as the item has.
+        earlier = np.arange(len(at)) - counts[kinds]
+        earlier = np.where((earlier >= 0) & (kinds[earlier] == kinds), at[earlier], -size)
+        changes = (np.bincount(np.maximum(earlier, at - size) + 1 + size, minlength=len(part) + size + 1)
+                   - np.bincount(at + 1 + size, minlength=len(part) + size + 1))
+        starts = np.arange(first - size + 1, last + 1)
+        both = np.cumsum(changes)[starts - low + size]
+        held = np.minimum(starts + size, len(text)) - np.maximum(starts, 0)
+        alike = both / (held + size - both)
+        similar = np.flatnonzero(alike >= self.least)
+        best = (0.0, 0, 0)
+        for k in similar[np.argsort(-alike[similar], kind="stable")].tolist():
+            # Of equally similar stretches, the one with most shingles at the item's own places.
+            if alike[k] < best[0] or best[1] == size:
+                break
+            start, begin = int(starts[k]), max(int(starts[k]), 0)
+            aligned = np.count_nonzero(own[begin - start:begin - start + held[k]] == text[begin:begin + held[k]])
+            if aligned or held[k] in (size, len(text)):
+                best = max(best, (float(alike[k]), aligned, begin), key=lambda b: b[:2])
+        return best[0], best[2]
 
 
 def _searched(items: pa.Table, least_similarity: float):

@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pedalflow.llm.class_ngrams import exchange_clusters, score_texts
 from pedalflow.llm.components import connected_components
-from pedalflow.llm.decontamination import contaminated
+from pedalflow.llm.decontamination import BenchmarkIndex, contaminated
 from pedalflow.llm.languages import identify_languages
 from pedalflow.llm.mixing import mix_report, mixed
 from pedalflow.llm.near_duplicates import near_duplicates
@@ -70,6 +72,29 @@ def test_benchmark_passages_are_found_and_others_left(spark, documents):
     assert found[1, 7]["similarity"] == 1 and found[1, 7]["first_word"] == 80 and 0.8 <= found[2, 7]["similarity"] < 1
 
 
+def test_edited_benchmark_passages_equal_brute_force():
+    def shingles(words):
+        return Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
+
+    rng = random.Random(2)
+    for length, changed in ((130, 9), (100, 6), (70, 3), (24, 1), (14, 1)):
+        item = prose(length, length).split()
+        copies = [item[:k] + ["changed"] * changed + item[k + changed:] for k in range(length - changed + 1)]
+        copies += [["changed" if k in places else w for k, w in enumerate(item)]
+                   for places in (rng.sample(range(length), length // 40 + 1) for _ in range(40))]
+        copies += [item[k:] + item[:k] for k in range(0, length, 7)] + [item[:k] + ["more"] + item[k:] for k in range(length)]
+        texts = [prose(1000 + k, 20).split() + copy + prose(2000 + k, 20).split() for k, copy in enumerate(copies)]
+        expected, own = {}, shingles(item)
+        for row, text in enumerate(texts):
+            stretches = [shingles(text[k:k + length]) for k in range(len(text) - length + 1)]
+            alike = max((own & s).total() / (own | s).total() for s in stretches)
+            if alike >= 0.8:
+                expected[row] = alike
+        index = BenchmarkIndex(pa.table({"item_id": [1], "text": [" ".join(item)]}), 0.8)
+        assert {row: alike for row, _, alike, _ in index.search(pa.array(map(" ".join, texts)))} == expected
+        assert len(expected) > length // 10
+
+
 def test_quality_measures_and_verdicts(documents):
     noisy = " ".join(w + "$$$" for w in prose(9, 50).split())
     docs = documents(*((k, prose(k, 50), "en", "a") for k in range(150)), (200, noisy, "en", "a"),
