@@ -40,22 +40,31 @@ _MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 #: Elements that do not interrupt a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Elements, and words in class, id or role, that state a purpose other than content.
+#: Elements, and names in class, id or role, that state a purpose other than content.
 OTHER_ELEMENTS = frozenset("nav aside footer form button select dialog menu head".split())
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent "
     "cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices overlay pagination popup "
     "promo promotion related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget "
     "complementary contentinfo alert".split())
+COMMENT_NAMES = frozenset("comment comments commentlist disqus respond".split())
 CONTENT_ELEMENTS = frozenset(("article", "main"))
 
+#: Words that may stand beside one of OTHER_NAMES, as in site-footer; has-sidebar and related-work name something else.
+FORM_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content footer form global group header icons inner items "
+    "left links list main media mobile outer page post posts primary right secondary section site slot thread top unit wrap "
+    "wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 #: Elements that end when another of their kind, or of the same group, begins.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
@@ -66,23 +75,69 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl footer form
 class Node:
     """An element with its label, the text blocks directly in it and its child elements, in page order."""
 
-    __slots__ = ("label", "name", "parts", "other")
+    __slots__ = ("label", "name", "parts", "other", "comments")
 
     def __init__(self, name: str, label: str, other: bool):
-        self.name, self.label, self.other, self.parts = name, label, other, []
+        self.name, self.label, self.other, self.parts, self.comments = name, label, other, [], False
 
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
 
+def _words_of_purpose(name: str) -> set[str]:
+    """The words by which a class, id or role states a purpose other than content."""
+    words = {w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if w}
+    return words & OTHER_NAMES if words <= OTHER_NAMES | FORM_WORDS else set()
+
+
+def _hidden(values: dict[str, str]) -> bool:
+    # Text that is hidden until found is a folded part of the page.
+    return (values.get("hidden", "until-found").lower() != "until-found" or values.get("aria-hidden", "").strip().lower() == "true"
+            or bool(_NOT_DISPLAYED.search(values.get("style", ""))))
+
+
 def _opened(name: str, attributes: str, inside_content: bool) -> Node:
+    other = name in OTHER_ELEMENTS or name == "header" and not inside_content
     if not attributes or name in ("body", "html"):
-        return Node(name, name, name in OTHER_ELEMENTS or name == "header" and not inside_content)
+        return Node(name, name, other)
+    values: dict[str, str] = {}
+    for key, a, b, c in _ATTRIBUTE.findall(attributes):
+        values.setdefault(key.lower(), a or b or c)
     names = [a or b or c for _, a, b, c in _NAMED.findall(attributes)]
-    stated = {w for n in names for w in re.split(r"[^a-z]+", n.lower())} if names else set()
-    other = (name in OTHER_ELEMENTS or name == "header" and not inside_content or bool(_HIDDEN.search(attributes))
-             or name not in CONTENT_ELEMENTS and not stated.isdisjoint(OTHER_NAMES))
-    return Node(name, f"{name}.{names[0]}" if names else name, other)
+    # The id of a heading repeats its text.
+    stated = [n for key in ("class", "id", "role") if key != "id" or name not in HEADINGS for n in values.get(key, "").split()]
+    words = set().union(*map(_words_of_purpose, stated)) if name not in CONTENT_ELEMENTS else set()
+    node = Node(name, f"{name}.{names[0]}" if names else name, other or bool(words) or _hidden(values))
+    node.comments = not words.isdisjoint(COMMENT_NAMES)
+    return node
+
+
+def _keep_wrappers(root: Node) -> None:
+    """Count elements as content after all if they wrap the page's only article or nearly all of its paragraphs."""
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        if node.name in CONTENT_ELEMENTS:
+            return
+        stack += [c for c in node.children() if not c.other]
+    # Every node after its parent, with the text of its paragraphs and whether it holds an article.
+    nodes, parents = [root], [0]
+    for k, node in enumerate(nodes):
+        children = node.children()
+        nodes += children
+        parents += [k] * len(children)
+    amounts = [len(_own_text(n)) if n.name == "p" else 0 for n in nodes]
+    marked = [n.name in CONTENT_ELEMENTS for n in nodes]
+    for k in range(len(nodes) - 1, 0, -1):
+        amounts[parents[k]] += amounts[k]
+        marked[parents[k]] |= marked[k]
+    kept = {0}
+    for k in range(1, len(nodes)):
+        node = nodes[k]
+        if parents[k] in kept and not node.comments and amounts[k] and (
+                amounts[k] >= CONTENT_SHARE * amounts[0] or marked[k] and 2 * amounts[k] > amounts[0]):
+            node.other = False
+            kept.add(k)
 
 
 def parse_page(page: str) -> Node:
@@ -128,6 +183,7 @@ def parse_page(page: str) -> Node:
         stack.append(node)
     line.append(page[at:])
     end_line()
+    _keep_wrappers(root)
     return root
 
 

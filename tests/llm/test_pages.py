@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pedalflow.llm.main_text import extract, extract_main_text
 from pedalflow.llm.url_templates import judge_urls
 
@@ -28,6 +30,22 @@ def test_other_purposes_are_left_out():
     assert extract(page) == "Yes and yes <b>"
 
 
+@pytest.mark.parametrize("page", [
+    '<main class="overflow-hidden">{}</main>', '<main style="overflow:hidden">{}</main>', '<main aria-hidden="false">{}</main>',
+    '<div class="content has-sidebar"><article>{}</article></div>', '<div class="no-sidebar">{}</div>',
+    '<form id="page"><nav>no</nav><div>{}</div></form>', '<div class="modal"><article>{}</article></div>'])
+def test_harmless_attributes_keep_the_article(page):
+    assert extract(page.format('<h2 id="related-work">Related work</h2><p>and more')) == "Related work and more"
+
+
+@pytest.mark.parametrize("attribute", [
+    "hidden", 'hidden=""', "aria-hidden=true", 'style="color:red; display: none"', 'class="x site-footer"', 'id="relatedPosts"',
+    'class="share-buttons"', "role=navigation"])
+def test_hidden_and_named_parts_are_left_out(attribute):
+    assert extract(f"<article><p>Yes</p><div {attribute}><p>no</p></div></article>") == "Yes"
+    assert extract(f"<p>Yes, a longer text</p><div {attribute}><p>no</p></div>") == "Yes, a longer text"
+
+
 def test_rules_and_learned_templates(spark):
     rules = (("block", "com", "/spam/"), ("allow", "com", "/news/"), ("allow", "x.com", "/spam/ok"))
     rows = [(k, f"http://A.x.com/{part}/{k}?q#f", None) for k, part in enumerate(["spam", "news"] * 30)]
