@@ -3,12 +3,13 @@
 A text's probability is the product, over its words and its end, of the chance
 that the word's class follows the class before it and that the class emits the
 word. Exchange clustering assigns the most frequent words to classes: it moves
-one word at a time to the class that makes the training texts likeliest. All
-other words belong to classes by their shape (length and last character), so
-that a word never seen has a class as well.
+one word at a time to the class that makes the training texts likeliest. Every
+other word that occurs twice or more then moves, in rounds over all texts, to
+the class that its neighbours' classes make likeliest. Words seen once or never
+belong to classes by their shape (length and last character).
 
-Word counts cover all training texts and stay in a table. A bounded number of
-frequent words is held by every task; the counts of the others are joined.
+Word counts and classes cover all training texts and stay in a table. A bounded
+number of frequent words is held by every task; the others are joined.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ END = 65535
 #: Words that exchange clustering assigns, and how often it goes through them at most.
 CLUSTERED_WORDS, ROUNDS = 1000, 6
 
+#: How often all other repeated words move.
+MOVES = 2
+
 #: Weight of a class's overall share in the chance that it follows another.
 SMOOTHING = 20.0
 
@@ -159,21 +163,91 @@ def exchange_clusters(pairs: np.ndarray, free: int, classes: int | None = None,
     return of
 
 
-def _scored(step: np.ndarray, classes: np.ndarray, emit: np.ndarray, base: np.ndarray):
-    """Sums over the words whose counts every task knows, and over all classes."""
+class _Texts:
+    """Coded texts of a batch in a row: the class of each word and what is joined to the words without a code."""
+
+    def __init__(self, batch: pa.RecordBatch, classes: np.ndarray):
+        texts = batch.column("codes").to_pylist()
+        self.codes = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
+        self.ends = np.concatenate([[0], np.cumsum([len(t) // 2 for t in texts])]).astype(np.int64)
+        self.now = classes[self.codes]
+        self.rare = np.flatnonzero((self.codes >= KNOWN_WORDS) & (self.codes != END))
+        _, self.words, self.counts, joined = (x.to_numpy(zero_copy_only=False) for x in batch.column("others").flatten().flatten())
+        self.now[self.rare] = np.where(joined >= 0, joined, self.now[self.rare])
+        self.before = np.concatenate([classes[[END]], self.now[:-1]])
+
+
+def _class_pairs(classes: np.ndarray, total: int):
+    """Counts of adjacent classes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(total * total, np.int64)
         for batch in batches:
-            texts = batch.column("codes").to_pylist()
-            codes = np.frombuffer(b"".join(texts), "<u2")
-            ends = np.concatenate([[0], np.cumsum([len(t) // 2 for t in texts])]).astype(np.int64)
-            now = classes[codes]
-            before = np.concatenate([classes[[END]], now[:-1]])
-            sums = lambda x: np.add.reduceat(x, ends[:-1]) if len(texts) else x
+            texts = _Texts(batch, classes)
+            counts += np.bincount(texts.before * total + texts.now, minlength=total * total)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(counts[at])], ["pair", "n"])
+    return run
+
+
+def _neighbours(classes: np.ndarray, total: int, known: np.ndarray, moving: np.ndarray):
+    """How often each class precedes (cells from 0) and follows (cells from `total`) every word that may move."""
+    def batch_of(words: np.ndarray, codes: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(codes.astype(np.int32)),
+                                           pa.array(cells.astype(np.int32)), pa.array(counts)], ["word", "code", "cell", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = 2 * total
+        counts = np.zeros(len(known) * width, np.int64)
+        for batch in batches:
+            texts = _Texts(batch, classes)
+            after = np.append(texts.now[1:], classes[END])
+            own, repeated = np.flatnonzero(moving[texts.codes]), texts.counts > 1
+            for first, near in ((0, texts.before), (total, after)):
+                counts += np.bincount(texts.codes[own] * width + first + near[own], minlength=len(counts))
+                words = texts.words[repeated]
+                yield batch_of(words, np.full(len(words), -1), first + near[texts.rare[repeated]], np.ones(len(words), np.int64))
+        at = np.flatnonzero(counts)
+        yield batch_of(known[at // width], at // width, at % width, counts[at])
+    return run
+
+
+def _moved(step: np.ndarray, emitted: np.ndarray, clustered: int):
+    """The likeliest class of every word: one of the first `clustered`, or that of its shape."""
+    total = len(step)
+    chances = np.concatenate([step, step.T])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, cells = batch.column("word").to_numpy(), batch.column("cells")
+            cell, n = (x.to_numpy() for x in cells.flatten().flatten())
+            row = np.repeat(np.arange(len(words)), cells.value_lengths().to_numpy())
+            near = np.bincount(row * 2 * total + cell, n, len(words) * 2 * total).reshape(len(words), 2 * total)
+            score = near @ chances - near[:, :total].sum(axis=1, keepdims=True) * np.log10(np.maximum(emitted, 1))
+            shape = clustered + (words & (SHAPES - 1))
+            own = score[np.arange(len(words)), shape]
+            best = score[:, :clustered].argmax(axis=1)
+            best = np.where(score[np.arange(len(words)), best] > own, best, shape)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("code"), pa.array(best.astype(np.int32))],
+                                             ["word", "code", "class"])
+    return run
+
+
+def _scored(step: np.ndarray, classes: np.ndarray, emit: np.ndarray, base: np.ndarray, emitted: np.ndarray,
+            clustered: int, discount: float, unseen: np.ndarray):
+    """The scores of whole texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = _Texts(batch, classes)
+            codes, now, rare, counts = texts.codes, texts.now, texts.rare, texts.counts
+            known, single, chance = np.ones(len(codes), np.int64), base[codes], emit[codes]
+            known[rare], single[rare] = counts > 0, np.log10(counts + 1)
+            kept = np.where(counts > 0, counts - np.where(now[rare] < clustered, 0, discount), unseen[codes[rare] - KNOWN_WORDS])
+            chance[rare] = np.log10(kept / np.maximum(emitted[now[rare]], 1))
+            sums = lambda x: np.add.reduceat(x, texts.ends[:-1]) if batch.num_rows else x
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("row", "doc_id", "training")), pa.array(np.diff(ends)),
-                 pa.array(sums(((codes < KNOWN_WORDS) | (codes == END)).astype(np.int64))), pa.array(sums(base[codes])),
-                 pa.array(sums(step[before, now] + emit[codes]))],
-                ["row", "doc_id", "training", "n_tokens", "n_known", "base", "score"])
+                [batch.column("doc_id"), batch.column("training"), pa.array(np.diff(texts.ends)), pa.array(sums(known)),
+                 pa.array(sums(single)), pa.array(sums(step[texts.before, now] + chance))],
+                ["doc_id", "training", "n_tokens", "n_known", "base", "score"])
     return run
 
 
@@ -218,36 +292,53 @@ def score_texts(docs: DataFrame) -> DataFrame:
     pairs = pairs.reshape(size, size)
     of = exchange_clusters(pairs, clustered)
 
-    member = np.eye(int(of.max()) + 1)[of]
-    grid = member.T @ pairs @ member
-    emitted = grid.sum(axis=0)
-    share = (emitted + 0.5) / (emitted + 0.5).sum()
-    step = np.log10((grid + SMOOTHING * share) / (grid.sum(axis=1, keepdims=True) + SMOOTHING))
-    classes = of[symbols]
+    classes, total = of[symbols], int(of.max()) + 1
+    first_shape = total - SHAPES - 1
+    moving = np.zeros(65536, bool)
+    moving[:len(known)] = (rank >= clustered) & (known_counts > 1)
+    words = counts.withColumn("class", F.lit(-1))
+    for moves in range(MOVES + 1):
+        joined = (coded.select("row", F.posexplode("rare").alias("place", "word")).join(words, "word", "left").groupBy("row").agg(
+            F.sort_array(F.collect_list(F.struct("place", "word", F.coalesce("n", F.lit(0)).alias("n"),
+                                                 F.coalesce("class", F.lit(-1)).alias("class")))).alias("others")))
+        labelled = saved(coded.drop("rare").join(joined, "row", "left"), "labelled-texts")
+        found = (labelled.where("training").mapInArrow(_class_pairs(classes, total), "pair long, n long")
+                 .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+        grid = np.zeros(total * total)
+        grid[found["pair"].to_numpy()] = found["n"].to_numpy()
+        grid = grid.reshape(total, total)
+        emitted = grid.sum(axis=0)
+        share = (emitted + 0.5) / (emitted + 0.5).sum()
+        step = np.log10((grid + SMOOTHING * share) / (grid.sum(axis=1, keepdims=True) + SMOOTHING))
+        if moves == MOVES:
+            break
+        near = (labelled.where("training").mapInArrow(_neighbours(classes, total, known, moving), "word long, code int, cell int, n long")
+                .groupBy("word", "code", "cell").agg(F.sum("n").alias("n"))
+                .groupBy("word", "code").agg(F.collect_list(F.struct("cell", "n")).alias("cells")))
+        moved = saved(near.mapInArrow(_moved(step, emitted, first_shape), "word long, code int, class int"), "word-classes")
+        coded_words = moved.where("code >= 0").toArrow()
+        classes[coded_words["code"].to_numpy()] = coded_words["class"].to_numpy()
+        words = counts.join(moved.where("code < 0").select("word", "class"), "word", "left")
+
+    # Words of a shape's own class leave a part of their counts to unseen words of that shape.
+    left = {r["shape"]: r["n"] for r in moved.where(F.col("class") < first_shape).groupBy(shape.alias("shape")).agg(
+        F.count("*").alias("n")).collect()}
+    first = np.bincount((known[rank < clustered] & np.uint64(SHAPES - 1)).astype(np.int64), minlength=SHAPES)
+    unseen = np.array([max(discount * ((shapes[k]["types"] if k in shapes else 0) - first[k] - left.get(k, 0)), 1)
+                       for k in range(SHAPES)])
     emit, base = np.zeros(65536), np.zeros(65536)
     at = np.arange(len(known))
-    kept = known_counts - np.where(rank < clustered, 0, discount)
+    kept = known_counts - np.where(classes[at] < first_shape, 0, discount)
     emit[at] = np.log10(kept / np.maximum(emitted[classes[at]], 1))
     base[at] = np.log10(known_counts + 1)
     base[END] = np.log10(texts + 1)
-    # The counts of rare words are joined below; here they share what their shape emits.
-    for k in range(SHAPES):
-        emit[KNOWN_WORDS + k] = -np.log10(max(emitted[classes[KNOWN_WORDS + k]], 1))
-    sums = coded.select("row", "doc_id", "training", "codes").mapInArrow(
-        _scored(step, classes, emit, base),
-        f"row long, doc_id {kind}, training boolean, n_tokens long, n_known long, base double, score double")
-
-    unseen = F.element_at(F.array(*(F.lit(float(np.log10(max(discount * shapes[k]["types"], 1) if k in shapes else 1)))
-                                    for k in range(SHAPES))), (shape + 1).cast("int"))
-    rare = (coded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_base"),
-        F.sum(F.coalesce(F.log10(F.col("n") - discount), unseen)).alias("rare_score")))
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    return sums.join(rare, "row", "left").select(
-        "doc_id", "training", "n_tokens", (F.col("n_known") * 1 + zero("rare_known") - (0 if texts else 1)).alias("n_known"),
+    sums = labelled.mapInArrow(
+        _scored(step, classes, emit, base, emitted, first_shape, discount, unseen),
+        f"doc_id {kind}, training boolean, n_tokens long, n_known long, base double, score double")
+    return sums.select(
+        "doc_id", "training", "n_tokens", (F.col("n_known") - (0 if texts else 1)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("rare_base") - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"),
-        (F.col("score") + zero("rare_score")).alias("score"))
+        (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,6 +167,18 @@ def test_class_bigrams_beat_single_words(spark):
     assert found[0]["train_tokens"] == 150 * 41
 
 
+def test_class_bigrams_learn_the_classes_of_less_frequent_words(spark):
+    # Invented words of one shape: which of the two kinds a less frequent word belongs to shows only in its neighbours.
+    rng, kinds = random.Random(5), [[f"{kind}{k:04d}x" for k in range(1500)] for kind in "ab"]
+    pick = lambda words: words[int(1500 * rng.random() ** 3)]
+    text = lambda: " ".join(pick(kinds[k % 2]) for k in range(60))
+    order = lambda kind: " ".join(kinds[(kind * k) % 2][1400 - k] for k in range(40))
+    rows = [(k, text(), True) for k in range(1500)] + [(9001, order(1), False), (9000, order(0), False)]
+    found = {r["doc_id"]: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()}
+    gain = {k: found[k]["score"] - found[k]["base_score"] for k in (9000, 9001)}
+    assert gain[9001] > gain[9000] + 20, gain
+
+
 def test_exchange_separates_alternating_words():
     pairs = np.zeros((21, 21))
     pairs[:10, 10:20] = pairs[10:20, :10] = 5
