@@ -97,9 +97,14 @@ class Encoder:
         return (self.first[first] if first else b"") + b"".join(map(self.inner.__getitem__, others))
 
 
+def text_encoder(definition: str) -> Encoder:
+    """The encoder of a vocabulary, kept by the Python worker for its next tasks."""
+    return _encoders.get(hash(definition)) or _encoders.setdefault(hash(definition), Encoder(definition))
+
+
 def _encoded(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(hash(definition)) or _encoders.setdefault(hash(definition), Encoder(definition))
+        encoder = text_encoder(definition)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in W.slices(batch, "text"):
