@@ -65,12 +65,14 @@ class _Pieces(dict):
         word = piece.rstrip(_MARKS)
         if not word.isalpha():
             return array("I", self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids).tobytes()
-        # A run of letters is one unit, marks after it another; the model alone then gives the same ids sooner.
-        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-        ids = [t.id for t in self.units(self.lead + spelled)]
         if len(word) < len(piece):
-            ids += [t.id for t in self.units(piece[len(word):])]
-        return array("I", ids).tobytes()
+            # A run of letters is one unit and the marks after it another, so the word's own entry serves here too.
+            return self[word] + self._units(piece[len(word):])
+        # The model alone gives a single unit the same ids sooner.
+        return self._units(self.lead + (word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)))
+
+    def _units(self, spelled: str) -> bytes:
+        return array("I", [t.id for t in self.units(spelled)]).tobytes()
 
 
 class Encoder:
