@@ -27,7 +27,7 @@ from pedalflow.plans import load as PL
 from pedalflow.schema import DIM_STATION_SCHEMA, TRIPS_SCHEMA
 from pedalflow.sources import landing as LD
 from pedalflow.sources.raw import conform_raw_records as _conform
-from pedalflow.storage import Warehouse, fresh_warehouse, read_input
+from pedalflow.storage import Warehouse, fresh_warehouse, input_path, read_input
 from pedalflow.streaming import jobs as ST
 
 # The year whose trips the dashboards and the slice show.
@@ -170,13 +170,22 @@ def run_daily_into(wh, spark: SparkSession, data_dir: str, run_at: dt.datetime |
 
 
 def merge_fact_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact over trip_history, load new sources, merge their trips into the fact."""
+    """Build the fact over trip_history, then load new sources and merge their trips into the fact in one commit."""
     wh = fresh_warehouse(spark, "merge_fact_late_rows")
     history = trips(spark, data_dir)
     PG.build_gold(wh, history, snapshot(spark, data_dir), DASHBOARD_YEAR)
     src, rec = _raw(spark, data_dir)
-    new = PL.load_new_sources(wh, src, rec, read_input(spark, data_dir, "load_history"), RULE_YEAR)
-    return PG.merge_fact(wh, history, new)
+    PL.load_new_sources(wh, src, rec, read_input(spark, data_dir, "load_history"), RULE_YEAR,
+                        also=lambda new: PG.fact_changes(wh, history, new))
+    return PG.read_fact(wh)
+
+
+def replace_resent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the trips of sources that were sent again after they had loaded; returns the staged trips."""
+    wh = fresh_warehouse(spark, "replace_resent_sources")
+    wh.publish((PL.TRIPS, "snapshot", input_path(data_dir, "trip_history")),
+               (PL.HISTORY, "snapshot", input_path(data_dir, "load_history")))
+    return PL.replace_resent_sources(wh, *_raw(spark, data_dir), current_year=RULE_YEAR)
 
 
 def undo_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,9 +423,9 @@ def nearby_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.nearby_stations(_dimension(spark, data_dir), 250.0)
 
 
-def load_landing_folder(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
-    """Load what is new in a landing folder into a lasting warehouse; returns the appended rows."""
-    return PI.ingest_drop_files(Warehouse(spark, warehouse), LD.read_landing_folder(spark, folder), RULE_YEAR)
+def run_landing_folder(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Load what is new in a landing folder into a lasting warehouse and bring its gold tables up to date."""
+    return PI.run_landing_folder(Warehouse(spark, warehouse), folder, DASHBOARD_YEAR, RULE_YEAR)
 
 
 # --- streams ------------------------------------------------------------------------------

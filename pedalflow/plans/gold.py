@@ -3,9 +3,7 @@
 ``build_gold`` writes the upserted station dimension, the year slice and
 the daily station fact into fresh folders, checks primary and foreign keys,
 and publishes all three in one commit record, so they change together or
-not at all. The fact is stored partitioned by month; ``merge_fact`` rewrites
-only the month folders holding trip dates touched by new trips and keeps
-the other folders of the current version by reference.
+not at all. ``fact_changes`` writes only the dates that new trips touch.
 """
 
 from __future__ import annotations
@@ -29,16 +27,10 @@ class KeyCheckFailed(RuntimeError):
     """The built dimension or fact breaks a key; nothing was published."""
 
 
-def _fact_month_folders(wh: Warehouse, version: str) -> list[str]:
-    months = read_written(wh.spark, "trip_month string", version).select("trip_month").distinct().collect()
-    return [f"{version}/trip_month={r['trip_month'].isoformat()}" for r in months]
-
-
-def write_fact_version(wh: Warehouse, fact: DataFrame) -> list[str]:
-    """Write fact rows partitioned by month into a fresh folder; returns its month folders."""
-    version = wh.write_snapshot(FACT, fact.withColumn("trip_month", F.trunc("trip_date", "MM"))
-                                .repartition("trip_month"), ["trip_month"])
-    return _fact_month_folders(wh, version)
+def write_fact_version(wh: Warehouse, fact: DataFrame) -> str:
+    """Write a whole fact table, partitioned by month, into a fresh folder."""
+    return wh.write_snapshot(FACT, fact.withColumn("trip_month", F.trunc("trip_date", "MM"))
+                             .repartition("trip_month"), ["trip_month"])
 
 
 def read_fact(wh: Warehouse) -> DataFrame:
@@ -58,52 +50,34 @@ def build_gold(wh: Warehouse, staged: DataFrame, station_snapshot: DataFrame | N
     slice_path = wh.write_snapshot(SLICE, year_slice(staged.select(*STAGED_COLUMNS), year)
                                    .withColumn("start_month", F.trunc(F.to_date("starttime"), "MM")),
                                    ["start_month"])
-    fact_folders = write_fact_version(wh, daily_station_trips(staged))
-    dim = spark.read.parquet(dim_path)
-    fact = spark.read.parquet(*fact_folders) if fact_folders else spark.createDataFrame([], FACT_SCHEMA)
+    fact_path = write_fact_version(wh, daily_station_trips(staged))
+    dim, fact = spark.read.parquet(dim_path), read_written(spark, FACT_SCHEMA, fact_path)
     problems = key_problems(dim, fact).limit(5).collect()
     if problems:
         raise KeyCheckFailed(f"gold build not published: {[tuple(p) for p in problems]}")
-    entries = [(DIM, "snapshot", dim_path), (SLICE, "snapshot", slice_path)]
-    entries += [(FACT, "snapshot", f) for f in fact_folders]
-    if not fact_folders:
-        entries.append((FACT, "snapshot", wh.write_snapshot(FACT, spark.createDataFrame([], FACT_SCHEMA))))
-    wh.publish(*entries)
+    wh.publish((DIM, "snapshot", dim_path), (SLICE, "snapshot", slice_path), (FACT, "snapshot", fact_path))
     return read_fact(wh)
 
 
-def merge_fact(wh: Warehouse, staged_before: DataFrame, new_trips: DataFrame) -> DataFrame:
-    """Merge new trips (late ones included) into the current fact, rewriting only touched months.
+def fact_changes(wh: Warehouse, staged_before: DataFrame, new_trips: DataFrame) -> list[tuple[str, str, str]]:
+    """Write the fact's rows for the dates that new trips touch; returns the entries that publish them.
 
     Affected dates are the start dates of new trips with a start or an end
     station, since either changes the fact on that date. Their rows are
-    recomputed from all trips of those dates; rows of other dates in the
-    same month folders are copied unchanged and other folders are kept.
+    recomputed from all trips of those dates and replace the earlier ones;
+    no row of another date is written. Publish the entries together with the
+    new trips, so that a stop leaves both or neither.
     """
-    spark = new_trips.sparkSession
     touched = (new_trips.where(F.col("starttime").isNotNull()
                                & (F.col("start_station_id").isNotNull() | F.col("end_station_id").isNotNull()))
                .select(trip_day().alias("trip_date")).distinct())
     # Bounded by the calendar days the new trips cover.
     days = [r["trip_date"] for r in touched.collect()]
     if not days:
-        return read_fact(wh)
-    months = sorted({d.replace(day=1) for d in days})
-    snaps, _ = wh.layout(FACT)
-    month_tags = {f"trip_month={m.isoformat()}" for m in months}
-    keep = [p for p in snaps if p.rsplit("/", 1)[-1] not in month_tags]
-    rewrite = [p for p in snaps if p.rsplit("/", 1)[-1] in month_tags]
-    day_set = F.lit(days)
-    lo = ntz(min(days))
-    hi = ntz(max(days) + dt.timedelta(days=1))
+        return []
     # The range lets the scan skip row groups and files; the day list is exact.
-    affected_trips = (staged_before.select(*STAGED_COLUMNS).unionByName(new_trips.select(*STAGED_COLUMNS))
-                      .where((F.col("starttime") >= lo) & (F.col("starttime") < hi))
-                      .where(F.array_contains(day_set, trip_day())))
-    fresh = daily_station_trips(affected_trips)
-    if rewrite:
-        old = spark.read.parquet(*rewrite).where(~F.array_contains(day_set, F.col("trip_date")))
-        fresh = fresh.unionByName(old.select(*FACT_SCHEMA.names))
-    folders = write_fact_version(wh, fresh)
-    wh.publish(*[(FACT, "snapshot", f) for f in keep + folders])
-    return read_fact(wh)
+    affected = (staged_before.select(*STAGED_COLUMNS).unionByName(new_trips.select(*STAGED_COLUMNS))
+                .where((F.col("starttime") >= ntz(min(days))) & (F.col("starttime") < ntz(max(days) + dt.timedelta(days=1))))
+                .where(F.array_contains(F.lit(days), trip_day())))
+    keys = wh.spark.createDataFrame([(d,) for d in days], "trip_date date").coalesce(1)
+    return wh.write_replacement(FACT, daily_station_trips(affected), keys)

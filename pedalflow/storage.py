@@ -3,8 +3,8 @@
 Output tables live under a *warehouse* folder. Each write goes to a fresh
 folder that no reader knows about; a small commit record written last makes
 it visible. A table is either a snapshot (a new version replaces the old
-one) or a series of appended batches. Several tables named in one commit
-record change together or not at all, a job that stops half way leaves only
+one) or a series of appended batches; a batch can also replace earlier rows
+by their keys. Several tables named in one commit record change together or not at all, a job that stops half way leaves only
 invisible folders behind, and a job never overwrites a folder it reads.
 
 Paths are plain strings, so the warehouse can sit on any file system Spark
@@ -31,9 +31,14 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where a given Parquet table lies: ``<data_dir>/<name>.parquet``."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the given Parquet tables, ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One of the given Parquet tables."""
+    return spark.read.parquet(input_path(data_dir, name))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -92,8 +97,10 @@ class Warehouse:
 
         ``kind`` is ``snapshot`` (all snapshot paths of one commit replace the
         table's content), ``batch`` (the path is a batch id appended to the
-        table's partitioned folder) or ``create`` (the table exists, empty;
-        the path holds its schema as JSON).
+        table's partitioned folder), ``removal`` (the path names the keys of
+        earlier rows that are gone) or ``create`` (the table exists, empty;
+        the path holds its schema as JSON). A snapshot's path may also be an
+        existing Parquet folder outside the warehouse, which is only read.
         """
         if not entries:
             return
@@ -119,45 +126,50 @@ class Warehouse:
         self._cache = [tuple(r) for r in df.orderBy("seq").collect()]
         return self._cache
 
-    def layout(self, table: str) -> tuple[list[str], list[str]]:
-        """(snapshot folders, appended batch ids) that make up ``table`` now."""
-        snaps: list[str] = []
-        batches: list[str] = []
+    def layout(self, table: str) -> tuple[list[str], list[str], list[str]]:
+        """(snapshot folders, appended batch ids, folders of removed keys) that make up ``table`` now."""
+        parts: dict[str, list[str]] = {"snapshot": [], "batch": [], "removal": []}
         last_seq = None
         for seq, t, kind, path in self._commits():
-            if t != table:
+            if t != table or kind == "create":
                 continue
-            if kind == "create":
-                continue
-            if kind == "snapshot":
-                if seq != last_seq:
-                    snaps, batches = [], []
-                snaps.append(path)
+            if kind == "snapshot" and seq != last_seq:
+                parts = {k: [] for k in parts}
                 last_seq = seq
-            else:
-                batches.append(path)
-        return snaps, batches
+            parts[kind].append(path)
+        return parts["snapshot"], parts["batch"], parts["removal"]
+
+    def changed(self, table: str) -> int:
+        """When ``table`` last changed, as the number of its latest commit; 0 if it never held anything."""
+        return max((seq for seq, t, kind, _ in self._commits() if t == table and kind != "create"), default=0)
 
     def exists(self, table: str) -> bool:
         return any(t == table for _, t, _, _ in self._commits())
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """The current content of ``table`` with ``schema``; empty when it has none."""
-        snaps, batches = self.layout(table)
+        snaps, batches, removals = self.layout(table)
         cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
         parts = []
         if snaps:
-            parts.append(read_written(self.spark, schema, *snaps).select(*cols))
+            parts.append(read_written(self.spark, schema, *snaps).select(*cols, F.lit("").alias("load_batch")))
         if batches:
             with_batch = T.StructType([*schema.fields, T.StructField("load_batch", T.StringType())])
             appended = read_written(self.spark, with_batch, f"{self.root}/{table}/appended")
-            parts.append(appended.where(F.col("load_batch").isin(*batches)).select(*cols))
+            parts.append(appended.where(F.col("load_batch").isin(*batches)).select(*cols, "load_batch"))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        if removals:
+            gone = self.spark.read.parquet(*removals)
+            same = out["load_batch"] < gone["removed_before"]
+            for key in gone.columns:
+                if key != "removed_before":
+                    same = same & (out[key] == gone[key])
+            out = out.join(gone, same, "left_anti")
+        return out.select(*schema.names)
 
     def creations(self, tables: dict[str, T.StructType]) -> list[tuple[str, str, str]]:
         """Commit entries creating each absent table, empty, with its schema recorded."""
@@ -201,6 +213,18 @@ class Warehouse:
         return batch
 
 
+    def write_replacement(self, table: str, df: DataFrame, keys: DataFrame,
+                          partition_by: list[str] | None = None) -> list[tuple[str, str, str]]:
+        """Write rows that replace all earlier ones with the given ``keys`` (distinct rows of key columns).
+
+        Nothing else is rewritten: readers leave out earlier rows whose key is
+        listed. Publish the returned entries together.
+        """
+        batch = self.write_batch(table, df, partition_by)
+        gone = self.write_snapshot(f"{table}_removed", keys.withColumn("removed_before", F.lit(batch)))
+        return [(table, "batch", batch), (table, "removal", gone)]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores when the scan yields fewer partitions than cores.
 

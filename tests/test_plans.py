@@ -62,12 +62,16 @@ def test_load_new_sources_rerun_adds_nothing(spark, warehouse, raw):
 def test_merge_equals_full_rebuild(spark, warehouse, raw):
     d, src, rec = raw
     history = read_input(spark, d, "trip_history")
-    snapshot = read_input(spark, d, "station_snapshot")
-    PG.build_gold(warehouse, history, snapshot)
-    new = PL.load_new_sources(warehouse, src, rec, read_input(spark, d, "load_history"), 2026)
-    merged = PG.merge_fact(warehouse, history, new)
+    PG.build_gold(warehouse, history, read_input(spark, d, "station_snapshot"))
+    new = PL.load_new_sources(warehouse, src, rec, read_input(spark, d, "load_history"), 2026,
+                              also=lambda rows: PG.fact_changes(warehouse, history, rows))
     full = daily_station_trips(history.select(*STAGED_COLUMNS).unionByName(new.select(*STAGED_COLUMNS)))
-    assert spark_rows(merged) == spark_rows(full)
+    assert spark_rows(PG.read_fact(warehouse)) == spark_rows(full)
+    # Only the touched dates were written, in the same commit as the trips.
+    written = spark.read.parquet(f"{warehouse.root}/{PG.FACT}/appended")
+    touched = {r[0] for r in new.select(F.to_date("starttime")).distinct().collect()}
+    assert {r[0] for r in written.select("trip_date").distinct().collect()} <= touched
+    assert warehouse.changed(PG.FACT) == warehouse.changed(PL.TRIPS)
 
 
 def test_build_gold_twice_is_stable_and_keys_hold(spark, warehouse, data_root):

@@ -1,93 +1,68 @@
-"""Raw-record reports against plain-Python computations over the same rows."""
+"""Raw-record reports on small made-up records with expected rows written by hand."""
 
 from __future__ import annotations
 
-import math
+import datetime as dt
 
-import pyarrow.parquet as pq
 import pytest
 
-from pedalflow import jobs
-
-from test_raw_brute_force import ALIASES, clean, number, timestamp
-
-
-def _conformed(d):
-    headers = {r["source_id"]: r["header"] for r in pq.read_table(f"{d}/raw_sources.parquet").to_pylist()}
-    for r in pq.read_table(f"{d}/raw_records.parquet").to_pylist():
-        names = [ALIASES.get(h.lstrip("﻿").strip().lower()) for h in headers.get(r["source_id"], [])]
-        raw = {}
-        for i, c in enumerate(names):
-            if c is not None:
-                raw[c] = r["fields"][i] if i < len(r["fields"]) else None
-        yield r["source_id"], raw
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_bad_timestamps_and_year_coverage(spark, data_root, folder):
-    d = f"{data_root}/{folder}"
-    bad: dict = {}
-    cover: dict = {}
-    for sid, raw in _conformed(d):
-        n, y = cover.get(sid, (0, 0))
-        st = timestamp(raw.get("starttime"))
-        cover[sid] = (n + 1, y + (1 if st is not None and st.year == 2025 else 0))
-        for col in ("starttime", "stoptime"):
-            v = raw.get(col)
-            prepared = (v or "").strip().replace("T", " ").replace("Z", "")
-            if prepared and timestamp(v) is None:
-                bad.setdefault((sid, col), []).append(v)
-    got = {(r[0], r[1]): (r[2], r[3]) for r in jobs.bad_timestamp_report(spark, d).collect()}
-    assert got == {k: (len(v), len(set(v))) for k, v in bad.items()}
-    got = {r[0]: (r[1], r[2]) for r in jobs.source_year_coverage(spark, d).collect()}
-    assert got == cover
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_station_id_merges(spark, data_root, folder):
-    d = f"{data_root}/{folder}"
-    values: dict = {}
-    for _, raw in _conformed(d):
-        for col in ("start_station_id", "end_station_id"):
-            x = number(clean(raw.get(col)))
-            if x is None or math.isnan(x) or math.isinf(x):
-                continue
-            t = int(x)
-            if -(2**63) <= t < 2**63:
-                values.setdefault(t, []).append(x + 0.0)
-    expected = {k: (sorted(set(v)), len(v)) for k, v in values.items() if len(set(v)) >= 2}
-    got = {r[0]: (list(r[1]), r[2]) for r in jobs.station_id_merges(spark, d).collect()}
-    assert got == expected
-
-
-def test_discover_sources(spark, data_root):
-    d = f"{data_root}/sf0.01"
-    rows = pq.read_table(f"{d}/drop_files.parquet").to_pylist()
-    expected = {(r["path"], "csv" if r["path"].endswith(".csv") else "zip", len(r["body"])) for r in rows
-                if r["path"].endswith((".csv", ".zip")) and not any(s.startswith(".") for s in r["path"].split("/"))}
-    assert {tuple(r) for r in jobs.discover_sources(spark, d).collect()} == expected
-
-
-def test_gold_key_check_is_empty(spark, data_root):
-    assert jobs.gold_key_check(spark, f"{data_root}/odd").count() == 0
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_source_freshness(spark, data_root, folder):
-    d = f"{data_root}/{folder}"
-    span: dict = {}
-    for sid, raw in _conformed(d):
-        n, lo, hi = span.get(sid, (0, None, None))
-        st = timestamp(raw.get("starttime"))
-        if st is not None:
-            lo = st if lo is None else min(lo, st)
-            hi = st if hi is None else max(hi, st)
-        span[sid] = (n + 1, lo, hi)
-    expected = {}
-    for s in pq.read_table(f"{d}/raw_sources.parquet").to_pylist():
-        label = s["path"] if s["member"] is None else f"{s['path']}::{s['member']}"
-        n, lo, hi = span.get(s["source_id"], (0, None, None))
-        lag = (s["landed_at"].date() - hi.date()).days if hi is not None else None
-        expected[label] = (n, lo, hi, s["landed_at"], lag)
-    got = {r[0]: tuple(r[1:]) for r in jobs.source_freshness(spark, d).collect()}
-    assert got == expected
+from pedalflow.operators import gold, quality
+from pedalflow.sources.landing import discover_sources
+from pedalflow.sources.raw import conform_raw_records
+
+LANDED = dt.datetime(2025, 3, 10, 6)
+
+
+@pytest.fixture(scope="module")
+def raw(spark):
+    sources = spark.createDataFrame([
+        (1, "a.csv", None, ["starttime", "stoptime", "start station id", "end station id"], LANDED),
+        (2, "b.zip", "m.csv", ["ended_at", "started_at", "start_station_id"], LANDED),
+        (3, "empty.csv", None, ["started_at"], LANDED),
+    ], "source_id long, path string, member string, header array<string>, landed_at timestamp_ntz")
+    records = spark.createDataFrame([
+        (1, 2, ["2025-03-01 10:00:00", "9/1/2014 00:00:25", "72", "79.0"]),
+        (1, 3, [" ", "NULL", "72.0", "JC013"]),
+        (1, 4, ["2024-12-31 23:59:59.9", "NULL", "5329.03", "5329.08"]),
+        (1, 5, ["2025-02-30 10:00:00", "", "inf", ""]),
+        (2, 2, ["2025-03-05T08:10:00Z", "2025-03-05T08:00:00Z", "5329.03"]),
+        (2, 3, ["\\N", "2025-13-01", "-72.5"]),
+    ], "source_id long, line_no long, fields array<string>")
+    return sources, records, conform_raw_records(sources, records)
+
+
+def test_bad_timestamps(raw):
+    assert {tuple(r) for r in quality.bad_timestamp_report(raw[2]).collect()} == {
+        (1, "starttime", 1, 1), (1, "stoptime", 3, 2), (2, "starttime", 1, 1), (2, "stoptime", 1, 1)}
+
+
+def test_year_coverage(raw):
+    assert {tuple(r) for r in quality.source_year_coverage(raw[2], 2025).collect()} == {(1, 4, 1), (2, 2, 1)}
+    assert {tuple(r) for r in quality.source_year_coverage(raw[2], 2024).collect()} == {(1, 4, 1), (2, 2, 0)}
+
+
+def test_merged_station_ids(raw):
+    assert [(r[0], list(r[1]), r[2]) for r in quality.station_id_merges(raw[2]).collect()] == [(5329, [5329.03, 5329.08], 3)]
+
+
+def test_freshness(raw):
+    start = dt.datetime
+    assert {tuple(r) for r in quality.source_freshness(raw[0], raw[2]).collect()} == {
+        ("a.csv", 4, start(2024, 12, 31, 23, 59, 59), start(2025, 3, 1, 10), LANDED, 9),
+        ("b.zip::m.csv", 2, start(2025, 3, 5, 8), start(2025, 3, 5, 8), LANDED, 5),
+        ("empty.csv", 0, None, None, LANDED, None)}
+
+
+def test_discovered_files(spark):
+    paths = ["a.csv", "x/b.zip", "x/C.CSV", "notes.txt", ".hidden/d.csv", "x/.e.csv", "f.csv.partial"]
+    files = spark.createDataFrame([(p, b"12345", LANDED) for p in paths], "path string, body binary, modified_at timestamp_ntz")
+    assert {tuple(r) for r in discover_sources(files).collect()} == {("a.csv", "csv", 5), ("x/b.zip", "zip", 5)}
+
+
+def test_key_problems(spark):
+    dim = spark.createDataFrame([(1, "A", 0.0, 0.0), (1, "B", 0.0, 0.0)], "station_id int, station_name string, lat double, lon double")
+    day = dt.date(2025, 1, 1)
+    fact = spark.createDataFrame([(day, 1, 1, 0, None), (day, 2, 1, 0, None)],
+                                 "trip_date date, station_id int, trips_started long, trips_ended long, avg_trip_duration_sec long")
+    assert gold.key_problems(dim, fact).count() == 2
+    assert gold.key_problems(dim.limit(1), fact.where("station_id = 1")).count() == 0

@@ -13,10 +13,12 @@ from pedalflow.functions.durations import seconds_between
 from pedalflow.functions.numbers import truncated
 from pedalflow.operators.graph import station_networks
 from pedalflow.plans import load as PL
-from pedalflow.schema import LOAD_HISTORY_SCHEMA, TRIPS_SCHEMA
+from pedalflow.schema import AUDIT_SCHEMA, LOAD_HISTORY_SCHEMA, TRIPS_SCHEMA
 from pedalflow.sources import landing
 from pedalflow.storage import Warehouse, read_input
 
+from helpers import spark_rows
+
 
 @pytest.fixture()
 def raw(spark, data_root):
@@ -42,6 +44,16 @@ def test_second_load_appends_no_source_twice(warehouse, raw):
     assert warehouse.read(PL.TRIPS, TRIPS_SCHEMA).count() == once > 0
 
 
+@pytest.mark.parametrize("load", [PL.load_sources, PL.quarantine_bad_rows])
+def test_rerun_keeps_one_audit_row_per_source(warehouse, raw, load):
+    sources, records, _ = raw
+    load(warehouse, sources, records, 2026)
+    trips, audit = warehouse.read(PL.TRIPS, TRIPS_SCHEMA).count(), spark_rows(warehouse.read(PL.AUDIT, AUDIT_SCHEMA))
+    load(warehouse, sources, records, 2026)
+    assert warehouse.read(PL.TRIPS, TRIPS_SCHEMA).count() == trips > 0
+    assert spark_rows(warehouse.read(PL.AUDIT, AUDIT_SCHEMA)) == audit and len(audit) == sources.count()
+
+
 def test_unreadable_commit_log_is_an_error(spark, tmp_path):
     log = tmp_path / "warehouse" / "_commits" / "1"
     log.mkdir(parents=True)
