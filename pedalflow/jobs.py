@@ -13,12 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators import bikes as B
+from pedalflow.operators import fleet as FL
 from pedalflow.operators import forecast as FC
 from pedalflow.operators import gold as G
 from pedalflow.operators import graph as GR
+from pedalflow.operators import history as H
 from pedalflow.operators import normalize as N
 from pedalflow.operators import quality as Q
 from pedalflow.operators import reports as R
+from pedalflow.operators import ride_time as RT
 from pedalflow.operators import sketches as SK
 from pedalflow.operators import spatial as SP
 from pedalflow.plans import gold as PG
@@ -412,13 +415,25 @@ def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.predict_trip_duration(trips(spark, data_dir))
+    return RT.predict_trip_duration(read_input(spark, data_dir, "metered_trips"))
 
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bike_relocations(trips(spark, data_dir))
 
 
+def peak_bikes_out_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FL.peak_bikes_out_by_day(trips(spark, data_dir))
+
+
+def station_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.station_dimension_history(read_input(spark, data_dir, "station_builds"))
+
+
+def trips_with_published_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.trips_with_published_stations(trips(spark, data_dir), read_input(spark, data_dir, "station_builds"))
+
+
 def nearby_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.nearby_stations(_dimension(spark, data_dir), 250.0)
 

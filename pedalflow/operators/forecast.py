@@ -1,8 +1,7 @@
-"""Demand forecasting and trip-duration prediction from staged trips.
+"""Demand forecasting from staged trips.
 
-Both models are aggregations: they learn per-station or per-route
-statistics with partial aggregates and score by joining those small
-tables to the rows to predict.
+The model is an aggregation: it learns per-station statistics with partial
+aggregates and predicts from those small tables.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.durations import derived_duration
-from pedalflow.functions.wallclock import ntz
 from pedalflow.operators.gold import daily_departures
 from pedalflow.storage import checkpoint_root
 
@@ -63,88 +60,3 @@ def forecast_station_demand(trips: DataFrame, horizon_start: dt.date = dt.date(2
            .withColumn("lam", F.coalesce("rate", F.lit(0.0)) * F.lit(season))
            .select("station_id", F.explode(days).alias("trip_date"), "lam"))
     return out.select(F.col("station_id").cast("int"), "trip_date", _poisson_median(F.col("lam")).alias("forecast"))
-
-
-_LEVELS = [
-    ["start_station_id", "end_station_id", "usertype"],
-    ["start_station_id", "end_station_id"],
-    ["start_station_id", "start_hour"],
-    ["usertype", "rideable_type"],
-]
-
-# Candidate back-off chains, most specific level first; every chain ends in
-# the overall median.
-_CHAINS = [[], [0, 1, 2, 3], [1, 3], [0], [1], [2], [3]]
-
-
-def _features(trips: DataFrame) -> DataFrame:
-    d = derived_duration(F.col("tripduration"), F.col("starttime"), F.col("stoptime"))
-    return trips.withColumn("_d", d).withColumn("start_hour", F.hour("starttime"))
-
-
-def _level_medians(train: DataFrame, min_support: int) -> list[DataFrame]:
-    """One table per feature level: median training duration per group with enough support."""
-    out = []
-    for i, keys in enumerate(_LEVELS):
-        out.append(train.groupBy(*[F.col(k).alias(f"_k{i}_{k}") for k in keys])
-                   .agg(F.percentile_approx("_d", 0.5, 1000).alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_c{i}"))
-                   .where(F.col(f"_c{i}") >= min_support).drop(f"_c{i}"))
-    return out
-
-
-def _attach(rows: DataFrame, medians: list[DataFrame], levels: list[int] | None = None) -> DataFrame:
-    """``rows`` with one median column per level (NULL where its group is too small)."""
-    for i in range(len(medians)) if levels is None else levels:
-        med, keys = medians[i], _LEVELS[i]
-        cond = [F.col(k).eqNullSafe(F.col(f"_k{i}_{k}")) for k in keys]
-        rows = rows.join(med, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
-    return rows
-
-
-def _chain(chain: list[int], overall: float):
-    return F.coalesce(*[F.col(f"_m{i}").cast("double") for i in chain], F.lit(overall))
-
-
-def _overall(train: DataFrame) -> float:
-    # One number: the overall median of the training durations.
-    return float(train.agg(F.percentile_approx("_d", 0.5, 10000)).first()[0] or 600)
-
-
-def predict_trip_duration(trips: DataFrame, test_start: dt.datetime = dt.datetime(2025, 12, 1),
-                          test_end: dt.datetime = dt.datetime(2026, 1, 1), min_support: int = 5,
-                          validation_days: int = 30) -> DataFrame:
-    """Predicted duration per test ride from route, station, hour and rider features.
-
-    Predictions are medians of training durations within feature groups,
-    backing off to coarser groups and finally to the overall median; medians
-    minimize absolute error in log space. Which back-off chain to use is
-    chosen on a validation window, the last ``validation_days`` before
-    ``test_start``, fitted on the trips before it: each level's medians are
-    computed once, and every candidate chain is scored in one aggregation.
-    The chosen chain is then applied with medians of all training trips.
-    Training rows are trips before ``test_start`` with derived durations from
-    60 seconds to one day.
-    """
-    base = _features(trips)
-    labelled = base.where(F.col("_d").between(60, 86400))
-    train = labelled.where(F.col("starttime") < ntz(test_start))
-    cut = test_start - dt.timedelta(days=validation_days)
-    fit = train.where(F.col("starttime") < ntz(cut))
-    valid = train.where(F.col("starttime") >= ntz(cut)) \
-        .where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
-    scored = _attach(valid, _level_medians(fit, min_support))
-    fit_overall = _overall(fit)
-    errs = scored.agg(*[F.avg(F.abs(F.log(_chain(c, fit_overall)) - F.log("_d"))).alias(f"e{j}")
-                        for j, c in enumerate(_CHAINS)]).first()
-    # One validation error per candidate chain; ties go to the simpler chain.
-    ranked = [(float("inf") if errs[j] is None else errs[j], len(c), j) for j, c in enumerate(_CHAINS)]
-    best = _CHAINS[min(ranked)[2]]
-    test = (base.where((F.col("starttime") >= ntz(test_start)) & (F.col("starttime") < ntz(test_end))
-                       & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
-                       & F.col("ride_id").isNotNull())
-            .groupBy("ride_id")
-            .agg(F.min(F.struct("starttime", "start_station_id", "end_station_id", "usertype",
-                                "rideable_type", "start_hour")).alias("f"))
-            .select("ride_id", "f.*"))
-    out = _attach(test, _level_medians(train, min_support), sorted(set(best)))
-    return out.select("ride_id", _chain(best, _overall(train)).alias("predicted_sec"))

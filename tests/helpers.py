@@ -7,7 +7,8 @@ import math
 
 import duckdb
 
-TABLES = ["trip_history", "raw_sources", "raw_records", "drop_files", "station_snapshot", "load_history"]
+TABLES = ["trip_history", "raw_sources", "raw_records", "drop_files", "station_snapshot", "load_history",
+          "station_builds", "metered_trips", "station_polls", "overlapping_trips"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalflow import jobs
+from pedalflow.operators.fleet import peak_bikes_out_by_day
+from pedalflow.operators.history import station_dimension_history
+from pedalflow.operators.ride_time import predict_trip_duration
 from pedalflow.storage import read_input
 
-from helpers import duck
+from helpers import duck, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -122,12 +126,44 @@ def test_forecast_beats_same_weekday_baseline(spark, sf01):
     assert mae[0] <= mae[1]
 
 
-def test_duration_predictions_cover_each_test_ride(spark, sf01):
-    p = jobs.predict_trip_duration(spark, sf01)
-    rows = p.collect()
-    assert len(rows) == len({r["ride_id"] for r in rows})
-    assert all(r["predicted_sec"] > 0 for r in rows)
-    expected = duck(sf01).sql("""SELECT count(DISTINCT ride_id) FROM trip_history WHERE ride_id IS NOT NULL
-        AND starttime >= TIMESTAMP '2025-12-01' AND starttime < TIMESTAMP '2026-01-01'
-        AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL""").fetchall()[0][0]
-    assert len(rows) == expected
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_duration_predictions_beat_the_median(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    con = duck(data_dir)
+    con.register("p", jobs.predict_trip_duration(spark, data_dir).toPandas())
+    rides, distinct, least, labelled, error, plain = con.sql("""
+      WITH r AS (SELECT DISTINCT ON (ride_id) *, date_diff('second', starttime, stoptime) AS s FROM metered_trips),
+      m AS (SELECT median(s) AS m FROM r WHERE starttime < '2025-12-01' AND s BETWEEN 60 AND 86400),
+      t AS (SELECT ride_id, s FROM r WHERE starttime >= '2025-12-01' AND starttime < '2026-01-01'
+            AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL)
+      SELECT count(*), count(DISTINCT p.ride_id), min(predicted_sec), count(*) FILTER (WHERE s BETWEEN 60 AND 86400),
+             avg(abs(ln(predicted_sec) - ln(s))) FILTER (WHERE s BETWEEN 60 AND 86400),
+             avg(abs(ln(m) - ln(s))) FILTER (WHERE s BETWEEN 60 AND 86400)
+      FROM t FULL JOIN p USING (ride_id), m""").fetchall()[0]
+    assert rides == distinct and least > 0 and labelled > 20
+    assert error <= 0.7 * plain
+
+
+def test_ride_time_without_training_rides(spark, data_root):
+    rides = spark.read.parquet(f"{data_root}/sf0.001/metered_trips.parquet").where("starttime >= '2025-12-01'")
+    assert {r["predicted_sec"] for r in predict_trip_duration(rides).collect()} == {1.0}
+
+
+def test_peak_of_rides_that_last_for_days(spark):
+    at = lambda day, hour, minute=0: dt.datetime(2025, 1, day, hour, minute)
+    rides = [("a", at(1, 8), at(4, 8)), ("a", at(1, 8), at(4, 8)), ("b", at(1, 8), at(1, 9)), ("c", at(1, 9), at(1, 10)),
+             ("d", at(3, 12), at(3, 13)), ("e", at(3, 13), at(3, 13)), ("f", at(5, 0), None), ("g", None, at(5, 1)),
+             ("h", at(4, 8), at(4, 9)), ("i", at(6, 2), at(6, 1))]
+    found = peak_bikes_out_by_day(spark.createDataFrame(rides, "source string, starttime timestamp_ntz, stoptime timestamp_ntz"))
+    # On the 4th one ride is out from midnight on; it ends in the instant in which the next one starts.
+    assert spark_rows(found) == [(dt.date(2025, 1, 1), 3, 2, at(1, 8)), (dt.date(2025, 1, 3), 1, 2, at(3, 12)),
+                                 (dt.date(2025, 1, 4), 1, 1, at(4, 0))]
+
+
+def test_values_that_come_back_are_a_new_version(spark):
+    at = lambda day: dt.datetime(2025, 1, day)
+    rows = [(at(1), 1, "A", 1.0, None), (at(2), 1, "A", 1.0, None), (at(3), 1, "A ", 1.0, None), (at(5), 1, "A", 1.0, None),
+            (at(5), 1, "A", 1.0, None), (at(4), 2, None, 0.0, 1.0)]
+    found = station_dimension_history(spark.createDataFrame(rows, "built_at timestamp_ntz, station_id int, station_name string, lat double, lon double"))
+    assert spark_rows(found) == [(1, "A", 1.0, None, at(1), at(3)), (1, "A", 1.0, None, at(5), None),
+                                 (1, "A ", 1.0, None, at(3), at(5)), (2, None, 0.0, 1.0, at(4), None)]
