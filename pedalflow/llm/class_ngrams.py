@@ -4,12 +4,13 @@ A text's probability is the product, over its words and its end, of the chance
 that the word's class follows the class before it and that the class emits the
 word. Exchange clustering assigns the most frequent words to classes: it moves
 one word at a time to the class that makes the training texts likeliest. Every
-other word that occurs twice or more then moves, in rounds over all texts, to
-the class that its neighbours' classes make likeliest. Words seen once or never
-belong to classes by their shape (length and last character).
+other word with enough occurrences then moves, in rounds over all texts, to the
+class that its neighbours' classes make likeliest. Rare and unseen words belong
+to classes by their shape (length and last character).
 
-Word counts and classes cover all training texts and stay in a table. A bounded
-number of frequent words is held by every task; the others are joined.
+Word counts cover all training texts and stay in a table. A bounded number of
+frequent words is held by every task. The others are few in any text, and only
+their counts are joined, as sums per text.
 """
 
 from __future__ import annotations
@@ -28,15 +29,22 @@ from pedalflow.storage import read_input
 #: Shapes of words; the last four bits of a word's key.
 SHAPES = 16
 
-#: Codes of words that every task knows, then one for each shape and one for the end of a text; together 16 bits.
-KNOWN_WORDS = 65536 - SHAPES - 1
-END = 65535
+#: Codes of words that every task knows, by falling frequency, then one for each shape and one for the end of a text.
+CODES = 1 << 20
+FIRST_SHAPE, END = CODES - SHAPES - 1, CODES - 1
+KNOWN_WORDS = FIRST_SHAPE
 
 #: Words that exchange clustering assigns, and how often it goes through them at most.
 CLUSTERED_WORDS, ROUNDS = 1000, 6
 
-#: How often all other repeated words move.
-MOVES = 2
+#: Occurrences from which on other words move too, and how often they do. Fewer say too little about a word's neighbours.
+LEAST_SEEN, MOVES = 10, 2
+
+#: Tokens that a counting task gets at least, so that it adds up much before it passes anything on.
+COUNTED_TOKENS = 1 << 25
+
+#: How likely an unseen word is, compared with a word of its shape that was seen once.
+UNSEEN = 0.5
 
 #: Weight of a class's overall share in the chance that it follows another.
 SMOOTHING = 20.0
@@ -75,16 +83,17 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of(*merged(parts))
 
 
-def _coded(known: np.ndarray):
-    """Texts as 16-bit codes, with the keys of the words that have no code of their own."""
+def _coded(known: np.ndarray, ranks: np.ndarray):
+    """Texts as 32-bit codes, with the keys of the words that have no code of their own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch, "text"):
                 words, ends = word_keys(part.column("text"))
                 at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 found = known[at] == words if len(known) else np.zeros(len(words), bool)
-                codes = np.where(found, at, KNOWN_WORDS + (words & np.uint64(SHAPES - 1)).astype(np.int64))
-                codes = np.insert(codes, ends[1:], END).astype("<u2")
+                own = ranks[at] if len(known) else at
+                codes = np.where(found, own, FIRST_SHAPE + (words & np.uint64(SHAPES - 1)).astype(np.int64))
+                codes = np.insert(codes, ends[1:], END).astype("<u4")
                 code_ends = ends + np.arange(len(ends))
                 rare = words[~found].view(np.int64)
                 rare_ends = W.running(~found)[ends].astype(np.int32)
@@ -95,6 +104,11 @@ def _coded(known: np.ndarray):
     return run
 
 
+def _codes(batch: pa.RecordBatch) -> np.ndarray:
+    """The codes of all texts of a batch in a row."""
+    return np.frombuffer(b"".join(batch.column("codes").to_pylist()), "<u4").astype(np.int64)
+
+
 def _pairs(symbols: np.ndarray):
     """Counts of adjacent symbols; a text begins after an end."""
     size = int(symbols.max()) + 1
@@ -102,14 +116,22 @@ def _pairs(symbols: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size * size, np.int64)
         for batch in batches:
-            codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), "<u2")
-            now = symbols[codes]
+            now = symbols[_codes(batch)]
             counts += np.bincount(np.concatenate([[size - 1], now[:-1]]) * size + now, minlength=size * size)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(counts[at])], ["pair", "n"])
     return run
 
 
+def pair_counts(texts: DataFrame, symbols: np.ndarray) -> np.ndarray:
+    """How often each symbol follows another in all texts: a square matrix."""
+    found = texts.select("codes").mapInArrow(_pairs(symbols), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    size = int(symbols.max()) + 1
+    pairs = np.zeros(size * size)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return pairs.reshape(size, size)
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
@@ -163,91 +185,74 @@ def exchange_clusters(pairs: np.ndarray, free: int, classes: int | None = None,
     return of
 
 
-class _Texts:
-    """Coded texts of a batch in a row: the class of each word and what is joined to the words without a code."""
-
-    def __init__(self, batch: pa.RecordBatch, classes: np.ndarray):
-        texts = batch.column("codes").to_pylist()
-        self.codes = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
-        self.ends = np.concatenate([[0], np.cumsum([len(t) // 2 for t in texts])]).astype(np.int64)
-        self.now = classes[self.codes]
-        self.rare = np.flatnonzero((self.codes >= KNOWN_WORDS) & (self.codes != END))
-        _, self.words, self.counts, joined = (x.to_numpy(zero_copy_only=False) for x in batch.column("others").flatten().flatten())
-        self.now[self.rare] = np.where(joined >= 0, joined, self.now[self.rare])
-        self.before = np.concatenate([classes[[END]], self.now[:-1]])
+def _neighbours(classes: np.ndarray, total: int, first: int, last: int):
+    """How often each class precedes (cells from 0) and follows (cells from `total`) the words with codes `first` to `last`."""
+    width = 2 * total
 
-
-def _class_pairs(classes: np.ndarray, total: int):
-    """Counts of adjacent classes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(total * total, np.int64)
-        for batch in batches:
-            texts = _Texts(batch, classes)
-            counts += np.bincount(texts.before * total + texts.now, minlength=total * total)
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(counts[at])], ["pair", "n"])
-    return run
-
+        waiting = []
 
-def _neighbours(classes: np.ndarray, total: int, known: np.ndarray, moving: np.ndarray):
-    """How often each class precedes (cells from 0) and follows (cells from `total`) every word that may move."""
-    def batch_of(words: np.ndarray, codes: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(codes.astype(np.int32)),
-                                           pa.array(cells.astype(np.int32)), pa.array(counts)], ["word", "code", "cell", "n"])
+        def merged() -> pa.RecordBatch:
+            keys, at = np.unique(np.concatenate([k for k, _ in waiting]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([n for _, n in waiting]), len(keys)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array((keys // width).astype(np.int32)), pa.array((keys % width).astype(np.int32)),
+                                               pa.array(counts)], ["code", "cell", "n"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = 2 * total
-        counts = np.zeros(len(known) * width, np.int64)
         for batch in batches:
-            texts = _Texts(batch, classes)
-            after = np.append(texts.now[1:], classes[END])
-            own, repeated = np.flatnonzero(moving[texts.codes]), texts.counts > 1
-            for first, near in ((0, texts.before), (total, after)):
-                counts += np.bincount(texts.codes[own] * width + first + near[own], minlength=len(counts))
-                words = texts.words[repeated]
-                yield batch_of(words, np.full(len(words), -1), first + near[texts.rare[repeated]], np.ones(len(words), np.int64))
-        at = np.flatnonzero(counts)
-        yield batch_of(known[at // width], at // width, at % width, counts[at])
+            codes = _codes(batch)
+            now = classes[codes]
+            own = np.flatnonzero((codes >= first) & (codes < last))
+            before, after = np.append(classes[END], now[:-1])[own], np.append(now[1:], classes[END])[own]
+            waiting.append(np.unique(np.concatenate([codes[own] * width + before, codes[own] * width + total + after]), return_counts=True))
+            if sum(len(k) for k, _ in waiting) > 2 * MOST_COUNTED:
+                yield merged()
+                waiting = []
+        if waiting:
+            yield merged()
     return run
 
 
-def _moved(step: np.ndarray, emitted: np.ndarray, clustered: int):
+def _moved(step: np.ndarray, emitted: np.ndarray, clustered: int, shapes: np.ndarray):
     """The likeliest class of every word: one of the first `clustered`, or that of its shape."""
     total = len(step)
     chances = np.concatenate([step, step.T])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, cells = batch.column("word").to_numpy(), batch.column("cells")
+            codes, cells = batch.column("code").to_numpy(), batch.column("cells")
             cell, n = (x.to_numpy() for x in cells.flatten().flatten())
-            row = np.repeat(np.arange(len(words)), cells.value_lengths().to_numpy())
-            near = np.bincount(row * 2 * total + cell, n, len(words) * 2 * total).reshape(len(words), 2 * total)
+            row = np.repeat(np.arange(len(codes)), cells.value_lengths().to_numpy())
+            near = np.bincount(row * 2 * total + cell, n, len(codes) * 2 * total).reshape(len(codes), 2 * total)
             score = near @ chances - near[:, :total].sum(axis=1, keepdims=True) * np.log10(np.maximum(emitted, 1))
-            shape = clustered + (words & (SHAPES - 1))
-            own = score[np.arange(len(words)), shape]
+            shape = clustered + shapes[codes]
+            own = score[np.arange(len(codes)), shape]
             best = score[:, :clustered].argmax(axis=1)
-            best = np.where(score[np.arange(len(words)), best] > own, best, shape)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("code"), pa.array(best.astype(np.int32))],
-                                             ["word", "code", "class"])
+            best = np.where(score[np.arange(len(codes)), best] > own, best, shape)
+            yield pa.RecordBatch.from_arrays([batch.column("code"), pa.array(best.astype(np.int32))], ["code", "class"])
     return run
 
 
-def _scored(step: np.ndarray, classes: np.ndarray, emit: np.ndarray, base: np.ndarray, emitted: np.ndarray,
-            clustered: int, discount: float, unseen: np.ndarray):
-    """The scores of whole texts."""
+def _transitions(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 chance that a class follows another, and how often each class occurs."""
+    emitted = pairs.sum(axis=0)
+    share = (emitted + 0.5) / (emitted + 0.5).sum()
+    return np.log10((pairs + SMOOTHING * share) / (pairs.sum(axis=1, keepdims=True) + SMOOTHING)), emitted
+
+
+def _scored(step: np.ndarray, classes: np.ndarray, emit: np.ndarray, base: np.ndarray):
+    """Sums over whole texts; words without a code count with their class alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = _Texts(batch, classes)
-            codes, now, rare, counts = texts.codes, texts.now, texts.rare, texts.counts
-            known, single, chance = np.ones(len(codes), np.int64), base[codes], emit[codes]
-            known[rare], single[rare] = counts > 0, np.log10(counts + 1)
-            kept = np.where(counts > 0, counts - np.where(now[rare] < clustered, 0, discount), unseen[codes[rare] - KNOWN_WORDS])
-            chance[rare] = np.log10(kept / np.maximum(emitted[now[rare]], 1))
-            sums = lambda x: np.add.reduceat(x, texts.ends[:-1]) if batch.num_rows else x
+            codes = _codes(batch)
+            now = classes[codes]
+            chance = step[np.append(classes[END], now[:-1]), now] + emit[codes]
+            coded = (codes < FIRST_SHAPE) | (codes == END)
+            ends = np.cumsum([0] + [len(t) // 4 for t in batch.column("codes").to_pylist()])
+            sums = lambda x: np.add.reduceat(x, ends[:-1]) if batch.num_rows else x
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("training"), pa.array(np.diff(texts.ends)), pa.array(sums(known)),
-                 pa.array(sums(single)), pa.array(sums(step[texts.before, now] + chance))],
-                ["doc_id", "training", "n_tokens", "n_known", "base", "score"])
+                [batch.column("doc_id"), batch.column("training"), batch.column("row"), pa.array(np.diff(ends)),
+                 pa.array(sums(coded.astype(np.int64))), pa.array(sums(base[codes])), pa.array(sums(chance))],
+                ["doc_id", "training", "row", "n_tokens", "n_coded", "base", "score"])
     return run
 
 
@@ -259,86 +264,65 @@ def score_texts(docs: DataFrame) -> DataFrame:
     train_tokens, base_score (single words, one added to each count) and score.
     Null and empty texts are an end alone. Repeated rows are scored one by one.
     Without training texts nothing is known and every text still has a score.
-    An empty table gives no rows.
+    An empty table gives no rows. Long texts are hashed in pieces and scored
+    whole.
     """
+    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
     counts = saved(docs.where("training").select("text").mapInArrow(_counted, "word long, n long")
                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    shape = F.col("word").bitwiseAND(F.lit(SHAPES - 1))
-    shapes = {r["shape"]: r for r in counts.groupBy(shape.alias("shape")).agg(
-        F.count("*").alias("types"), F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"),
-        F.count_if(F.col("n") == 2).alias("twice")).collect()}
+    totals = counts.agg(F.count("*").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") == 1).alias("once"),
+                        F.count_if(F.col("n") == 2).alias("twice")).first()
     texts = docs.where("training").count()
-    tokens = sum(r["n"] for r in shapes.values()) + texts
-    types = sum(r["types"] for r in shapes.values()) + (texts > 0)
-    once, twice = (sum(r[c] for r in shapes.values()) for c in ("once", "twice"))
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+    tokens, types = totals["n"] + texts, totals["types"] + (texts > 0)
+    discount = min(max(totals["once"] / max(totals["once"] + 2 * totals["twice"], 1), 0.1), 0.9)
 
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
-    rank = np.argsort(top["word"].to_numpy().view(np.uint64))
-    known, known_counts = top["word"].to_numpy().view(np.uint64)[rank], top["n"].to_numpy()[rank].astype(np.float64)
-    # Symbols: clustered words by frequency, then the shapes, then the end.
-    clustered = min(CLUSTERED_WORDS, len(known))
-    symbols = np.concatenate([np.full(KNOWN_WORDS, clustered), clustered + np.arange(SHAPES + 1)])
-    symbols[:len(known)] = np.where(rank < clustered, rank, clustered + (known & np.uint64(SHAPES - 1)).astype(np.int64))
+    words, seen = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(np.float64)
+    by_frequency = np.lexsort((words.view(np.int64), -seen))
+    words, seen = words[by_frequency], seen[by_frequency]
+    shapes = np.zeros(CODES, np.int64)
+    shapes[:len(words)] = (words & np.uint64(SHAPES - 1)).astype(np.int64)
+    shapes[FIRST_SHAPE:] = np.arange(SHAPES + 1)
+    order = np.argsort(words)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    coded = saved(docs.mapInArrow(_coded(known), f"doc_id {kind}, training boolean, codes binary, rare array<long>")
-                  .withColumn("row", F.monotonically_increasing_id()), "coded-texts")
-    found = (coded.where("training").select("codes").mapInArrow(_pairs(symbols), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    size = clustered + SHAPES + 1
-    pairs = np.zeros(size * size)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(size, size)
-    of = exchange_clusters(pairs, clustered)
+    coded = saved(docs.mapInArrow(_coded(words[order], order), f"doc_id {kind}, training boolean, codes binary, rare array<long>")
+                  .withColumn("row", F.monotonically_increasing_id()), "coded-texts", "zstd")
+    learned = coded.where("training").coalesce(max(spark.sparkContext.defaultParallelism, tokens // COUNTED_TOKENS))
 
+    # Symbols: clustered words by frequency, then the shapes, then the end.
+    clustered = min(CLUSTERED_WORDS, len(words))
+    symbols = np.where(np.arange(CODES) < clustered, np.arange(CODES), clustered + shapes)
+    of = exchange_clusters(pair_counts(learned, symbols), clustered)
     classes, total = of[symbols], int(of.max()) + 1
-    first_shape = total - SHAPES - 1
-    moving = np.zeros(65536, bool)
-    moving[:len(known)] = (rank >= clustered) & (known_counts > 1)
-    words = counts.withColumn("class", F.lit(-1))
-    for moves in range(MOVES + 1):
-        joined = (coded.select("row", F.posexplode("rare").alias("place", "word")).join(words, "word", "left").groupBy("row").agg(
-            F.sort_array(F.collect_list(F.struct("place", "word", F.coalesce("n", F.lit(0)).alias("n"),
-                                                 F.coalesce("class", F.lit(-1)).alias("class")))).alias("others")))
-        labelled = saved(coded.drop("rare").join(joined, "row", "left"), "labelled-texts")
-        found = (labelled.where("training").mapInArrow(_class_pairs(classes, total), "pair long, n long")
-                 .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-        grid = np.zeros(total * total)
-        grid[found["pair"].to_numpy()] = found["n"].to_numpy()
-        grid = grid.reshape(total, total)
-        emitted = grid.sum(axis=0)
-        share = (emitted + 0.5) / (emitted + 0.5).sum()
-        step = np.log10((grid + SMOOTHING * share) / (grid.sum(axis=1, keepdims=True) + SMOOTHING))
-        if moves == MOVES:
-            break
-        near = (labelled.where("training").mapInArrow(_neighbours(classes, total, known, moving), "word long, code int, cell int, n long")
-                .groupBy("word", "code", "cell").agg(F.sum("n").alias("n"))
-                .groupBy("word", "code").agg(F.collect_list(F.struct("cell", "n")).alias("cells")))
-        moved = saved(near.mapInArrow(_moved(step, emitted, first_shape), "word long, code int, class int"), "word-classes")
-        coded_words = moved.where("code >= 0").toArrow()
-        classes[coded_words["code"].to_numpy()] = coded_words["class"].to_numpy()
-        words = counts.join(moved.where("code < 0").select("word", "class"), "word", "left")
+    first_shape, moving = total - SHAPES - 1, int(np.searchsorted(-seen, -LEAST_SEEN, "right"))
+    for _ in range(MOVES):
+        step, emitted = _transitions(pair_counts(learned, classes))
+        near = (learned.select("codes").mapInArrow(_neighbours(classes, total, clustered, moving), "code int, cell int, n long")
+                .groupBy("code", "cell").agg(F.sum("n").alias("n")).groupBy("code").agg(F.collect_list(F.struct("cell", "n")).alias("cells")))
+        moved = near.mapInArrow(_moved(step, emitted, first_shape, shapes), "code int, class int").toArrow()
+        classes[moved["code"].to_numpy()] = moved["class"].to_numpy()
+    step, emitted = _transitions(pair_counts(learned, classes))
 
     # Words of a shape's own class leave a part of their counts to unseen words of that shape.
-    left = {r["shape"]: r["n"] for r in moved.where(F.col("class") < first_shape).groupBy(shape.alias("shape")).agg(
-        F.count("*").alias("n")).collect()}
-    first = np.bincount((known[rank < clustered] & np.uint64(SHAPES - 1)).astype(np.int64), minlength=SHAPES)
-    unseen = np.array([max(discount * ((shapes[k]["types"] if k in shapes else 0) - first[k] - left.get(k, 0)), 1)
-                       for k in range(SHAPES)])
-    emit, base = np.zeros(65536), np.zeros(65536)
-    at = np.arange(len(known))
-    kept = known_counts - np.where(classes[at] < first_shape, 0, discount)
-    emit[at] = np.log10(kept / np.maximum(emitted[classes[at]], 1))
-    base[at] = np.log10(known_counts + 1)
-    base[END] = np.log10(texts + 1)
-    sums = labelled.mapInArrow(
-        _scored(step, classes, emit, base, emitted, first_shape, discount, unseen),
-        f"doc_id {kind}, training boolean, n_tokens long, n_known long, base double, score double")
+    emit, base = np.zeros(CODES), np.zeros(CODES)
+    at = np.arange(len(words))
+    emit[at] = np.log10((seen - np.where(classes[at] < first_shape, 0, discount)) / np.maximum(emitted[classes[at]], 1))
+    emit[FIRST_SHAPE:END] = -np.log10(np.maximum(emitted[first_shape:first_shape + SHAPES], 1))
+    base[at], base[END] = np.log10(seen + 1), np.log10(texts + 1)
+    sums = coded.select("doc_id", "training", "row", "codes").mapInArrow(
+        _scored(step, classes, emit, base),
+        f"doc_id {kind}, training boolean, row long, n_tokens long, n_coded long, base double, score double")
+    n = F.coalesce("n", F.lit(0))
+    kept = F.when(n > 0, n - discount).otherwise(UNSEEN * (1 - discount))
+    rare = (coded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
+        F.count_if(n > 0).alias("rare_known"), F.sum(F.log10(n + 1)).alias("rare_base"), F.sum(F.log10(kept)).alias("rare_score")))
+    sums = sums.join(rare, "row", "left").fillna(0, ["rare_known", "rare_base", "rare_score"])
     return sums.select(
-        "doc_id", "training", "n_tokens", (F.col("n_known") - (0 if texts else 1)).alias("n_known"),
+        "doc_id", "training", "n_tokens", (F.col("n_coded") + F.col("rare_known") - (0 if texts else 1)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"), "score")
+        (F.col("base") + F.col("rare_base") - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"),
+        (F.col("score") + F.col("rare_score")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pedalflow.llm import class_ngrams
 from pedalflow.llm.class_ngrams import exchange_clusters, score_texts
 from pedalflow.llm.components import connected_components
 from pedalflow.llm.decontamination import BenchmarkIndex, contaminated
@@ -179,6 +181,33 @@ def test_class_bigrams_learn_the_classes_of_less_frequent_words(spark):
     assert gain[9001] > gain[9000] + 20, gain
 
 
+def test_made_up_words_are_less_likely_than_rare_ones(spark):
+    rare = [f"{k:05d}rare" for k in range(100)]
+    rows = [(k, prose(k, 40) + " " + rare[k], True) for k in range(100)]
+    rows += [(1000, " ".join(rare[:20]), False), (1001, " ".join(w[:5] + "made" for w in rare[:20]), False)]
+    found = {r["doc_id"]: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()}
+    assert found[1001]["score"] < found[1000]["score"] - 3
+    assert (found[1000]["n_known"], found[1001]["n_known"]) == (21, 1)
+
+
+@pytest.mark.parametrize("known", [None, 40])
+def test_base_scores_equal_single_word_counts(spark, monkeypatch, known):
+    if known:  # most words are then joined
+        monkeypatch.setattr(class_ngrams, "KNOWN_WORDS", known)
+    texts = [prose(k, k) + " Once" + str(k) for k in range(60)] + [None, "", " ", "A a\u00a0b"]
+    rows = [(k, t, k % 3 > 0) for k, t in enumerate(texts)] * 2
+    split = lambda t: [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w] + [None]
+    counts = Counter(w for _, t, training in rows if training for w in split(t))
+    total, distinct = sum(counts.values()), len(counts)
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        words = split(texts[r["doc_id"]])
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(counts[w] > 0 for w in words), total)
+        assert r["base_score"] == pytest.approx(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words))
+        assert math.isfinite(r["score"]) and r["score"] < 0
+
+
 def test_exchange_separates_alternating_words():
     pairs = np.zeros((21, 21))
     pairs[:10, 10:20] = pairs[10:20, :10] = 5
