@@ -104,6 +104,11 @@ def _coded(known: np.ndarray, ranks: np.ndarray):
     return run
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of fewer texts, so that the arrays made for each stay small."""
+    return (batch.slice(at, 1000) for batch in batches for at in range(0, max(batch.num_rows, 1), 1000))
+
+
 def _codes(batch: pa.RecordBatch) -> np.ndarray:
     """The codes of all texts of a batch in a row."""
     return np.frombuffer(b"".join(batch.column("codes").to_pylist()), "<u4").astype(np.int64)
@@ -115,7 +120,7 @@ def _pairs(symbols: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size * size, np.int64)
-        for batch in batches:
+        for batch in _parts(batches):
             now = symbols[_codes(batch)]
             counts += np.bincount(np.concatenate([[size - 1], now[:-1]]) * size + now, minlength=size * size)
         at = np.flatnonzero(counts)
@@ -198,13 +203,13 @@ def _neighbours(classes: np.ndarray, total: int, first: int, last: int):
             return pa.RecordBatch.from_arrays([pa.array((keys // width).astype(np.int32)), pa.array((keys % width).astype(np.int32)),
                                                pa.array(counts)], ["code", "cell", "n"])
 
-        for batch in batches:
+        for batch in _parts(batches):
             codes = _codes(batch)
             now = classes[codes]
             own = np.flatnonzero((codes >= first) & (codes < last))
             before, after = np.append(classes[END], now[:-1])[own], np.append(now[1:], classes[END])[own]
             waiting.append(np.unique(np.concatenate([codes[own] * width + before, codes[own] * width + total + after]), return_counts=True))
-            if sum(len(k) for k, _ in waiting) > 2 * MOST_COUNTED:
+            if sum(len(k) for k, _ in waiting) > MOST_COUNTED // 2:
                 yield merged()
                 waiting = []
         if waiting:
@@ -242,7 +247,7 @@ def _transitions(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _scored(step: np.ndarray, classes: np.ndarray, emit: np.ndarray, base: np.ndarray):
     """Sums over whole texts; words without a code count with their class alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             codes = _codes(batch)
             now = classes[codes]
             chance = step[np.append(classes[END], now[:-1]), now] + emit[codes]

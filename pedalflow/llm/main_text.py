@@ -1,11 +1,12 @@
-"""The main text of web pages, found with wrappers learned per host.
-
-Pages of one host are filled from a template. The trees of some pages of each
-host are aligned by simple tree matching. Aligned nodes with the same text on
-every page belong to the template, while slots whose text varies hold content.
-The wrapper of a host names the element that holds most of the varying text,
-and the template's texts inside it. Elements that state another purpose (menus,
-forms, comments, adverts and the like) are never content.
+"""The main text of web pages, found with wrappers learned per host and layout.
+
+Pages of one layout of a host are filled from a template. Texts that stand on
+nearly all of these pages belong to the template; they are counted over every
+page. The trees of some of the pages are aligned by simple tree matching to find
+the slots whose text varies, which hold content. The wrapper names the element
+that holds most of the varying text, and the template's texts. Elements that
+state another purpose (menus, forms, comments, adverts and the like) are never
+content.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.llm import words as W
@@ -25,11 +26,14 @@ from pedalflow.llm.scratch import saved
 from pedalflow.llm.url_templates import host_of
 from pedalflow.storage import read_input
 
-#: Pages of each host, by least hash of page_id, whose trees are aligned to learn its wrapper.
+#: Pages of each layout, by least hash of page_id, whose trees are aligned to find where the content lies.
 ALIGNED_PAGES = 8
 
-#: Pages that must agree before a text inside the content counts as template.
-LEAST_PAGES = 5
+#: Share of a layout's pages, and least number of them, on which a text must stand to count as template.
+TEMPLATE_SHARE, LEAST_PAGES = 0.9, 5
+
+#: Levels of a tree whose element names tell layouts apart, and levels that are aligned.
+FRAME_LEVELS, ALIGNED_LEVELS = 3, 200
 
 #: Share of the varying text that the content element holds at least.
 CONTENT_SHARE = 0.8
@@ -37,7 +41,7 @@ CONTENT_SHARE = 0.8
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -63,6 +67,9 @@ FORM_WORDS = frozenset(
     "area articles bar block body bottom box button buttons container content footer form global group header icons inner items "
     "left links list main media mobile outer page post posts primary right secondary section site slot thread top unit wrap "
     "wrapper".split())
+
+#: Elements of running text, which say nothing about a page's layout.
+_TEXT_ELEMENTS = frozenset("p ul ol li dl dt dd table tbody thead tr td th blockquote pre figure figcaption hr h1 h2 h3 h4 h5 h6".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Elements that end when another of their kind, or of the same group, begins.
@@ -144,6 +151,8 @@ def parse_page(page: str) -> Node:
     """The tree of a page's block elements; unclosed and stray tags are accepted."""
     root = Node("", "", False)
     stack, line, at = [root], [], 0
+    # Inline elements that state another purpose are on the stack; of plain ones inside them only the number is kept.
+    inline: list[tuple[Node, Counter[str]]] = []
 
     def end_line() -> None:
         if line:
@@ -154,6 +163,8 @@ def parse_page(page: str) -> Node:
 
     def close(depth: int) -> None:
         end_line()
+        while inline and inline[-1][0] in stack[depth:]:
+            inline.pop()
         del stack[depth:]
 
     for tag in _MARKUP.finditer(page):
@@ -161,7 +172,17 @@ def parse_page(page: str) -> Node:
             line.append(page[at:tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
-        if not name or name in INLINE and not (tag["attributes"] and _NAMED.search(tag["attributes"])):
+        if not name:
+            continue
+        if name in INLINE and (tag["close"] or not tag["attributes"] or not _opened(name, tag["attributes"], True).other):
+            if inline and name not in VOID:
+                node, plain = inline[-1]
+                if not tag["close"]:
+                    plain[name] += 1
+                elif plain[name]:
+                    plain[name] -= 1
+                elif node.name == name:
+                    close(stack.index(node))
             continue
         if name in VOID:
             line.append(" ")
@@ -171,16 +192,14 @@ def parse_page(page: str) -> Node:
             if depth:
                 close(depth)
             continue
-        if name in INLINE:
-            # An inline element is a block of its own only where it states another purpose.
-            if not _opened(name, tag["attributes"], True).other:
-                continue
         if stack[-1].name == "p" and name in _ENDS_PARAGRAPH or stack[-1].name in _ENDS.get(name, ()):
             close(len(stack) - 1)
         end_line()
         node = _opened(name, tag["attributes"], any(n.name in CONTENT_ELEMENTS for n in stack))
         stack[-1].parts.append(node)
         stack.append(node)
+        if name in INLINE:
+            inline.append((node, Counter()))
     line.append(page[at:])
     end_line()
     _keep_wrappers(root)
@@ -191,18 +210,72 @@ def _own_text(node: Node) -> str:
     return " ".join(p for p in node.parts if isinstance(p, str))
 
 
-def _outline(node: Node, depth: int = 0) -> list:
-    """A node as [label, checksum and length of its own text, children], without elements of another purpose."""
-    text = _own_text(node)
-    children = [_outline(c, depth + 1) for c in node.children() if not c.other] if depth < 40 else []
-    return [node.label, zlib.crc32(text.encode()), len(text), children]
+def outline(root: Node) -> list[dict]:
+    """Every node in page order: its depth, label, and the checksum and length of its own text, without elements of another purpose."""
+    rows, stack = [], [(0, root)]
+    while stack:
+        depth, node = stack.pop()
+        text = _own_text(node)
+        rows.append({"depth": depth, "label": node.label, "sum": zlib.crc32(text.encode()), "length": len(text)})
+        stack += [(depth + 1, c) for c in reversed(node.children()) if not c.other]
+    return rows
+
+
+def layout(rows: list[dict]) -> int:
+    """A number for the frame of a page: its outer elements that hold others or have a name, numbers in names aside."""
+    frame, path = set(), []
+    for row, after in zip(rows, [*rows[1:], {"depth": 0}]):
+        del path[row["depth"]:]
+        path.append(re.sub(r"\d+", "", row["label"]))
+        if row["depth"] <= FRAME_LEVELS and row["label"].partition(".")[0] not in _TEXT_ELEMENTS and (
+                after["depth"] > row["depth"] or "." in row["label"]):
+            frame.add("/".join(path))
+    return zlib.crc32("\n".join(sorted(frame)).encode())
+
 
+class Slot:
+    """A node of a page's tree for alignment; `siblings` counts the siblings of one label that were put together in it."""
 
-def match_trees(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
+    __slots__ = ("label", "sum", "length", "children", "siblings")
+
+    def __init__(self, label: str, checksum: int, length: int):
+        self.label, self.sum, self.length, self.children, self.siblings = label, checksum, length, [], 1
+
+
+def slots(rows: list[dict], template: set[int]) -> Slot:
+    """The tree of an outline, in which siblings of one label are one slot unless their text belongs to the template.
+
+    So a node has no more children than there are labels and texts of the
+    template, however long the page is.
+    """
+    stack: list[tuple[Slot, dict[str, Slot]]] = [(Slot("", 0, 0), {})]
+    for row in rows:
+        if row["depth"] >= ALIGNED_LEVELS:
+            continue
+        del stack[row["depth"] + 1:]
+        parent, known = stack[-1]
+        slot = known.get(row["label"])
+        if row["length"] and row["sum"] in template:
+            slot = Slot(row["label"], row["sum"], 0)
+            parent.children.append(slot)
+            stack.append((slot, {}))
+            continue
+        if slot is None:
+            slot = known[row["label"]] = Slot(row["label"], row["sum"], row["length"])
+            parent.children.append(slot)
+            below: dict[str, Slot] = {}
+        else:
+            slot.sum, slot.length, slot.siblings = slot.sum ^ row["sum"], slot.length + row["length"], slot.siblings + 1
+            below = {c.label: c for c in slot.children if not (c.length == 0 and c.sum in template)}
+        stack.append((slot, below))
+    return stack[0][0]
+
+
+def match_trees(a: Slot, b: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
     """Simple tree matching: the most nodes of two ordered trees that can be paired, and the pairs."""
-    if a[0] != b[0]:
+    if a.label != b.label:
         return 0, []
-    left, right = a[3], b[3]
+    left, right = a.children, b.children
     scores = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i, x in enumerate(left, 1):
         for j, y in enumerate(right, 1):
@@ -223,32 +296,25 @@ def match_trees(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
     return scores[-1][-1][0] + 1, found
 
 
-def learn_wrapper(outlines: list[list]) -> dict:
-    """Align pages with the first of them: the path of the content element and the template's texts in it."""
-    first, *others = outlines
+def content_path(pages: list[list[dict]], template: set[int]) -> list[str]:
+    """Align pages with the first of them: the labels that lead to the element with nearly all varying text."""
+    first, *others = (slots(rows, template) for rows in pages)
     same: Counter[int] = Counter()
     for other in others:
-        same.update(id(a) for a, b in match_trees(first, other)[1] if a[1] == b[1])
+        same.update(id(a) for a, b in match_trees(first, other)[1] if a.sum == b.sum)
 
-    def varying(node: list) -> int:
-        return sum(map(varying, node[3])) + (0 if others and same[id(node)] == len(others) else node[2])
+    def varying(node: Slot) -> int:
+        return sum(map(varying, node.children)) + (0 if others and same[id(node)] == len(others) else node.length)
 
     node, path = first, []
     total = varying(first)
-    while total:
-        amounts = [varying(c) for c in node[3]]
-        if not amounts or max(amounts) < CONTENT_SHARE * total or node[3][amounts.index(max(amounts))][0] in ("p", "li"):
+    while total and node.children:
+        node = max(node.children, key=varying)
+        # Of several siblings none holds the text alone; a paragraph is no place of its own.
+        if varying(node) < CONTENT_SHARE * total or node.siblings > 1 or node.label in ("p", "li"):
             break
-        node = node[3][amounts.index(max(amounts))]
-        path.append(node[0])
-
-    def fixed(node: list) -> Iterator[int]:
-        for child in node[3]:
-            if child[2] and same[id(child)] == len(others) >= LEAST_PAGES - 1:
-                yield child[1]
-            yield from fixed(child)
-
-    return {"path": path, "template": sorted(set(fixed(node)))}
+        path.append(node.label)
+    return path[1:]  # without the page itself
 
 
 def _content(root: Node, path: list[str]) -> Node:
@@ -292,51 +358,51 @@ def extract(page: str, path: list[str] | None = None, template: list[int] | None
 
 
 _OUTLINE = "array<struct<depth: int, label: string, sum: long, length: int>>"
-
-
-def _flat(outline: list, depth: int = 0) -> Iterator[dict]:
-    yield {"depth": depth, "label": outline[0], "sum": outline[1], "length": outline[2]}
-    for child in outline[3]:
-        yield from _flat(child, depth + 1)
-
-
-def _nested(rows: list[dict]) -> list:
-    stack: list[list] = []
-    for row in rows:
-        node = [row["label"], row["sum"], row["length"], []]
-        del stack[row["depth"]:]
-        if stack:
-            stack[-1][3].append(node)
-        stack.append(node)
-    return stack[0]
+_OUTLINE_TYPE = pa.list_(pa.struct([("depth", pa.int32()), ("label", pa.string()), ("sum", pa.int64()), ("length", pa.int32())]))
 
 
 def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("depth", pa.int32()), ("label", pa.string()), ("sum", pa.int64()), ("length", pa.int32())]))
     for batch in batches:
         for part in W.slices(batch, "html"):
-            trees = [list(_flat(_outline(parse_page(page or "")))) for page in part.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(trees, kind)], ["host", "tree"])
+            trees = [outline(parse_page(page or "")) for page in part.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("host"), part.column("rank"), pa.array(map(layout, trees), pa.int64()), pa.array(trees, _OUTLINE_TYPE)],
+                ["host", "rank", "layout", "tree"])
 
 
-def _wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [learn_wrapper([_nested(tree) for tree in trees]) for trees in batch.column("trees").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("host"), pa.array([f["path"] for f in found], pa.list_(pa.string())),
-             pa.array([f["template"] for f in found], pa.list_(pa.int64()))], ["host", "path", "template"])
+        rows = batch.select(["trees", "template"]).to_pylist()
+        paths = [content_path([t["tree"] for t in row["trees"]], set(row["template"] or ())) for row in rows]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("layout"), pa.array(paths, pa.list_(pa.string())),
+                                          batch.column("template")], ["host", "layout", "path", "template"])
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """The wrapper of every host: host, path and template."""
-    rank = F.xxhash64("page_id")
-    slots = (pages.select("page_id", host_of(F.col("url")).alias("host")).groupBy("host", F.pmod(rank, F.lit(ALIGNED_PAGES)).alias("slot"))
-             .agg(F.min_by("page_id", F.struct(rank, "page_id")).alias("page_id")))
-    chosen = saved(slots.select("page_id").distinct(), "aligned-pages")
-    trees = (pages.join(chosen, "page_id", "left_semi").select(host_of(F.col("url")).alias("host"), "html")
-             .mapInArrow(_outlined, f"host string, tree {_OUTLINE}"))
-    return (trees.groupBy("host").agg(F.collect_list("tree").alias("trees"))
-            .mapInArrow(_wrapped, "host string, path array<string>, template array<long>"))
+    """The wrapper of every host and layout: host, layout, path and template."""
+    keys = ["host", "layout"]
+    rank = F.struct(F.xxhash64("page_id").alias("hash"), "page_id", F.xxhash64("html").alias("page"))
+    ranked = pages.select(F.coalesce(host_of(F.col("url")), F.lit("")).alias("host"), rank.alias("rank"), "html")
+    kind = ranked.schema["rank"].dataType.simpleString()
+    trees = saved(ranked.mapInArrow(_outlined, f"host string, rank {kind}, layout long, tree {_OUTLINE}"), "outlines", "zstd")
+    sizes = trees.groupBy(*keys).agg(F.count("*").alias("pages"))
+    texts = F.array_distinct(F.transform(F.filter("tree", lambda n: n["length"] > 0), lambda n: n["sum"]))
+    # A page has few texts that stand on nearly all pages, so that these lists are short.
+    template = (trees.select(*keys, F.explode(texts).alias("sum")).groupBy(*keys, "sum").agg(F.count("*").alias("n"))
+                .join(sizes, keys).where((F.col("n") >= LEAST_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages")))
+                .groupBy(*keys).agg(F.sort_array(F.collect_list("sum")).alias("template")))
+    order = Window.partitionBy(*keys).orderBy("rank")
+    aligned = (trees.withColumn("place", F.row_number().over(order)).where(F.col("place") <= ALIGNED_PAGES)
+               .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("place", "tree"))).alias("trees")))
+    return aligned.join(template, keys, "left").select(*keys, "trees", "template").mapInArrow(
+        _with_paths, "host string, layout long, path array<string>, template array<long>")
+
+
+def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in W.slices(batch, "html"):
+            found = [layout(outline(parse_page(page or ""))) for page in part.column("html").to_pylist()]
+            yield part.append_column("layout", pa.array(found, pa.int64()))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -353,15 +419,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text (empty if there is none) and n_chars, its code points.
 
     Needs page_id, url and html; other columns are ignored. Null and empty
-    pages have an empty text. Pages without a host share one wrapper. A host
-    with one page has no template to learn, so that its content is all that
-    does not state another purpose. Repeated rows give equal results; an empty
-    table gives no rows.
+    pages have an empty text. Pages without a host share their wrappers. A
+    layout with few pages has no template to learn, so that its content is all
+    that does not state another purpose. Very long pages cost in proportion to
+    their length. Neither the order of rows nor repeated ones change a page's
+    result; an empty table gives no rows.
     """
-    wrappers = saved(learn_wrappers(pages), "wrappers").withColumnRenamed("host", "of_host")
-    joined = (pages.select("page_id", "url", "html").join(wrappers, host_of(F.col("url")) == F.col("of_host"), "left")
-              .select("page_id", "url", "html", "path", "template"))
+    wrappers = saved(learn_wrappers(pages), "wrappers").withColumnsRenamed({"host": "of_host", "layout": "of_layout"})
     kind = pages.schema["page_id"].dataType.simpleString()
+    laid = (pages.select("page_id", "url", F.coalesce(host_of(F.col("url")), F.lit("")).alias("host"), "html")
+            .mapInArrow(_with_layouts, f"page_id {kind}, url string, host string, html string, layout long"))
+    joined = (laid.join(wrappers, (F.col("host") == F.col("of_host")) & (F.col("layout") == F.col("of_layout")), "left")
+              .select("page_id", "url", "html", "path", "template"))
     return joined.mapInArrow(_extracted, f"page_id {kind}, url string, text string, n_chars long")
 
 

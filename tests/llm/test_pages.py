@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from pedalflow.llm.main_text import extract, extract_main_text
@@ -46,6 +48,35 @@ def test_hidden_and_named_parts_are_left_out(attribute):
     assert extract(f"<p>Yes, a longer text</p><div {attribute}><p>no</p></div>") == "Yes, a longer text"
 
 
+@pytest.mark.parametrize("element", ['<span class="ad">x</span>', '<a class="share" href="#">x <b>y</b></a>',
+                                     '<span class="ad">x <span>y</span> z</span>', '<span class="ad">x <i>y</span></i>'])
+def test_text_after_inline_elements_stays(element):
+    assert extract(f"<p>Hello {element} brave <span>new</span> world</p><p>and more</p>") == "Hello brave new world and more"
+
+
+def test_two_layouts_of_a_host_in_any_order(spark):
+    one = "<body><div id='top'>Site</div><div class='story'><p>Text {0} here</p><div class='box{0}'>Always</div></div></body>"
+    two = "<body><table class='frame'><tr><td>Old site</td></tr></table><div class='old'><section><p>Other {0}</p><p>Also {0}</p></section></div></body>"
+    rows = [(k, f"http://a.com/{k}", (one if k % 3 else two).format(k)) for k in range(40)]
+    expected = {k: f"Text {k} here" if k % 3 else f"Other {k} Also {k}" for k in range(40)}
+    for order in (rows, rows[::-1], rows[7:] + rows[:7]):
+        assert {r["page_id"]: r["text"] for r in extract_main_text(pages(spark, *order)).collect()} == expected
+
+
+def test_long_pages_of_one_host(spark):
+    page = lambda k: "<div class='x'>" + "".join(f"<h2>{k} {n}</h2><p>word {k} {n}</p>" for n in range(20_000)) + "</div>"
+    start = time.monotonic()
+    found = extract_main_text(pages(spark, (1, "http://a.com/1", page(1)), (2, "http://a.com/2", page(2)))).collect()
+    assert time.monotonic() - start < 60 and all(len(r["text"].split()) == 100_000 for r in found)
+
+
+def test_deep_and_unclosed_markup():
+    assert extract("<div>" * 5000 + "deep").strip() == "deep"
+    start = time.monotonic()
+    extract("<a '" * 10_000)
+    assert time.monotonic() - start < 5
+
+
 def test_rules_and_learned_templates(spark):
     rules = (("block", "com", "/spam/"), ("allow", "com", "/news/"), ("allow", "x.com", "/spam/ok"))
     rows = [(k, f"http://A.x.com/{part}/{k}?q#f", None) for k, part in enumerate(["spam", "news"] * 30)]
