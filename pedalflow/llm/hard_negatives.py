@@ -15,12 +15,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.llm import vectors as V
 from pedalflow.llm.scratch import saved
-from pedalflow.storage import read_input
 
 #: Rows that are searched together, and anchors that search them one after the other.
 BLOCK_ROWS, BLOCK_ANCHORS = 8192, 4096
@@ -164,15 +163,14 @@ def mine_hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5,
                     "positive_score", F.col("score").alias("negative_score")))
 
 
-def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives from all usable `embeddings` for every hundredth id.
+def embedding_hard_negatives(embeddings: DataFrame, steps: int = 256, every: int = 100) -> DataFrame:
+    """Hard negatives from all usable `embeddings` (vec_id, label, embedding) for each id divisible by `every`.
 
+    Entries count in steps of 1/`steps`, rounded down, so that scores are exact.
     Rows with a null id or label take no part, nor do those without a usable
-    vector. Every seventh id counts under the next label, as a share of wrong
-    labels that the mining has to cope with.
+    vector.
     """
-    rows = V.usable(read_input(spark, data_dir, "embeddings").where("vec_id is not null and label is not null"), "embedding")
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    rows = saved(rows.select(F.col("vec_id").alias("ids"), label.cast("long").alias("labels"),
-                             F.transform("embedding", lambda c: F.floor(c.cast("double") * 256).cast("long")).alias("x")), "whole-vectors")
-    return mine_hard_negatives(rows, rows.where(F.col("ids") % 100 == 0))
+    rows = V.usable(embeddings.where("vec_id is not null and label is not null"), "embedding")
+    rows = saved(rows.select(F.col("vec_id").alias("ids"), F.col("label").cast("long").alias("labels"),
+                             F.transform("embedding", lambda c: F.floor(c.cast("double") * steps).cast("long")).alias("x")), "whole-vectors")
+    return mine_hard_negatives(rows, rows.where(F.col("ids") % every == 0))

@@ -17,12 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm import vectors as V
 from pedalflow.llm.scratch import saved
-from pedalflow.storage import read_input
 
 #: Gram passes over the rows: one to bring them near, two to orthogonalise them fully.
 PASSES = 3
@@ -168,27 +167,23 @@ def identity_error(rows: DataFrame, model: Whitening) -> float:
     return float(np.abs(gram(rows, model.project, width) / model.centre.n - np.eye(width)).max(initial=0))
 
 
-def whole_numbers(rows: DataFrame, vector: str, steps: int = 64, above: int = 1_000_000) -> DataFrame:
-    """Add x: the entries of `vector` in steps of 1/`steps`, rounded down, plus `above`."""
-    return rows.withColumn("x", F.transform(vector, lambda c: F.floor(c.cast("double") * steps).cast("long") + above))
+def whitened_components(rows: DataFrame, components: int = COMPONENTS) -> DataFrame:
+    """Whitened components of all `rows` (id, x), fitted on each distinct vector once.
 
-
-def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whitened components of all usable `embeddings`, fitted on each distinct vector once.
-
-    Rows whose vector is null, is empty, holds a null or non-finite entry or has
-    another length than most are left out. Repeated rows are each returned, but
-    count once in the fit. An empty table, or one whose vectors are all equal,
-    has no components and gives no rows.
+    x holds whole numbers; all vectors have one length and no null entry. Returns
+    per row and component id, component (from 1, by falling variance), n (the
+    vectors fitted on), deviation (see `Centre.deviations`), whitened, explained
+    (the component's share of all variance) and identity_error (see there).
+    Repeated rows are each returned. An empty table, or one whose vectors are
+    all equal, has no components and gives no rows.
     """
-    rows = V.usable(read_input(spark, data_dir, "embeddings"), "embedding")
-    rows = whole_numbers(rows.select(F.col("vec_id").alias("id"), "embedding"), "embedding").select("id", "x")
+    kind = rows.schema["id"].dataType.simpleString()
     fit = saved(rows.select("x").distinct(), "distinct-vectors")
-    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
-    model = fit_whitening(fit)
+    model = fit_whitening(fit, components)
     if model is None:
-        return spark.createDataFrame([], schema)
+        return rows.sparkSession.createDataFrame([], f"id {kind}, component int, n long, deviation long, whitened double, "
+                                                     "explained double, identity_error double")
     explained = F.array(*[F.lit(float(v)) for v in model.explained]).cast("array<double>")
     return whiten(rows, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
-        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.centre.n).cast("long").alias("n"), "deviation",
+        "id", (F.col("at") + 1).alias("component"), F.lit(model.centre.n).cast("long").alias("n"), "deviation",
         "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(identity_error(fit, model)).alias("identity_error"))

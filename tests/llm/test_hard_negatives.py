@@ -60,11 +60,9 @@ def test_no_anchors_one_label_and_scores_of_zero(spark):
     assert [tuple(r) for r in H.mine_hard_negatives(frame(one, two, three), frame(one)).collect()] == [(0, 1, 1, 2, 0, 0)]
 
 
-def test_odd_rows_take_no_part(spark, tmp_path):
+def test_odd_rows_take_no_part(spark):
     nan = float("nan")
-    rows = [(0, [1.0, 0.5], 1), (1, [0.25, 0.0], 1), (2, [0.5, 0.0], 2), (3, None, 2), (4, [nan, 1.0], 2), (5, [0.5, None], 2),
-            (6, [0.5, 0.0], None), (None, [0.5, 0.0], 2)]
-    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
-    found = H.embedding_hard_negatives(spark, str(tmp_path)).collect()
-    # Id 0 is divisible by seven, so that its label becomes 2 and row 2 its positive.
+    rows = [(0, [1.0, 0.5], 2), (1, [0.25, 0.0], 1), (2, [0.5, 0.0], 2), (3, None, 1), (4, [nan, 1.0], 1), (5, [0.5, None], 1),
+            (6, [0.25, 0.0], None), (None, [0.25, 0.0], 1), (7, [0.25], 1)]
+    found = H.embedding_hard_negatives(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
     assert [tuple(r) for r in found] == [(0, 2, 1, 1, 32768, 16384)]

@@ -70,10 +70,9 @@ def test_usable_vectors(spark):
     assert vectors.usable(df.where("vec_id < 0"), "embedding").count() == 0
 
 
-def test_written_tables(spark, tmp_path):
-    given = [(1, [0.1, 0.2]), (2, [0.1, 0.2]), (3, [-0.5, 0.3]), (4, [0.4, -0.9]), (4, [0.4, -0.9]), (5, None)]
-    for name, kept in (("all", given), ("none", []), ("equal", given[:2])):
-        spark.createDataFrame(kept, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
-        found = whitening.embedding_components(spark, f"{tmp_path}/{name}").collect()
-        assert len(found) == (10 if name == "all" else 0)
-        assert {r["n"] for r in found} <= {3}
+def test_repeated_vectors_count_once_in_the_fit(rows):
+    x = [[5, 20], [5, 20], [-50, 30], [40, -90], [40, -90]]
+    found = whitening.whitened_components(rows(x)).collect()
+    assert len(found) == 10 and {r["n"] for r in found} == {3} and {r["component"] for r in found} == {1, 2}
+    assert whitening.whitened_components(rows(x[:2])).count() == 0
+    assert whitening.whitened_components(rows(x).where("id < 0")).count() == 0
