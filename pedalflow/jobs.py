@@ -22,8 +22,10 @@ from pedalflow.operators import normalize as N
 from pedalflow.operators import quality as Q
 from pedalflow.operators import reports as R
 from pedalflow.operators import ride_time as RT
+from pedalflow.operators import service as SV
 from pedalflow.operators import sketches as SK
 from pedalflow.operators import spatial as SP
+from pedalflow.operators import staging as SG
 from pedalflow.plans import gold as PG
 from pedalflow.plans import ingest as PI
 from pedalflow.plans import load as PL
@@ -200,6 +202,23 @@ def undo_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(PL.TRIPS, TRIPS_SCHEMA)
 
 
+def merge_overlapping_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite a staging table in which sources overlap and publish it as a new snapshot."""
+    wh = fresh_warehouse(spark, "merge_overlapping_sources")
+    merged = SG.merge_overlapping_sources(read_input(spark, data_dir, "overlapping_trips"))
+    path = wh.write_snapshot(PL.TRIPS, PL.with_start_month(merged), ["start_month"])
+    wh.publish((PL.TRIPS, "snapshot", path))
+    return wh.read(PL.TRIPS, TRIPS_SCHEMA)
+
+
+def fact_coverage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SG.fact_coverage_by_source(trips(spark, data_dir))
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SV.station_outages(read_input(spark, data_dir, "station_polls"))
+
+
 def gold_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trips(spark, data_dir)
     return G.key_problems(G.upsert_stations(snapshot(spark, data_dir), t), G.daily_station_trips(t))
