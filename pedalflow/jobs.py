@@ -137,6 +137,19 @@ def load_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.read_batch(wh, PL.TRIPS, batch)
 
 
+#: Header names of some old files, which the standard names leave out.
+OLD_HEADERS = {"trip duration": "tripduration", "bike id": "bikeid", "user type": "usertype", "birth_year": "birth_year"} | {
+    f"{end}_station_{c}": f"{end}_station_{c}" for end in ("start", "end") for c in ("latitude", "longitude")}
+
+
+def load_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every raw source with US dates, text station ids and old header names; returns the appended rows."""
+    wh = fresh_warehouse(spark, "load_with_options")
+    options = PL.LoadOptions(us_dates=True, text_ids=True, headers=OLD_HEADERS)
+    batch, _ = PL.load_sources(wh, *_raw(spark, data_dir), current_year=RULE_YEAR, options=options)
+    return PL.read_batch(wh, options.table, batch)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every raw source into a fresh warehouse; returns the audit table it wrote."""
     wh = fresh_warehouse(spark, "load_audit")

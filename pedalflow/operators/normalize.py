@@ -22,6 +22,7 @@ TEXT_ONLY_COLUMNS = [
 ]
 _COORDS = ["start_station_latitude", "start_station_longitude", "end_station_latitude", "end_station_longitude"]
 _NAMES = ["start_station_name", "end_station_name", "ride_id", "rideable_type"]
+_STATION_IDS = ["start_station_id", "end_station_id"]
 _KEYS = ["source_id", "line_no"]
 
 
@@ -72,11 +73,12 @@ def station_ids_as_text(conformed: DataFrame) -> DataFrame:
     df = with_stages(conformed.select(*_KEYS, "start_station_id", "end_station_id"),
                      {"_s": null_tokens(F.col("start_station_id")), "_e": null_tokens(F.col("end_station_id"))})
 
-    def as_text(c: str) -> Column:
-        s = F.col(c)
-        return F.when(s.rlike(r"^[0-9]+\.0+$"), F.regexp_extract(s, r"^([0-9]+)\.", 1)).otherwise(s)
+    return df.select(*_KEYS, _id_text("_s").alias("start_station_id"), _id_text("_e").alias("end_station_id"))
 
-    return df.select(*_KEYS, as_text("_s").alias("start_station_id"), as_text("_e").alias("end_station_id"))
+
+def _id_text(clean: str) -> Column:
+    s = F.col(clean)
+    return F.when(s.rlike(r"^[0-9]+\.0+$"), F.regexp_extract(s, r"^([0-9]+)\.", 1)).otherwise(s)
 
 
 def rule_checks(current_year: Column | int | None = None) -> list[tuple[str, Column]]:
@@ -111,18 +113,21 @@ def rule_checks(current_year: Column | int | None = None) -> list[tuple[str, Col
 
 
 def normalize_trips(conformed: DataFrame, current_year: int | None = None,
-                    us_dates: bool = False) -> DataFrame:
+                    us_dates: bool = False, text_ids: bool = False) -> DataFrame:
     """Type every conformed record and list its violations; nothing is dropped.
 
     Returns the input's other columns, the 17 typed canonical columns and
     ``violations``: the sorted distinct names of type failures
     (``<column>:type``) and broken rules. The rules run in staged projections
-    so that each regular expression is evaluated once per value.
+    so that each regular expression is evaluated once per value. With
+    ``us_dates`` month/day/year times are read too; with ``text_ids`` station ids
+    stay text, and none of them is a violation.
     """
+    kept = _NAMES + _STATION_IDS * text_ids
     other = [c for c in conformed.columns if c not in TRIP_COLUMNS]
     df = with_stages(
         conformed,
-        {f"_t_{c}": null_tokens(F.col(c)) for c in ["tripduration", *_COORDS, *_NAMES]},
+        {f"_t_{c}": null_tokens(F.col(c)) for c in ["tripduration", *_COORDS, *kept]},
         {"_v_tripduration": strict_bigint(F.col("_t_tripduration")),
          **{f"_v_{c}": as_double(F.col(f"_t_{c}")) for c in _COORDS}},
     )
@@ -130,19 +135,20 @@ def normalize_trips(conformed: DataFrame, current_year: int | None = None,
     for c in _COORDS:
         fails[c] = F.col(f"_t_{c}").isNotNull() & F.col(f"_v_{c}").isNull()
     ints = [(c, f"_v_{c}", f"_f_{c}", INT_MIN, INT_MAX)
-            for c in ("start_station_id", "end_station_id", "birth_year", "gender")]
+            for c in (*_STATION_IDS, "birth_year", "gender") if c not in kept]
     ints.append(("bikeid", "_v_bikeid", "_f_bikeid", None, None))
     df = with_integers(df, ints)
     for c, _, f, _, _ in ints:
         fails[c] = F.col(f)
     df = with_timestamps(df, [("starttime", "_v_starttime"), ("stoptime", "_v_stoptime")], us_dates)
     df = with_user_type(df, "usertype", "_v_usertype")
-    value = {c: F.col(f"_v_{c}") for c in TRIP_COLUMNS if c not in _NAMES}
-    value.update({c: F.col(f"_t_{c}") for c in _NAMES})
-    typed = df.select(*other, *[value[c].cast(TRIP_TYPES[c]).alias(c) for c in TRIP_COLUMNS],
+    value = {c: F.col(f"_v_{c}") for c in TRIP_COLUMNS if c not in kept}
+    value.update({c: _id_text(f"_t_{c}") if c in _STATION_IDS else F.col(f"_t_{c}") for c in kept})
+    typed = df.select(*other, *[value[c].cast("string" if c in kept else TRIP_TYPES[c]).alias(c) for c in TRIP_COLUMNS],
                       *[F.coalesce(f, F.lit(False)).alias(f"_tf_{c}") for c, f in fails.items()])
     names = [F.when(F.col(f"_tf_{c}"), F.lit(f"{c}:type")) for c in fails]
-    names += [F.when(cond, F.lit(name)) for name, cond in rule_checks(current_year)]
+    names += [F.when(cond, F.lit(name)) for name, cond in rule_checks(current_year)
+              if not (text_ids and name in ("start_station_positive", "end_station_positive"))]
     out = typed.withColumn("violations", F.array_sort(F.array_distinct(F.array_compact(F.array(*names)))))
     return out.drop(*[f"_tf_{c}" for c in fails])
 

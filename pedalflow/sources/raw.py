@@ -78,17 +78,20 @@ def pick_fields(df: DataFrame, fields_col: str = "fields") -> DataFrame:
                               for c in TRIP_COLUMNS])
 
 
-def conform_raw_records(raw_sources: DataFrame, raw_records: DataFrame) -> DataFrame:
-    """Each raw record as source_id, line_no and the 17 canonical columns as raw text."""
-    pos = header_positions(raw_sources.select("source_id", "header")).drop("header")
+def conform_raw_records(raw_sources: DataFrame, raw_records: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Each raw record as source_id, line_no and the 17 canonical columns as raw text.
+
+    ``aliases`` maps normalized header names to columns, in place of the known ones.
+    """
+    pos = header_positions(raw_sources.select("source_id", "header"), aliases=aliases).drop("header")
     joined = spread(raw_records).join(pos, "source_id", "left")
     return pick_fields(joined).select("source_id", "line_no", *TRIP_COLUMNS)
 
 
-def conform_with_sources(raw_sources: DataFrame, raw_records: DataFrame) -> DataFrame:
+def conform_with_sources(raw_sources: DataFrame, raw_records: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """Conformed records with their source's label and skip flags attached."""
     flags = with_skip_flags(raw_sources).select("source_id", "label", "skipped")
-    return conform_raw_records(raw_sources, raw_records).join(flags, "source_id", "left")
+    return conform_raw_records(raw_sources, raw_records, aliases).join(flags, "source_id", "left")
 
 
 # Reference SQL (DuckDB dialect) for conforming raw records, over views
