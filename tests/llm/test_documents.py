@@ -157,6 +157,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((found[k] >= 0.3) == bool(toxic) for k, _, toxic in rows[800:]) and found[2000] == found[2001] < 0.3
 
 
+def test_toxic_expressions_of_harmless_words(spark):
+    # Made up for the test: all texts hold the same two words, but only toxic ones hold them side by side.
+    pair = lambda k: "drop dead" if k % 5 == 0 else "dead drop" if k % 5 == 1 else f"drop {prose(-k - 1, 1)} dead"
+    rows = [(k, f"{prose(k, 15)} {pair(k)} {prose(k + 5000, 15)}", int(k % 5 == 0)) for k in range(1000)]
+    model = learn_toxicity(spark.createDataFrame(rows[:800], "doc_id long, text string, toxic int"))
+    found = {r["doc_id"]: r["score"] for r in score_toxicity(spark.createDataFrame(rows[800:], "doc_id long, text string, toxic int"), model).collect()}
+    assert all((found[k] >= 0.3) == bool(toxic) for k, _, toxic in rows[800:])
+
+
+def test_toxicity_without_labels_or_with_one_class(documents, spark):
+    docs = documents((1, "a b"), (2, None), (3, "c"))
+    for labelled in ([], [(1, "a b", 1), (2, None, 1), (3, "", 1)]):
+        model = learn_toxicity(spark.createDataFrame(labelled, "doc_id long, text string, toxic int"))
+        assert len({r["score"] for r in score_toxicity(docs, model).collect()}) == 1
+    assert score_toxicity(docs.limit(0), model).count() == 0
+
+
 def test_class_bigrams_beat_single_words(spark):
     nouns, verbs = WORDS[:60], WORDS[60:120]
     rng = random.Random(4)
