@@ -101,3 +101,28 @@ def test_second_run_writes_only_new_files(spark, warehouse, tmp_path):
         assert {r["ride_id"] for r in rows.collect()} == {f"R{j}" for j in range(i + 1)}
     written = spark.read.parquet(f"{warehouse.root}/drop_records/batch_id=1")
     assert [r["ride_id"] for r in written.collect()] == ["R1"]
+
+
+def _in_files(data_dir, name: str, *parts: dict) -> None:
+    """Write a table as a folder of files, as Spark leaves it, all with the same time."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir()
+    for i, columns in enumerate(parts):
+        path = str(folder / f"part-{i}.parquet")
+        pq.write_table(pa.table(columns), path)
+        os.utime(path, (1_750_000_000, 1_750_000_000))
+    (folder / "_SUCCESS").touch()
+
+
+def _trips(*starts: tuple[int, int]) -> dict:
+    """Ten-minute trips from station 7 to 8, given the day of June and hour of their starts."""
+    at = [dt.datetime(2025, 6, day, hour, 10) for day, hour in starts]
+    return {"starttime": pa.array(at, pa.timestamp("us")), "tripduration": pa.array([600] * len(at), pa.int64()),
+            "start_station_id": pa.array([7] * len(at), pa.int32()), "end_station_id": pa.array([8] * len(at), pa.int32())}
+
+
+def test_daily_counts_stream_reads_a_table_of_many_files(spark, tmp_path):
+    _in_files(tmp_path, "trip_history", _trips((1, 9), (2, 9)), _trips((2, 10), (1, 12)), _trips((1, 13)))
+    fact = jobs.stream_daily_station_counts(spark, str(tmp_path))
+    assert spark_rows(fact) == spark_rows(daily_station_trips(read_input(spark, str(tmp_path), "trip_history")))
+    assert {(r["trip_date"].day, r["station_id"], r["trips_started"]) for r in fact.collect()} == {(1, 7, 3), (2, 7, 2)}
