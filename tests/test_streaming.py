@@ -126,3 +126,12 @@ def test_daily_counts_stream_reads_a_table_of_many_files(spark, tmp_path):
     fact = jobs.stream_daily_station_counts(spark, str(tmp_path))
     assert spark_rows(fact) == spark_rows(daily_station_trips(read_input(spark, str(tmp_path), "trip_history")))
     assert {(r["trip_date"].day, r["station_id"], r["trips_started"]) for r in fact.collect()} == {(1, 7, 3), (2, 7, 2)}
+
+
+def test_drop_files_stream_reads_a_table_of_many_files(spark, tmp_path):
+    bodies = [[b"ride_id\nR0\n", b"ride_id\nR1\nR1\n"], [b"ride_id\nR2\n"]]
+    _in_files(tmp_path, "drop_files", *[
+        {"path": [f"{i}-{j}.csv" for j in range(len(part))], "body": pa.array(part, pa.binary())} for i, part in enumerate(bodies)])
+    rows = jobs.stream_drop_files_ingest(spark, str(tmp_path))
+    assert sorted((r["source"], r["ride_id"]) for r in rows.collect()) == [
+        ("0-0.csv", "R0"), ("0-1.csv", "R1"), ("0-1.csv", "R1"), ("1-0.csv", "R2")]
