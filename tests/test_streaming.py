@@ -135,3 +135,10 @@ def test_drop_files_stream_reads_a_table_of_many_files(spark, tmp_path):
     rows = jobs.stream_drop_files_ingest(spark, str(tmp_path))
     assert sorted((r["source"], r["ride_id"]) for r in rows.collect()) == [
         ("0-0.csv", "R0"), ("0-1.csv", "R1"), ("0-1.csv", "R1"), ("1-0.csv", "R2")]
+
+
+def test_hourly_stream_reads_a_table_of_many_files(spark, tmp_path):
+    _in_files(tmp_path, "trip_history", _trips((1, 9), (1, 9)), _trips((1, 10)), _trips((1, 20)))
+    out = jobs.stream_hourly_activity_watermarked(spark, str(tmp_path))
+    # The hour of the last trip is still open.
+    assert {(r["hour_start"].hour, r["station_id"], r["departures"]) for r in out.collect()} == {(9, 7, 2), (10, 7, 1)}
