@@ -142,3 +142,14 @@ def test_hourly_stream_reads_a_table_of_many_files(spark, tmp_path):
     out = jobs.stream_hourly_activity_watermarked(spark, str(tmp_path))
     # The hour of the last trip is still open.
     assert {(r["hour_start"].hour, r["station_id"], r["departures"]) for r in out.collect()} == {(9, 7, 2), (10, 7, 1)}
+
+
+def test_raw_records_stream_reads_a_table_of_many_files(spark, tmp_path):
+    _in_files(tmp_path, "raw_sources", {
+        "source_id": [1, 2], "path": ["a.csv", "b.csv"], "member": pa.array([None, None], pa.string()),
+        "header": [["ride_id", "gender"]] * 2, "landed_at": pa.array([dt.datetime(2025, 7, 1)] * 2, pa.timestamp("us"))})
+    # The second source breaks a rule in the last file only.
+    parts = [[(1, 2, ["A", "1"]), (2, 2, ["B", "1"])], [(1, 3, ["C", "2"])], [(2, 3, ["D", "9"])]]
+    _in_files(tmp_path, "raw_records", *[dict(zip(("source_id", "line_no", "fields"), map(list, zip(*p)))) for p in parts])
+    rows = jobs.stream_raw_records_load(spark, str(tmp_path))
+    assert sorted((r["source"], r["ride_id"]) for r in rows.collect()) == [("a.csv", "A"), ("a.csv", "C")]
