@@ -26,3 +26,9 @@ def test_fact_reads_trips_once_with_one_exchange(spark, data_root):
     plan = _plan(jobs.daily_station_trips(spark, f"{data_root}/sf0.001"))
     assert plan.count("FileScan parquet") == 1
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_bad_timestamp_report_parses_each_text_once(spark, data_root):
+    plan = jobs.bad_timestamp_report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    # One step reads the parts of a text and whether it has them all; a filter on the result would repeat both.
+    assert plan.count("regexp_replace(_parsed_s") == 2 and plan.count(r"(\d{4}-\d{2}-\d{2}|\d{8})") == 2
