@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -153,3 +154,15 @@ def test_raw_records_stream_reads_a_table_of_many_files(spark, tmp_path):
     _in_files(tmp_path, "raw_records", *[dict(zip(("source_id", "line_no", "fields"), map(list, zip(*p)))) for p in parts])
     rows = jobs.stream_raw_records_load(spark, str(tmp_path))
     assert sorted((r["source"], r["ride_id"]) for r in rows.collect()) == [("a.csv", "A"), ("a.csv", "C")]
+
+
+def _in_new_thread(job, *args):
+    """Run a job in a new thread, where Spark knows no active session."""
+    with ThreadPoolExecutor(1) as pool:
+        return pool.submit(job, *args).result()
+
+
+def test_drop_files_stream_runs_in_any_thread(spark, tmp_path):
+    _in_files(tmp_path, "drop_files", {"path": ["a.csv"], "body": pa.array([b"ride_id\nR0\n"], pa.binary())})
+    rows = _in_new_thread(jobs.stream_drop_files_ingest, spark, str(tmp_path))
+    assert [(r["source"], r["ride_id"]) for r in rows.collect()] == [("a.csv", "R0")]
