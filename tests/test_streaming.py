@@ -166,3 +166,15 @@ def test_drop_files_stream_runs_in_any_thread(spark, tmp_path):
     _in_files(tmp_path, "drop_files", {"path": ["a.csv"], "body": pa.array([b"ride_id\nR0\n"], pa.binary())})
     rows = _in_new_thread(jobs.stream_drop_files_ingest, spark, str(tmp_path))
     assert [(r["source"], r["ride_id"]) for r in rows.collect()] == [("a.csv", "R0")]
+
+
+def test_hourly_stream_runs_in_any_thread(spark, tmp_path):
+    _in_files(tmp_path, "trip_history", _trips((1, 9), (1, 20)))
+    out = _in_new_thread(jobs.stream_hourly_activity_watermarked, spark, str(tmp_path))
+    assert [(r["hour_start"].hour, r["station_id"], r["departures"]) for r in out.collect()] == [(9, 7, 1)]
+
+
+def test_daily_counts_stream_runs_in_any_thread(spark, tmp_path):
+    _in_files(tmp_path, "trip_history", _trips((1, 9), (1, 20)))
+    fact = _in_new_thread(jobs.stream_daily_station_counts, spark, str(tmp_path))
+    assert [(r["trip_date"].day, r["station_id"], r["trips_started"]) for r in fact.collect()] == [(1, 7, 2)]
